@@ -315,3 +315,174 @@ def outcome_summary(compared: DataFrame) -> DataFrame:
         F.count_if(F.col("result") == "PASS").alias("passed"),
         F.count_if(F.col("result") == "FAIL").alias("failed"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Processing stored receipts.
+
+_PROCESSED_SCHEMA = (
+    ("receipt_line_id", "long"),
+    ("receipt_id", "long"),
+    ("site_id", "long"),
+    ("product_id", "long"),
+    ("quantity", "long"),
+    ("location_id", "long"),
+    ("tier", "int"),
+    ("receipt_status", "string"),
+)
+
+
+def _receipt_walker(prefer_same: bool):
+    """Fold over one partition of site groups, one receipt at a time.
+
+    A receipt's lines run in id order. A line of an unknown product or with
+    a quantity not above 0 makes the receipt ERROR and undoes its
+    placements; the first line that fits nowhere makes it FAILED and stops
+    it, keeping earlier placements. A receipt's rows are held back until it
+    closes, so a receipt may span Arrow batches.
+    """
+    import pyarrow as pa
+
+    from stockroom.operators.fold import KIND_HOLDING, KIND_LOCATION, columns
+    from stockroom.operators.putaway import Bins
+
+    names = ["_kind", "site_id", "_loc", "_free", "_lflag", "_flag", "_product", "_qty", "receipt_id",
+             "receipt_line_id", "_bad"]
+    schema = pa.schema([(n, pa.int64() if t == "long" else pa.int32() if t == "int" else pa.string())
+                        for n, t in _PROCESSED_SCHEMA])
+
+    def walk(batches):
+        bins, site = Bins(), None
+        receipt, rows, done, status, undo = None, [], {n: [] for n, _ in _PROCESSED_SCHEMA}, PROCESSED, []
+
+        def close():
+            for row in rows:
+                for (name, _), value in zip(_PROCESSED_SCHEMA, (*row, status)):
+                    done[name].append(value)
+
+        for batch in batches:
+            kind, sites, loc, free, lflag, flag, product, qty, rid, lid, bad = columns(batch, names)
+            for i in range(len(kind)):
+                if sites[i] != site:
+                    close()
+                    receipt, rows, status, undo = None, [], PROCESSED, []
+                    bins, site = Bins(), sites[i]
+                if kind[i] == KIND_LOCATION:
+                    bins.add_location(loc[i], lflag[i], free[i])
+                    continue
+                if kind[i] == KIND_HOLDING:
+                    bins.hold(loc[i], product[i])
+                    continue
+                if rid[i] != receipt:
+                    close()
+                    receipt, rows, status, undo = rid[i], [], PROCESSED, []
+                row = [lid[i], rid[i], sites[i], product[i], qty[i], None, None]
+                if status == PROCESSED:
+                    if bad[i]:
+                        status = ERROR
+                        for u_loc, u_product, u_qty, u_held in reversed(undo):
+                            bins.unplace(u_loc, u_product, u_qty, u_held)
+                        for r in rows:
+                            r[5] = r[6] = None
+                    else:
+                        choice = bins.choose(flag[i], product[i], qty[i], prefer_same)
+                        if choice is None:
+                            status = FAILED
+                        else:
+                            held = bins.place(choice[0], product[i], qty[i])
+                            undo.append((choice[0], product[i], qty[i], held))
+                            row[5], row[6] = choice
+                rows.append(row)
+            if done["receipt_line_id"]:
+                yield pa.RecordBatch.from_pydict(done, schema=schema)
+                done = {n: [] for n, _ in _PROCESSED_SCHEMA}
+        close()
+        if done["receipt_line_id"]:
+            yield pa.RecordBatch.from_pydict(done, schema=schema)
+
+    return walk
+
+
+def process_receipts(wh: Warehouse, prefer_same: bool = True) -> DataFrame:
+    """Place the lines of stored RECEIVED receipts, receipt by receipt.
+
+    Runs per site in receipt_id order, then receipt_line_id order, on the
+    product's catalogue flag. One row per line of a processed receipt, with
+    its location (null when not placed or undone) and the receipt's outcome:
+    PROCESSED, FAILED or ERROR. The fold is keyed by site alone, because a
+    failing line stops the rest of its receipt whatever their storage type.
+    """
+    from pyspark.sql.types import StructType
+
+    from stockroom.operators.fold import KIND_WORK, run_fold
+    from stockroom.operators.joins import broadcast_if_small
+    from stockroom.operators.putaway import state_rows
+
+    heads = wh.receipts.filter(F.col("status") == RECEIVED).select("receipt_id", "site_id")
+    catalogue = broadcast_if_small(
+        wh.products.select(F.col("product_id").alias("_p"), F.col("requires_refrigeration").alias("_cflag"))
+    )
+    lines = (
+        wh.receipt_lines.drop("site_id")
+        .join(heads, "receipt_id")
+        .join(catalogue, F.col("product_id") == F.col("_p"), "left")
+        .select(
+            "site_id",
+            "receipt_id",
+            "receipt_line_id",
+            F.col("product_id").alias("_product"),
+            F.col("quantity").alias("_qty"),
+            F.col("_cflag").alias("_flag"),
+            (F.col("_p").isNull() | (F.col("quantity") <= 0)).alias("_bad"),
+            F.lit(KIND_WORK).alias("_kind"),
+        )
+    )
+    stream = lines.unionByName(state_rows(wh.storage_locations, wh.stock_balances), allowMissingColumns=True)
+    type_names = {"long": "bigint", "int": "int", "string": "string"}
+    schema = StructType.fromDDL(", ".join(f"{n} {type_names[t]}" for n, t in _PROCESSED_SCHEMA))
+    return run_fold(stream, ["site_id"], ["_kind", "receipt_id", "receipt_line_id"], _receipt_walker(prefer_same), schema)
+
+
+def processed_receipts(wh: Warehouse, lines: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Receipt headers after processing, and the run's events.
+
+    A RECEIVED receipt becomes PROCESSED or FAILED (an error is stored as
+    FAILED); one without lines is PROCESSED. Events per receipt: start,
+    one PRODUCT_STORED per kept placement, then processed, failed or error.
+    """
+    per_receipt = lines.groupBy("receipt_id").agg(F.first("receipt_status").alias("_outcome"))
+    heads = wh.receipts.join(per_receipt, "receipt_id", "left").withColumn(
+        "_outcome",
+        F.when(F.col("status") == RECEIVED, F.coalesce(F.col("_outcome"), F.lit(PROCESSED))),
+    )
+    receipts = heads.withColumn(
+        "status", F.when(F.col("_outcome") == ERROR, FAILED).otherwise(F.coalesce(F.col("_outcome"), F.col("status")))
+    ).select(*wh.receipts.columns)
+    ran = heads.filter(F.col("_outcome").isNotNull())
+    ref = F.col("receipt_id")
+    start = ran.select(
+        "site_id", ref.alias("reference_id"), F.lit(E.PROCESS_START).alias("event_type"),
+        F.concat(F.lit("start receipt "), ref.cast("string")).alias("message"),
+        F.lit(0).alias("phase"), F.lit(0).cast("long").alias("line_no"),
+    )
+    stored = lines.filter(F.col("location_id").isNotNull()).select(
+        "site_id", ref.alias("reference_id"), F.lit(E.PRODUCT_STORED).alias("event_type"),
+        F.concat_ws("", F.lit("stored "), F.col("quantity").cast("string"), F.lit(" of product "),
+                    F.col("product_id").cast("string"), F.lit(" at location "),
+                    F.col("location_id").cast("string")).alias("message"),
+        F.lit(1).alias("phase"), F.col("receipt_line_id").alias("line_no"),
+    )
+    end_type = (
+        F.when(F.col("_outcome") == PROCESSED, E.RECEIPT_PROCESSED)
+        .when(F.col("_outcome") == FAILED, E.RECEIPT_FAILED)
+        .otherwise(E.RECEIPT_ERROR)
+    )
+    end = ran.select(
+        "site_id", ref.alias("reference_id"), end_type.alias("event_type"),
+        F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), F.lower(F.col("_outcome"))).alias("message"),
+        F.lit(2).alias("phase"), F.lit(0).cast("long").alias("line_no"),
+    )
+    events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
+    numbered = dense_ids(events, ["reference_id", "phase", "line_no"], "event_id", start=next_id(wh.event_log, "event_id"))
+    numbered = numbered.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
+    return receipts, E.as_log(numbered)

@@ -15,7 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators import analytics as A
+from stockroom.operators import constraints as C
 from stockroom.operators import events as E
+from stockroom.operators import master_data as M
+from stockroom.operators import orders as O
+from stockroom.operators import reports as Rep
 from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
 from stockroom.operators import validation as V
@@ -23,6 +28,7 @@ from stockroom.operators.ids import dense_ids, next_id
 from stockroom.operators import stock as S
 from stockroom.plans.warehouse import Warehouse, read_warehouse, write_snapshot
 from stockroom.session import work_dir
+from stockroom.sources import files as Files
 from stockroom.sources.tables import read_table
 
 AS_OF = R.DEFAULT_AS_OF
@@ -296,3 +302,514 @@ def receive_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
         base=f"tables:{tables_dir}",
     )
     return out.select("file_name", "line_no", "site_id", "status", "location_id")
+
+
+def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process stored RECEIVED receipts; one row per processed receipt line."""
+    wh = _wh(spark, tables_dir)
+    scratch = Scratch(spark, "receipts")
+    lines = scratch(R.process_receipts(wh), "lines")
+    receipts, events = R.processed_receipts(wh, lines, AS_OF)
+    kept = lines.filter(F.col("location_id").isNotNull()).select(
+        "site_id", "product_id", "location_id", "quantity",
+        F.struct("receipt_id", "receipt_line_id").alias("run_key"),
+    )
+    write_snapshot(
+        wh.replace(
+            receipts=receipts,
+            stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, kept)),
+            storage_locations=S.apply_used_capacity(wh.storage_locations, kept),
+            event_log=wh.event_log.unionByName(events),
+        ),
+        f"{scratch.root}/snapshot",
+        ("receipts", "stock_balances", "storage_locations", "event_log"),
+        base=f"tables:{tables_dir}",
+    )
+    return lines.select("receipt_line_id", "receipt_id", "site_id", "receipt_status", "location_id")
+
+
+# ---------------------------------------------------------------------------
+# Outbound.
+
+
+def _fulfil(spark: SparkSession, wh: Warehouse, mode: str, write: bool, base: str) -> DataFrame:
+    scratch = Scratch(spark, f"fulfil-{mode}")
+    verdicts = scratch(O.order_verdicts(wh.customer_orders, wh.order_lines, wh.stock_balances, mode), "verdicts")
+    if write:
+        demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
+        new_log, _ = E.append_events(
+            wh.event_log,
+            O.order_events(verdicts).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+            .withColumn("file_name", F.lit(None).cast("string")).withColumn("phase", F.lit(0))
+            .withColumn("line_no", F.col("order_id")),
+            AS_OF,
+        )
+        write_snapshot(
+            wh.replace(
+                customer_orders=O.orders_after(wh.customer_orders, verdicts),
+                stock_balances=O.deduct_inventory(wh.stock_balances, demand, mode),
+                event_log=new_log,
+            ),
+            f"{scratch.root}/snapshot",
+            ("customer_orders", "stock_balances", "event_log"),
+            base=base,
+        )
+    return verdicts
+
+
+def fulfil_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main outbound job: pending orders in id order, each all or nothing."""
+    wh = _wh(spark, tables_dir)
+    return _fulfil(spark, wh, "picked", True, f"tables:{tables_dir}").select("order_id", "site_id", "outcome")
+
+
+def fulfil_orders_every_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbound job under the per-line check and every-row deduction rule."""
+    wh = _wh(spark, tables_dir)
+    return _fulfil(spark, wh, "every_row", True, f"tables:{tables_dir}").select("order_id", "site_id", "outcome")
+
+
+def deduct_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows after the outbound run's completed orders."""
+    wh = _wh(spark, tables_dir)
+    verdicts = _fulfil(spark, wh, "picked", False, "")
+    demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
+    return O.deduct_inventory(wh.stock_balances, demand, "picked")
+
+
+def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ORDER and ERROR events of the outbound run."""
+    wh = _wh(spark, tables_dir)
+    return O.order_events(_fulfil(spark, wh, "picked", False, ""))
+
+
+def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One day's cycle: the inbound job, then orders against the stock it leaves."""
+    run, scratch = _receive(spark, tables_dir)
+    after = write_snapshot(run.apply(), f"{scratch.root}/inbound", R.CHANGED_BY_RECEIVE, base=f"tables:{tables_dir}")
+    from stockroom.plans.warehouse import read_snapshot
+
+    wh = read_snapshot(spark, after)
+    return _fulfil(spark, wh, "picked", True, after).select("order_id", "site_id", "outcome")
+
+
+def create_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACCEPTED or REJECTED per order under the order tables' constraints."""
+    wh = _wh(spark, tables_dir)
+    return O.create_orders(wh.customer_orders, wh.order_lines, wh.products)
+
+
+def has_sufficient_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Y / N per order line: does the site's total stock cover it."""
+    wh = _wh(spark, tables_dir)
+    return O.has_sufficient_stock(wh.order_lines, wh.stock_balances)
+
+
+def order_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Needed against available per order and product, each order alone."""
+    wh = _wh(spark, tables_dir)
+    return O.order_availability(wh.customer_orders, wh.order_lines, wh.stock_balances)
+
+
+def pick_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows to pick for each open order line, fullest first."""
+    wh = _wh(spark, tables_dir)
+    return O.pick_list(wh.customer_orders, wh.order_lines, wh.stock_balances)
+
+
+def pick_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether stock fills each open order line, and the units missing."""
+    wh = _wh(spark, tables_dir)
+    return O.pick_shortfall(wh.customer_orders, wh.order_lines, wh.stock_balances)
+
+
+def open_demand_vs_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open order demand against stock on hand per site and product."""
+    wh = _wh(spark, tables_dir)
+    return O.open_demand_vs_stock(wh.customer_orders, wh.order_lines, wh.stock_balances)
+
+
+def order_status_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and units per site, month and normalised status."""
+    wh = _wh(spark, tables_dir)
+    return O.order_status_by_site_month(wh.customer_orders, wh.order_lines)
+
+
+# ---------------------------------------------------------------------------
+# Master data.
+
+
+def load_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full rebuild from product and location rows; all other tables empty."""
+    wh = _wh(spark, tables_dir)
+    products, locations, actions = M.load_master_data(wh.products, wh.storage_locations)
+    from stockroom.plans.warehouse import empty_table
+
+    empty = {t: empty_table(spark, t) for t in
+             ("stock_balances", "receipts", "receipt_lines", "customer_orders", "order_lines", "event_log")}
+    scratch = Scratch(spark, "load-master")
+    write_snapshot(wh.replace(products=products, storage_locations=locations, **empty), f"{scratch.root}/snapshot")
+    return scratch(actions, "actions")
+
+
+def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert-only merge of the product update feed."""
+    wh = _wh(spark, tables_dir)
+    _, log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
+    return log
+
+
+def merge_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guarded upsert of the location update feed."""
+    wh = _wh(spark, tables_dir)
+    _, log = M.merge_locations(wh.storage_locations, read_table(spark, tables_dir, "location_updates"))
+    return log
+
+
+def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the product feed, then the location feed; one action per row."""
+    wh = _wh(spark, tables_dir)
+    products, p_log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
+    locations, l_log = M.merge_locations(wh.storage_locations, read_table(spark, tables_dir, "location_updates"))
+    scratch = Scratch(spark, "update-master")
+    l_log = scratch(l_log, "location_actions")
+    write_snapshot(
+        wh.replace(products=products, storage_locations=locations),
+        f"{scratch.root}/snapshot",
+        ("products", "storage_locations"),
+        base=f"tables:{tables_dir}",
+    )
+    actions = p_log.select(F.lit("PRODUCT").alias("kind"), "file_name", "row_no", F.col("product_id").alias("id"),
+                           "action").unionByName(
+        l_log.select(F.lit("LOCATION").alias("kind"), "file_name", "row_no", F.col("location_id").alias("id"),
+                     "action"))
+    return scratch(actions, "actions")
+
+
+def load_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load opening balances onto empty locations and charge their use."""
+    wh = _wh(spark, tables_dir)
+    verdicts, charged = S.load_opening_stock(wh.stock_balances, wh.products, wh.storage_locations)
+    return charged.select(
+        "location_id", "site_id", "loaded_rows", "used_capacity",
+        (F.col("used_capacity") > F.col("capacity")).alias("over_capacity"),
+    )
+
+
+def reset_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty the six transaction tables and zero used capacity; report counts."""
+    from stockroom.plans.warehouse import TABLES, empty_table, read_snapshot
+
+    wh = _wh(spark, tables_dir)
+    reset = wh.replace(
+        storage_locations=wh.storage_locations.withColumn("used_capacity", F.lit(0).cast("long")),
+        **{t: empty_table(spark, t) for t in TABLES if t not in ("products", "storage_locations")},
+    )
+    scratch = Scratch(spark, "reset")
+    after = read_snapshot(spark, write_snapshot(reset, f"{scratch.root}/snapshot"))
+    rows = []
+    for t in TABLES:
+        df = after.table(t)
+        used = F.sum("used_capacity").cast("long") if t == "storage_locations" else F.lit(None).cast("long")
+        rows.append(df.agg(F.count("*").alias("row_count"), used.alias("used_units"))
+                    .select(F.lit(t).alias("table_name"), "row_count",
+                            F.coalesce(F.col("used_units"), F.lit(0) if t == "storage_locations" else F.lit(None))
+                            .cast("long").alias("used_units")))
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, rows)
+
+
+def read_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location master rows by position, typed, blank keys skipped."""
+    return M.read_master_csv(read_table(spark, tables_dir, "location_updates"))
+
+
+# ---------------------------------------------------------------------------
+# Constraint checks.
+
+
+def check_row_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NOT NULL, length and CHECK violations in the eight tables."""
+    return C.check_row_constraints(_wh(spark, tables_dir))
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary keys, location codes in a site and stock pairs."""
+    return C.check_unique_keys(_wh(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan rows of the six foreign keys."""
+    return C.check_foreign_keys(_wh(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reports and audits.
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with their storage type."""
+    return Rep.product_catalog(read_table(spark, tables_dir, "products"))
+
+
+def location_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's capacity, use and free space."""
+    return Rep.location_capacity(read_table(spark, tables_dir, "storage_locations"))
+
+
+def location_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location capacity plus the products each location holds."""
+    wh = _wh(spark, tables_dir)
+    return Rep.location_contents(wh.storage_locations, wh.stock_balances)
+
+
+def inventory_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows with product name, location code, zone and storage type."""
+    wh = _wh(spark, tables_dir)
+    return Rep.inventory_by_location(wh.stock_balances, wh.products, wh.storage_locations)
+
+
+def receipt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts with supplier, date to the minute and status."""
+    return Rep.receipt_summary(read_table(spark, tables_dir, "receipts"))
+
+
+def receipt_line_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with product name and receipt status."""
+    wh = _wh(spark, tables_dir)
+    return Rep.receipt_line_details(wh.receipt_lines, wh.receipts, wh.products)
+
+
+def latest_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the lines of the newest receipt."""
+    wh = _wh(spark, tables_dir)
+    return Rep.latest_receipt_lines(wh.receipts, wh.receipt_lines, wh.products)
+
+
+def stock_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total stock per product over all sites."""
+    wh = _wh(spark, tables_dir)
+    return Rep.stock_by_product(wh.products, wh.stock_balances)
+
+
+def low_stock(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """Products whose total stock is below the limit."""
+    wh = _wh(spark, tables_dir)
+    return Rep.low_stock(wh.products, wh.stock_balances, limit)
+
+
+def failed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed orders, newest first, with their failure messages."""
+    wh = _wh(spark, tables_dir)
+    return Rep.failed_orders(wh.customer_orders, wh.event_log)
+
+
+def completed_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of completed orders with customer, date, product and unit."""
+    wh = _wh(spark, tables_dir)
+    return Rep.completed_order_details(wh.customer_orders, wh.order_lines, wh.products)
+
+
+def table_listing(spark: SparkSession, tables_dir: str, max_rows: int | None = 1000) -> DataFrame:
+    """The first ``max_rows`` customer orders by id, for review."""
+    return Rep.table_listing(read_table(spark, tables_dir, "customer_orders"), "order_id", max_rows)
+
+
+def over_capacity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, locations used beyond capacity."""
+    return Rep.over_capacity_count(read_table(spark, tables_dir, "storage_locations"))
+
+
+def wrong_temperature_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, stock rows at the wrong temperature."""
+    wh = _wh(spark, tables_dir)
+    return Rep.wrong_temperature_count(wh.stock_balances, wh.products, wh.storage_locations)
+
+
+def failed_receipt_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, FAILED receipts."""
+    return Rep.failed_receipt_count(read_table(spark, tables_dir, "receipts"))
+
+
+def capacity_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded used capacity against the stock held, per location."""
+    wh = _wh(spark, tables_dir)
+    return Rep.capacity_reconciliation(wh.storage_locations, wh.stock_balances)
+
+
+def site_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and storage type: capacity, use, free space and fill ratio."""
+    return Rep.site_utilisation(read_table(spark, tables_dir, "storage_locations"))
+
+
+def receipt_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, RECEIVED receipts waiting, with lines, units and oldest age."""
+    wh = _wh(spark, tables_dir)
+    return Rep.receipt_backlog(wh.receipts, wh.receipt_lines, AS_OF)
+
+
+# ---------------------------------------------------------------------------
+# Audit log.
+
+
+def search_events(spark: SparkSession, tables_dir: str, term: str | None = "stock") -> DataFrame:
+    """Events matching a term, newest first."""
+    return E.search_events(read_table(spark, tables_dir, "event_log"), term)
+
+
+def latest_run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the events of the most recent receiving run."""
+    wh = _wh(spark, tables_dir)
+    return E.latest_run_events(wh.event_log, wh.receipts)
+
+
+def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the largest receipt and event ids."""
+    wh = _wh(spark, tables_dir)
+    return E.high_water_marks(wh.receipts, wh.event_log)
+
+
+def changes_since(spark: SparkSession, tables_dir: str, mark: int | None = None) -> DataFrame:
+    """Receipts above a mark with their lines.
+
+    Without a mark, the mark is the median receipt id, so the newer half of
+    the receipts is reported.
+    """
+    wh = _wh(spark, tables_dir)
+    if mark is None:
+        mark = int(wh.receipts.agg(F.percentile_approx("receipt_id", 0.5, 10000)).first()[0] or 0)
+    return E.changes_since(wh.receipts, wh.receipt_lines, wh.products, mark)
+
+
+def event_count(spark: SparkSession, tables_dir: str, reference_type: str = "ORDER") -> DataFrame:
+    """Distinct events per site for one kind of document."""
+    return E.event_count(read_table(spark, tables_dir, "event_log"), reference_type)
+
+
+def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with one row per event id, its copy count and lateness."""
+    scratch = Scratch(spark, "dedupe-log")
+    return scratch(E.dedupe_event_log(read_table(spark, tables_dir, "event_log")), "event_log")
+
+
+# ---------------------------------------------------------------------------
+# Files.
+
+
+def write_location_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the location state file and return its rows."""
+    wh = _wh(spark, tables_dir)
+    path = f"{Scratch(spark, 'state').root}/location_state"
+    Files.write_location_state(wh.storage_locations, wh.stock_balances, path)
+    return spark.read.schema("location_id bigint, location_code string, is_refrigerated string, capacity bigint, "
+                             "used_capacity bigint, product_ids string").option("header", True).csv(path)
+
+
+def read_location_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round trip: write the state file to a fresh folder and read it back."""
+    wh = _wh(spark, tables_dir)
+    path = f"{Scratch(spark, 'state').root}/location_state"
+    Files.write_location_state(wh.storage_locations, wh.stock_balances, path)
+    return Files.read_location_state(spark, path)
+
+
+def status_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the status report: catalogue, location contents, inventory."""
+    wh = _wh(spark, tables_dir)
+    sections = {
+        "products": Rep.product_catalog(wh.products),
+        "locations": Rep.location_contents(wh.storage_locations, wh.stock_balances),
+        "inventory": Rep.inventory_by_location(wh.stock_balances, wh.products, wh.storage_locations),
+    }
+    return Files.report_index(spark, Files.write_report(sections, f"{Scratch(spark, 'status').root}/report"))
+
+
+def validation_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the validation report with the three invariant counts."""
+    wh = _wh(spark, tables_dir)
+    invariants = (
+        Rep.over_capacity_count(wh.storage_locations).select("site_id", F.lit("over_capacity").alias("check"),
+                                                            F.col("n_over").alias("n"))
+        .unionByName(Rep.wrong_temperature_count(wh.stock_balances, wh.products, wh.storage_locations)
+                     .select("site_id", F.lit("wrong_temperature").alias("check"), F.col("n_wrong").alias("n")))
+        .unionByName(Rep.failed_receipt_count(wh.receipts)
+                     .select("site_id", F.lit("failed_receipts").alias("check"), F.col("n_failed").alias("n")))
+    )
+    sections = {
+        "receipts": Rep.receipt_summary(wh.receipts),
+        "latest_lines": Rep.latest_receipt_lines(wh.receipts, wh.receipt_lines, wh.products),
+        "inventory": Rep.inventory_by_location(wh.stock_balances, wh.products, wh.storage_locations),
+        "capacity": Rep.location_capacity(wh.storage_locations),
+        "latest_events": E.latest_run_events(wh.event_log, wh.receipts),
+        "invariants": invariants,
+    }
+    return Files.report_index(spark, Files.write_report(sections, f"{Scratch(spark, 'validation').root}/report"))
+
+
+def run_delta_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a delivery run, write what it changed."""
+    wh = _wh(spark, tables_dir)
+    receipt_mark = next_id(wh.receipts, "receipt_id")
+    event_mark = next_id(wh.event_log, "event_id")
+    run, scratch = _receive(spark, tables_dir)
+    from stockroom.plans.warehouse import read_snapshot
+
+    after = read_snapshot(spark, write_snapshot(run.apply(), f"{scratch.root}/snapshot", R.CHANGED_BY_RECEIVE,
+                                                base=f"tables:{tables_dir}"))
+    sections = {
+        "locations": Rep.location_contents(after.storage_locations, after.stock_balances),
+        "new_receipts": E.changes_since(after.receipts, after.receipt_lines, after.products, receipt_mark),
+        "new_events": after.event_log.filter(F.col("event_id") > event_mark),
+        "inventory": Rep.inventory_by_location(after.stock_balances, after.products, after.storage_locations),
+    }
+    return Files.report_index(spark, Files.write_report(sections, f"{scratch.root}/report"))
+
+
+# ---------------------------------------------------------------------------
+# Inbound analytics.
+
+
+def top_delivered_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the ten products with the most valid delivered units."""
+    validated, _ = _validated(spark, tables_dir)
+    return A.top_delivered_products(validated)
+
+
+def approx_distinct_products_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products delivered per site."""
+    return A.approx_distinct_products_per_site(_lines(spark, tables_dir))
+
+
+def approx_delivery_quantity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of valid line quantity per site."""
+    validated, _ = _validated(spark, tables_dir)
+    return A.approx_delivery_quantity_quantiles(validated)
+
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least 1% of all valid delivered units."""
+    validated, _ = _validated(spark, tables_dir)
+    return A.approx_heavy_products(validated)
+
+
+def daily_inbound_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and landing day: deliveries, lines, valid lines and units."""
+    validated, _ = _validated(spark, tables_dir)
+    return A.daily_inbound_volume(validated)
+
+
+def late_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that landed more than a day late."""
+    return A.late_delivery_files(_lines(spark, tables_dir))
+
+
+def duplicate_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries landed more than once."""
+    return A.duplicate_delivery_files(_lines(spark, tables_dir))
+
+
+def supplier_delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, deliveries, lines and failing lines by reason."""
+    validated, _ = _validated(spark, tables_dir)
+    return A.supplier_delivery_quality(validated)
