@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import events as E
 from stockroom.operators.ids import dense_ids, next_id
+from stockroom.operators.joins import broadcast_if_small
 from stockroom.operators.putaway import ACT_PASS, ACT_PLACE, ACT_PROBE, LINE_ORDER, allocate, allocate_lines
 from stockroom.operators.stock import apply_used_capacity, stock_as_table, upsert_inventory
 from stockroom.operators.validation import (
@@ -46,16 +47,17 @@ def run_key() -> F.Column:
     return F.struct(*[F.col(c) for c in LINE_ORDER])
 
 
-def receipt_headers(staged: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One row per delivery with its verdict and, if accepted, a new receipt id.
+def header_verdict(supplier: F.Column) -> F.Column:
+    """REJECTED when the delivery's supplier is missing or too long, else RECEIVED."""
+    return F.when(supplier_missing_or_long(supplier), REJECTED).otherwise(RECEIVED)
+
 
-    A delivery is REJECTED when its supplier is missing or longer than the
-    receipt column allows. Accepted deliveries are numbered after the
-    largest existing receipt id, in (received_at, file_name) order.
+def number_receipts(heads: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Give accepted deliveries new receipt ids after the largest existing one.
+
+    ``heads`` has one row per delivery with file_name, received_at and
+    verdict; ids follow (received_at, file_name) order across all sites.
     """
-    heads = deliveries(staged).withColumn(
-        "verdict", F.when(supplier_missing_or_long(F.col("supplier")), REJECTED).otherwise(RECEIVED)
-    )
     accepted = dense_ids(
         heads.filter(F.col("verdict") == RECEIVED).select("file_name", "received_at"),
         ["received_at", "file_name"],
@@ -65,6 +67,12 @@ def receipt_headers(staged: DataFrame, receipts: DataFrame) -> DataFrame:
     return heads.join(accepted, "file_name", "left")
 
 
+def receipt_headers(staged: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per delivery with its verdict and, if accepted, a new receipt id."""
+    heads = deliveries(staged).withColumn("verdict", header_verdict(F.col("supplier")))
+    return number_receipts(heads, receipts)
+
+
 @dataclass(frozen=True)
 class InboundRun:
     """The per-line outcome of one inbound run and what it changes."""
@@ -149,12 +157,7 @@ def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF,
     back) is applied to the fold output, which feeds five tables.
     """
     staged = stage_lines(lines)
-    headers = receipt_headers(staged, wh.receipts)
-    if materialize is not None:
-        headers = materialize(headers, "headers")
-    checked = validate_lines(staged, wh.products).join(
-        headers.select("file_name", "receipt_id", F.col("verdict").alias("_verdict")), "file_name"
-    )
+    checked = validate_lines(staged, wh.products).withColumn("_verdict", header_verdict(F.col("supplier")))
     accepted = F.col("_verdict") == RECEIVED
     placed = allocate_lines(checked, wh.storage_locations, wh.stock_balances, prefer_same, take_part=accepted)
     status = (
@@ -167,7 +170,17 @@ def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF,
     )
     if materialize is not None:
         outcomes = materialize(outcomes, "outcomes")
-    return InboundRun(outcomes=outcomes, headers=headers, wh=wh, as_of=as_of)
+    heads = outcomes.groupBy("file_name").agg(
+        F.first("site_id").alias("site_id"),
+        F.min("received_at").alias("received_at"),
+        F.first("supplier").alias("supplier"),
+        F.first("_verdict").alias("verdict"),
+    )
+    headers = number_receipts(heads, wh.receipts)
+    if materialize is not None:
+        headers = materialize(headers, "headers")
+    with_ids = outcomes.join(broadcast_if_small(headers.select("file_name", "receipt_id")), "file_name", "left")
+    return InboundRun(outcomes=with_ids, headers=headers, wh=wh, as_of=as_of)
 
 
 OUTCOME_COLUMNS = ("file_name", "line_no", "site_id", "code", "status", "location_id", "receipt_id")
