@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.ids import dense_ids, next_id
+from stockroom.operators.windows import running_max_before
 
 MESSAGE_MAX = 400
 
@@ -161,8 +162,9 @@ def dedupe_event_log(event_log: DataFrame) -> DataFrame:
     """One row per event id with its copy count, and whether it runs late.
 
     An event is late when its time is earlier than the latest time among
-    its site's events with smaller ids. The running maximum is a window per
-    site; a busy site's window streams through one task in id order.
+    its site's events with smaller ids. The running maximum is computed
+    per range partition of (site, id), so a site with most of the log is
+    split across many tasks (see ``stockroom.operators.windows``).
     """
     once = event_log.groupBy("event_id").agg(
         F.first("site_id").alias("site_id"),
@@ -173,9 +175,9 @@ def dedupe_event_log(event_log: DataFrame) -> DataFrame:
         F.first("message").alias("message"),
         F.count("*").alias("copies"),
     )
-    before = Window.partitionBy("site_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.max("event_time").over(before)
-    return once.withColumn("late", F.coalesce(F.col("event_time") < latest, F.lit(False)))
+    with_prev = running_max_before(once, ["site_id"], "event_id", "event_time", "_latest_before")
+    late = F.coalesce(F.col("event_time") < F.col("_latest_before"), F.lit(False))
+    return with_prev.select(*LOG_COLUMNS, "copies", late.alias("late"))
 
 
 def search_events(event_log: DataFrame, term: str | None = None) -> DataFrame:
