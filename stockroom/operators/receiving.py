@@ -28,7 +28,7 @@ from stockroom.operators.validation import (
     validate_lines,
     with_catalogue,
 )
-from stockroom.plans.warehouse import Warehouse
+from stockroom.plans.warehouse import Warehouse, write_snapshot
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 
@@ -146,6 +146,21 @@ class InboundRun:
         )
 
 
+    def write(self, path: str, base: str) -> str:
+        """Persist the run as a snapshot over ``base``.
+
+        Stock and locations (sized by the dimensions) are rewritten whole;
+        receipts, receipt lines and events only gain the run's new rows.
+        """
+        wh = self.wh.replace(stock_balances=stock_as_table(self.stock()), storage_locations=self.locations())
+        appended = {
+            "receipts": self.new_receipts(),
+            "receipt_lines": self.new_receipt_lines(),
+            "event_log": E.as_log(self.new_events()),
+        }
+        return write_snapshot(wh, path, ("stock_balances", "storage_locations"), base=base, appended=appended)
+
+
 CHANGED_BY_RECEIVE = ("receipts", "receipt_lines", "stock_balances", "storage_locations", "event_log")
 
 
@@ -254,8 +269,14 @@ def receive_direct(lines: DataFrame, wh: Warehouse, prefer_same: bool = True) ->
     return placed.withColumn("status", status)
 
 
-def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime, statuses: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """One receipt (header and line) per outcome row whose status is listed."""
+def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime,
+                  statuses: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One receipt (header and line) per outcome row whose status is listed.
+
+    Returns (headers, lines, events). Each receipt logs a start event, a
+    PRODUCT_STORED event when its line was placed, and a closing event:
+    RECEIPT_PROCESSED, or RECEIPT_FAILED for a line that fit nowhere.
+    """
     kept = outcomes.filter(F.col("status").isin(*statuses))
     numbered = dense_ids(kept, list(LINE_ORDER), "receipt_id", start=next_id(wh.receipts, "receipt_id"))
     numbered = dense_ids(numbered, ["receipt_id"], "receipt_line_id", start=next_id(wh.receipt_lines, "receipt_line_id"))
@@ -273,7 +294,31 @@ def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime, status
         F.col("product_id_num").alias("product_id"),
         F.col("quantity_num").alias("quantity"),
     )
-    return headers, lines
+    ref = F.col("receipt_id")
+
+    def event(phase: int, kind: F.Column, message: F.Column) -> DataFrame:
+        return numbered.select(
+            "site_id",
+            ref.alias("reference_id"),
+            kind.alias("event_type"),
+            F.substring(message, 1, E.MESSAGE_MAX).alias("message"),
+            F.lit(phase).alias("phase"),
+        )
+
+    start = event(0, F.lit(E.PROCESS_START), F.concat(F.lit("start receipt "), ref.cast("string")))
+    stored = event(
+        1,
+        F.lit(E.PRODUCT_STORED),
+        F.concat_ws("", F.lit("stored "), F.col("quantity_num").cast("string"), F.lit(" of "), F.col("catalog_name"),
+                    F.lit(" at location "), F.col("location_id").cast("string")),
+    ).join(numbered.filter(F.col("location_id").isNotNull()).select(ref.alias("reference_id")), "reference_id",
+           "left_semi")
+    closing = F.when(F.col("status") == FAILED, E.RECEIPT_FAILED).otherwise(E.RECEIPT_PROCESSED)
+    end = event(2, closing, F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), F.lower(F.col("status"))))
+    events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
+    events = dense_ids(events, ["reference_id", "phase"], "event_id", start=next_id(wh.event_log, "event_id"))
+    events = events.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
+    return headers, lines, E.as_log(events)
 
 
 def seq_in_delivery(order: str = "line_no") -> F.Column:

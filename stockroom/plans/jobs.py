@@ -193,7 +193,7 @@ def _receive(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -
 def receive_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main inbound job; writes the changed tables and returns line outcomes."""
     run, scratch = _receive(spark, tables_dir)
-    write_snapshot(run.apply(), f"{scratch.root}/snapshot", R.CHANGED_BY_RECEIVE, base=f"tables:{tables_dir}")
+    run.write(f"{scratch.root}/snapshot", base=f"tables:{tables_dir}")
     return R.outcome_table(run)
 
 
@@ -267,17 +267,13 @@ def receive_single_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     scratch = Scratch(spark, "single")
     out = scratch(R.receive_single_lines(_lines(spark, tables_dir), wh), "outcomes")
-    headers, lines = R.line_receipts(out, wh, AS_OF, (R.PROCESSED,))
+    headers, lines, events = R.line_receipts(out, wh, AS_OF, (R.PROCESSED,))
     write_snapshot(
-        wh.replace(
-            receipts=wh.receipts.unionByName(headers),
-            receipt_lines=wh.receipt_lines.unionByName(lines),
-            stock_balances=R.stock_after(out, wh),
-            storage_locations=R.locations_after(out, wh),
-        ),
+        wh.replace(stock_balances=R.stock_after(out, wh), storage_locations=R.locations_after(out, wh)),
         f"{scratch.root}/snapshot",
-        ("receipts", "receipt_lines", "stock_balances", "storage_locations"),
+        ("stock_balances", "storage_locations"),
         base=f"tables:{tables_dir}",
+        appended={"receipts": headers, "receipt_lines": lines, "event_log": events},
     )
     return out.withColumn("location_id", F.when(F.col("code") == 0, F.col("location_id"))).select(
         "file_name", "line_no", "site_id", "code", "status", "location_id"
@@ -289,17 +285,13 @@ def receive_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     scratch = Scratch(spark, "direct")
     out = scratch(R.receive_direct(_lines(spark, tables_dir), wh), "outcomes")
-    headers, lines = R.line_receipts(out, wh, AS_OF, (R.PROCESSED, R.FAILED))
+    headers, lines, events = R.line_receipts(out, wh, AS_OF, (R.PROCESSED, R.FAILED))
     write_snapshot(
-        wh.replace(
-            receipts=wh.receipts.unionByName(headers),
-            receipt_lines=wh.receipt_lines.unionByName(lines),
-            stock_balances=R.stock_after(out, wh),
-            storage_locations=R.locations_after(out, wh),
-        ),
+        wh.replace(stock_balances=R.stock_after(out, wh), storage_locations=R.locations_after(out, wh)),
         f"{scratch.root}/snapshot",
-        ("receipts", "receipt_lines", "stock_balances", "storage_locations"),
+        ("stock_balances", "storage_locations"),
         base=f"tables:{tables_dir}",
+        appended={"receipts": headers, "receipt_lines": lines, "event_log": events},
     )
     return out.select("file_name", "line_no", "site_id", "status", "location_id")
 
@@ -319,11 +311,11 @@ def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
             receipts=receipts,
             stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, kept)),
             storage_locations=S.apply_used_capacity(wh.storage_locations, kept),
-            event_log=wh.event_log.unionByName(events),
         ),
         f"{scratch.root}/snapshot",
-        ("receipts", "stock_balances", "storage_locations", "event_log"),
+        ("receipts", "stock_balances", "storage_locations"),
         base=f"tables:{tables_dir}",
+        appended={"event_log": events},
     )
     return lines.select("receipt_line_id", "receipt_id", "site_id", "receipt_status", "location_id")
 
@@ -337,7 +329,7 @@ def _fulfil(spark: SparkSession, wh: Warehouse, mode: str, write: bool, base: st
     verdicts = scratch(O.order_verdicts(wh.customer_orders, wh.order_lines, wh.stock_balances, mode), "verdicts")
     if write:
         demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
-        new_log, _ = E.append_events(
+        _, new_events = E.append_events(
             wh.event_log,
             O.order_events(verdicts).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
             .withColumn("file_name", F.lit(None).cast("string")).withColumn("phase", F.lit(0))
@@ -348,11 +340,11 @@ def _fulfil(spark: SparkSession, wh: Warehouse, mode: str, write: bool, base: st
             wh.replace(
                 customer_orders=O.orders_after(wh.customer_orders, verdicts),
                 stock_balances=O.deduct_inventory(wh.stock_balances, demand, mode),
-                event_log=new_log,
             ),
             f"{scratch.root}/snapshot",
-            ("customer_orders", "stock_balances", "event_log"),
+            ("customer_orders", "stock_balances"),
             base=base,
+            appended={"event_log": E.as_log(new_events)},
         )
     return verdicts
 
@@ -386,7 +378,7 @@ def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One day's cycle: the inbound job, then orders against the stock it leaves."""
     run, scratch = _receive(spark, tables_dir)
-    after = write_snapshot(run.apply(), f"{scratch.root}/inbound", R.CHANGED_BY_RECEIVE, base=f"tables:{tables_dir}")
+    after = run.write(f"{scratch.root}/inbound", base=f"tables:{tables_dir}")
     from stockroom.plans.warehouse import read_snapshot
 
     wh = read_snapshot(spark, after)
@@ -755,8 +747,7 @@ def run_delta_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, scratch = _receive(spark, tables_dir)
     from stockroom.plans.warehouse import read_snapshot
 
-    after = read_snapshot(spark, write_snapshot(run.apply(), f"{scratch.root}/snapshot", R.CHANGED_BY_RECEIVE,
-                                                base=f"tables:{tables_dir}"))
+    after = read_snapshot(spark, run.write(f"{scratch.root}/snapshot", base=f"tables:{tables_dir}"))
     sections = {
         "locations": Rep.location_contents(after.storage_locations, after.stock_balances),
         "new_receipts": E.changes_since(after.receipts, after.receipt_lines, after.products, receipt_mark),

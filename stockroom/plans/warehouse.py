@@ -18,6 +18,7 @@ from stockroom.sources.tables import read_table
 
 TABLES = tuple(schemas.WAREHOUSE_TABLES)
 COMMIT_MARKER = "_SNAPSHOT_COMPLETE"
+APPENDED_SUFFIX = ".appended"
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,30 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.WAREHOUSE_TABLES[name])
 
 
-def write_snapshot(wh: Warehouse, path: str, tables: tuple[str, ...] | None = None, base: str | None = None) -> str:
+def write_snapshot(
+    wh: Warehouse,
+    path: str,
+    tables: tuple[str, ...] | None = None,
+    base: str | None = None,
+    appended: dict[str, DataFrame] | None = None,
+) -> str:
     """Write the named tables (all by default) under ``path`` and commit.
 
     Tables that were not written are recorded as coming from ``base``, so a
-    snapshot always describes a complete warehouse. Rewriting the same
-    ``path`` replaces it, which makes a retried run harmless.
+    snapshot always describes a complete warehouse. ``appended`` holds new
+    rows of append-only tables (receipts, events, ...): only those rows are
+    written, and readers see the base table plus them, so a run's cost
+    follows its own size rather than the table's history. Rewriting the
+    same ``path`` replaces it, which makes a retried run harmless.
     """
-    names = tables or TABLES
+    appended = appended or {}
+    names = tables if tables is not None else tuple(t for t in TABLES if t not in appended)
     spark = wh.products.sparkSession
     for name in names:
         wh.table(name).write.mode("overwrite").parquet(f"{path}/{name}")
-    manifest = {"written": list(names), "base": base}
+    for name, rows in appended.items():
+        rows.write.mode("overwrite").parquet(f"{path}/{name}{APPENDED_SUFFIX}")
+    manifest = {"written": list(names), "appended": list(appended), "base": base}
     (
         spark.createDataFrame([(json.dumps(manifest),)], "manifest string")
         .coalesce(1)
@@ -73,12 +86,15 @@ def read_snapshot(spark: SparkSession, path: str) -> Warehouse:
     manifest = json.loads(spark.read.text(f"{path}/{COMMIT_MARKER}").first()[0])
     frames = {}
     for name in TABLES:
+        schema = schemas.WAREHOUSE_TABLES[name]
         if name in manifest["written"]:
-            frames[name] = spark.read.schema(schemas.WAREHOUSE_TABLES[name]).parquet(f"{path}/{name}")
+            frames[name] = spark.read.schema(schema).parquet(f"{path}/{name}")
         elif manifest["base"] is not None:
             frames[name] = _read_base(spark, manifest["base"], name)
         else:
             frames[name] = empty_table(spark, name)
+        if name in manifest.get("appended", ()):
+            frames[name] = frames[name].unionByName(spark.read.schema(schema).parquet(f"{path}/{name}{APPENDED_SUFFIX}"))
     return Warehouse(**frames)
 
 
