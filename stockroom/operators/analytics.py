@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import is_blank, trim_ws, whole_number
-from stockroom.operators.validation import BAD_FLAG, BAD_QUANTITY, FLAG_MISMATCH, UNKNOWN_PRODUCT, distinct_lines
+from stockroom.operators.validation import BAD_FLAG, BAD_QUANTITY, FLAG_MISMATCH, UNKNOWN_PRODUCT
 
 
 def top_delivered_products(validated: DataFrame, k: int = 10) -> DataFrame:
@@ -135,7 +135,6 @@ __all__ = [
     "approx_distinct_products_per_site",
     "approx_heavy_products",
     "daily_inbound_volume",
-    "distinct_lines",
     "duplicate_delivery_files",
     "late_delivery_files",
     "supplier_delivery_quality",

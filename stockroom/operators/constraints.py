@@ -43,7 +43,7 @@ RECEIPT_STATUSES = ("RECEIVED", "PROCESSED", "FAILED", "NEW", "PENDING")
 ORDER_STATUSES = ("RECEIVED", "UNDER_PROCEDURE", "COMPLETED", "FAILED")
 
 
-def _checks(table: str) -> dict[str, F.Column]:
+def _check_rules(table: str) -> dict[str, F.Column]:
     """CHECK constraints per column, as predicates that must hold.
 
     Empty text counts as null, and null never breaks a CHECK.
@@ -78,7 +78,7 @@ def row_violations(df: DataFrame, table: str) -> DataFrame:
         limit = LENGTHS.get((table, col))
         if limit is not None:
             found.append(F.when(F.length(value) > limit, F.lit(f"TOO_LONG:{col}")))
-    for col, ok in _checks(table).items():
+    for col, ok in _check_rules(table).items():
         found.append(F.when(~ok, F.lit(f"CHECK:{col}")))
     listed = df.select(F.col(key).alias("row_id"), F.array_compact(F.array(*found)).alias("_v"))
     return listed.select(

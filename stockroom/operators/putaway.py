@@ -40,7 +40,6 @@ ACT_PLACE = 1  # place it: free space drops and the location holds the product
 ACT_PROBE = 2  # find where it would go, but change nothing
 
 INTERNAL = ("_kind", "_loc", "_free", "_lflag")
-WORK_COLUMNS = ("site_id", "_flag", "_product", "_qty", "_act")
 
 
 class Bins:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import is_blank, trim_ws, whole_number
+from stockroom.functions import is_blank, whole_number
 from stockroom.operators.ids import dense_ids_within
 from stockroom.operators.joins import broadcast_if_small
 
@@ -158,6 +158,3 @@ def supplier_missing_or_long(supplier: F.Column) -> F.Column:
     """A delivery header breaks the receipt constraints."""
     return supplier.isNull() | (F.length(supplier) > SUPPLIER_MAX)
 
-
-def trimmed_supplier(staged: DataFrame) -> F.Column:
-    return trim_ws(F.col("supplier"))
