@@ -695,7 +695,7 @@ def write_location_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{Scratch(spark, 'state').root}/location_state"
     Files.write_location_state(wh.storage_locations, wh.stock_balances, path)
     return spark.read.schema("location_id bigint, location_code string, is_refrigerated string, capacity bigint, "
-                             "used_capacity bigint, product_ids string").option("header", True).csv(path)
+                             "used_capacity bigint, product_ids string").options(**Files.CSV_OPTIONS).csv(path)
 
 
 def read_location_state(spark: SparkSession, tables_dir: str) -> DataFrame:
