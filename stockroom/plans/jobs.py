@@ -471,10 +471,12 @@ def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("products", "storage_locations"),
         base=f"tables:{tables_dir}",
     )
-    actions = p_log.select(F.lit("PRODUCT").alias("kind"), "file_name", "row_no", F.col("product_id").alias("id"),
+    def parsed_id(col: str) -> F.Column:
+        return F.when(F.col("action") != M.INVALID, F.col(col)).alias("id")
+
+    actions = p_log.select(F.lit("PRODUCT").alias("kind"), "file_name", "row_no", parsed_id("product_id"),
                            "action").unionByName(
-        l_log.select(F.lit("LOCATION").alias("kind"), "file_name", "row_no", F.col("location_id").alias("id"),
-                     "action"))
+        l_log.select(F.lit("LOCATION").alias("kind"), "file_name", "row_no", parsed_id("location_id"), "action"))
     return scratch(actions, "actions")
 
 
