@@ -68,19 +68,17 @@ def stock_as_table(upserted: DataFrame) -> DataFrame:
     return upserted.select("inventory_id", "site_id", "product_id", "location_id", "quantity")
 
 
-def load_opening_stock(stock: DataFrame, products: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Opening balances loaded onto empty locations.
+def opening_stock_verdicts(stock: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
+    """LOADED or REJECTED per opening stock row (``action`` column).
 
     Rows are candidates in inventory_id order: a row is REJECTED when its
     product or location is unknown, its quantity is negative, or an earlier
-    row has the same (product, location); otherwise LOADED. Returns the
-    per-row verdicts and the locations charged with the loaded quantities
-    (even past capacity).
+    row has the same (product, location).
     """
     prods = broadcast_if_small(products.select(F.col("product_id").alias("_p")).distinct())
     locs = locations.select(F.col("location_id").alias("_l"))
     first = stock.groupBy("product_id", "location_id").agg(F.min("inventory_id").alias("_first_id"))
-    verdicts = (
+    return (
         stock.join(first, ["product_id", "location_id"])
         .join(prods, F.col("product_id") == F.col("_p"), "left")
         .join(locs, F.col("location_id") == F.col("_l"), "left")
@@ -96,12 +94,24 @@ def load_opening_stock(stock: DataFrame, products: DataFrame, locations: DataFra
         )
         .drop("_p", "_l", "_first_id")
     )
+
+
+def charge_opening_stock(locations: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Locations starting empty, charged with their LOADED rows (even past capacity).
+
+    Adds ``loaded_rows``; ``used_capacity`` becomes the loaded units.
+    """
     loaded = verdicts.filter(F.col("action") == "LOADED")
     per_loc = loaded.groupBy("location_id").agg(F.count("*").alias("loaded_rows"), F.sum("quantity").alias("_units"))
-    charged = (
+    return (
         locations.join(per_loc, "location_id", "left")
         .withColumn("loaded_rows", F.coalesce(F.col("loaded_rows"), F.lit(0)))
         .withColumn("used_capacity", F.coalesce(F.col("_units"), F.lit(0)))
         .drop("_units")
     )
-    return verdicts, charged
+
+
+def load_opening_stock(stock: DataFrame, products: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Opening balances loaded onto empty locations: (row verdicts, charged locations)."""
+    verdicts = opening_stock_verdicts(stock, products, locations)
+    return verdicts, charge_opening_stock(locations, verdicts)

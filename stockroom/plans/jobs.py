@@ -158,20 +158,30 @@ def _placements(placed: DataFrame) -> DataFrame:
     )
 
 
+def _persist(spark: SparkSession, name: str, wh: Warehouse, tables: tuple[str, ...], tables_dir: str,
+             appended: dict[str, DataFrame] | None = None) -> str:
+    """Write the changed tables of a job as a snapshot over the input tables."""
+    return write_snapshot(wh, f"{Scratch(spark, name).root}/snapshot", tables, base=f"tables:{tables_dir}",
+                          appended=appended)
+
+
 def upsert_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock balances after adding the putaway run's placements."""
+    """Stock balances after adding the putaway run's placements; writes the stock snapshot."""
     placed, wh = _allocated(spark, tables_dir)
-    return S.upsert_inventory(wh.stock_balances, _placements(placed)).select(
-        "product_id", "location_id", "site_id", "inventory_id", "quantity"
-    )
+    upserted = S.upsert_inventory(wh.stock_balances, _placements(placed))
+    path = _persist(spark, "upsert-stock", wh.replace(stock_balances=S.stock_as_table(upserted)), ("stock_balances",),
+                    tables_dir)
+    stock = spark.read.schema(wh.stock_balances.schema).parquet(f"{path}/stock_balances")
+    return stock.select("product_id", "location_id", "site_id", "inventory_id", "quantity")
 
 
 def apply_used_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations with used capacity raised by the putaway run's placements."""
     placed, wh = _allocated(spark, tables_dir)
-    return S.apply_used_capacity(wh.storage_locations, _placements(placed)).select(
-        "location_id", "site_id", "location_code", "capacity", "used_capacity"
-    )
+    charged = S.apply_used_capacity(wh.storage_locations, _placements(placed))
+    path = _persist(spark, "used-capacity", wh.replace(storage_locations=charged), ("storage_locations",), tables_dir)
+    locations = spark.read.schema(wh.storage_locations.schema).parquet(f"{path}/storage_locations")
+    return locations.select("location_id", "site_id", "location_code", "capacity", "used_capacity")
 
 
 def location_state_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,16 +227,34 @@ def receipt_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The skipped-line events of the inbound run appended to the log."""
     run, scratch = _receive(spark, tables_dir)
-    log, new = E.append_events(run.wh.event_log, run.skip_events(), run.as_of)
+    _, new = E.append_events(run.wh.event_log, run.skip_events(), run.as_of)
     new = scratch(E.as_log(new), "new_events")
+    write_snapshot(run.wh, f"{scratch.root}/snapshot", (), base=f"tables:{tables_dir}", appended={"event_log": new})
     return new
 
 
 def create_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One receipt header per delivery, or REJECTED for a bad header."""
     validated, wh = _validated(spark, tables_dir)
-    headers = R.receipt_headers(V.stage_lines(_lines(spark, tables_dir)), wh.receipts)
+    scratch = Scratch(spark, "create-receipts")
+    headers = scratch(R.receipt_headers(V.stage_lines(_lines(spark, tables_dir)), wh.receipts), "headers")
     n_lines = validated.groupBy("file_name").agg(F.count_if(F.col("code") == 0).alias("n_lines"))
+    accepted = headers.filter(F.col("verdict") == R.RECEIVED)
+    new_receipts = accepted.select(
+        "receipt_id", "site_id", F.col("supplier").alias("supplier_name"),
+        F.lit(AS_OF).cast("timestamp_ntz").alias("receipt_date"), F.lit(R.RECEIVED).alias("status"),
+    )
+    lines = validated.filter(F.col("code") == 0).join(accepted.select("file_name", "receipt_id"), "file_name").select(
+        "receipt_id", "line_no", "site_id", F.col("product_id_num").alias("product_id"),
+        F.col("quantity_num").alias("quantity"),
+    )
+    new_lines = dense_ids(lines, ["receipt_id", "line_no"], "receipt_line_id",
+                          start=next_id(wh.receipt_lines, "receipt_line_id"))
+    write_snapshot(wh, f"{scratch.root}/snapshot", (), base=f"tables:{tables_dir}", appended={
+        "receipts": new_receipts,
+        "receipt_lines": new_lines.select("receipt_line_id", "receipt_id", "site_id", "product_id", "quantity"),
+    })
+    headers.filter(F.col("verdict") == R.REJECTED).write.mode("overwrite").parquet(f"{scratch.root}/rejected")
     return headers.join(n_lines, "file_name", "left").select(
         "file_name",
         "site_id",
@@ -366,7 +394,9 @@ def deduct_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     verdicts = _fulfil(spark, wh, "picked", False, "")
     demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
-    return O.deduct_inventory(wh.stock_balances, demand, "picked")
+    deducted = O.deduct_inventory(wh.stock_balances, demand, "picked")
+    path = _persist(spark, "deduct-stock", wh.replace(stock_balances=deducted), ("stock_balances",), tables_dir)
+    return spark.read.schema(wh.stock_balances.schema).parquet(f"{path}/stock_balances")
 
 
 def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,7 +418,19 @@ def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ACCEPTED or REJECTED per order under the order tables' constraints."""
     wh = _wh(spark, tables_dir)
-    return O.create_orders(wh.customer_orders, wh.order_lines, wh.products)
+    scratch = Scratch(spark, "create-orders")
+    verdicts = scratch(O.create_orders(wh.customer_orders, wh.order_lines, wh.products), "verdicts")
+    accepted = verdicts.filter(F.col("verdict") == "ACCEPTED").select("order_id")
+    write_snapshot(
+        wh.replace(
+            customer_orders=wh.customer_orders.join(accepted, "order_id", "left_semi"),
+            order_lines=wh.order_lines.join(accepted, "order_id", "left_semi"),
+        ),
+        f"{scratch.root}/snapshot",
+        ("customer_orders", "order_lines"),
+        base=f"tables:{tables_dir}",
+    )
+    return verdicts
 
 
 def has_sufficient_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,42 +477,61 @@ def load_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full rebuild from product and location rows; all other tables empty."""
     wh = _wh(spark, tables_dir)
     products, locations, actions = M.load_master_data(wh.products, wh.storage_locations)
+    rejected = M.master_rejections(wh.products, wh.storage_locations)
     from stockroom.plans.warehouse import empty_table
 
     empty = {t: empty_table(spark, t) for t in
              ("stock_balances", "receipts", "receipt_lines", "customer_orders", "order_lines", "event_log")}
     scratch = Scratch(spark, "load-master")
     write_snapshot(wh.replace(products=products, storage_locations=locations, **empty), f"{scratch.root}/snapshot")
+    rejected.write.mode("overwrite").parquet(f"{scratch.root}/rejected")
     return scratch(actions, "actions")
 
 
 def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only merge of the product update feed."""
     wh = _wh(spark, tables_dir)
-    _, log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
+    merged, log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
+    _persist(spark, "merge-products", wh.replace(products=merged), ("products",), tables_dir)
     return log
 
 
 def merge_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guarded upsert of the location update feed."""
     wh = _wh(spark, tables_dir)
-    _, log = M.merge_locations(wh.storage_locations, read_table(spark, tables_dir, "location_updates"))
-    return log
+    scratch = Scratch(spark, "merge-locations")
+    actions = scratch(M.location_merge_actions(wh.storage_locations, read_table(spark, tables_dir, "location_updates")),
+                      "actions")
+    write_snapshot(wh.replace(storage_locations=M.apply_location_actions(wh.storage_locations, actions)),
+                   f"{scratch.root}/snapshot", ("storage_locations",), base=f"tables:{tables_dir}")
+    return M.action_log(actions)
 
 
 def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the product feed, then the location feed; one action per row."""
     wh = _wh(spark, tables_dir)
     products, p_log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
-    locations, l_log = M.merge_locations(wh.storage_locations, read_table(spark, tables_dir, "location_updates"))
     scratch = Scratch(spark, "update-master")
-    l_log = scratch(l_log, "location_actions")
-    write_snapshot(
+    l_actions = scratch(
+        M.location_merge_actions(wh.storage_locations, read_table(spark, tables_dir, "location_updates")),
+        "location_actions",
+    )
+    locations = M.apply_location_actions(wh.storage_locations, l_actions)
+    l_log = M.action_log(l_actions)
+    snapshot = write_snapshot(
         wh.replace(products=products, storage_locations=locations),
         f"{scratch.root}/snapshot",
         ("products", "storage_locations"),
         base=f"tables:{tables_dir}",
     )
+    from stockroom.plans.warehouse import read_snapshot
+
+    after = read_snapshot(spark, snapshot)
+    Files.write_report(
+        {"products": Rep.product_catalog(after.products), "locations": Rep.location_capacity(after.storage_locations)},
+        f"{scratch.root}/listing",
+    )
+
     def parsed_id(col: str) -> F.Column:
         return F.when(F.col("action") != M.INVALID, F.col(col)).alias("id")
 
@@ -483,7 +544,17 @@ def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load opening balances onto empty locations and charge their use."""
     wh = _wh(spark, tables_dir)
-    verdicts, charged = S.load_opening_stock(wh.stock_balances, wh.products, wh.storage_locations)
+    scratch = Scratch(spark, "opening-stock")
+    verdicts = scratch(S.opening_stock_verdicts(wh.stock_balances, wh.products, wh.storage_locations), "verdicts")
+    charged = S.charge_opening_stock(wh.storage_locations, verdicts)
+    loaded = verdicts.filter(F.col("action") == "LOADED").select(*wh.stock_balances.columns)
+    write_snapshot(
+        wh.replace(stock_balances=loaded, storage_locations=charged.select(*wh.storage_locations.columns)),
+        f"{scratch.root}/snapshot",
+        ("stock_balances", "storage_locations"),
+        base=f"tables:{tables_dir}",
+    )
+    verdicts.filter(F.col("action") == "REJECTED").write.mode("overwrite").parquet(f"{scratch.root}/rejected")
     return charged.select(
         "location_id", "site_id", "loaded_rows", "used_capacity",
         (F.col("used_capacity") > F.col("capacity")).alias("over_capacity"),

@@ -193,8 +193,8 @@ def fulfil_orders(root: str, mode: str = "picked") -> dict:
     return out
 
 
-def merge_locations(root: str) -> dict:
-    """(file_name, row_no) -> (action, capacity_after)."""
+def merge_locations(root: str, with_state: bool = False):
+    """(file_name, row_no) -> (action, capacity_after); with the final state if asked."""
     locs = table(root, "storage_locations")
     state = {r.location_id: [r.is_refrigerated, r.capacity] for r in locs.itertuples()}
     codes = set(zip(locs.site_id, locs.location_code))
@@ -225,4 +225,4 @@ def merge_locations(root: str) -> dict:
             else:
                 cur[1] = cap
                 out[key] = ("UPDATED", cap)
-    return out
+    return (out, state) if with_state else out

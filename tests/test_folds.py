@@ -70,3 +70,18 @@ def test_merge_locations_matches_brute_force(spark, request, root_fixture):
     root = request.getfixturevalue(root_fixture)
     got = {(r.file_name, r.row_no): (r.action, r.capacity_after) for r in jobs.merge_locations(spark, root).collect()}
     assert got == brute.merge_locations(root)
+
+
+@pytest.mark.parametrize("root_fixture", ROOTS)
+def test_merged_locations_table_matches_brute_force(spark, request, root_fixture):
+    from stockroom.operators import master_data
+    from stockroom.sources.tables import read_table
+
+    root = request.getfixturevalue(root_fixture)
+    merged, _ = master_data.merge_locations(read_table(spark, root, "storage_locations"),
+                                            read_table(spark, root, "location_updates"))
+    _, state = brute.merge_locations(root, with_state=True)
+    got = {r.location_id: [r.is_refrigerated, r.capacity] for r in merged.collect()}
+    assert got == state
+    added = merged.join(read_table(spark, root, "storage_locations"), "location_id", "left_anti")
+    assert all(r.used_capacity == 0 for r in added.collect())
