@@ -12,6 +12,12 @@ WITH RECURSIVE lines AS (
     ORDER BY file_name, line_no
 ), checked AS (
     SELECT l.file_name, l.line_no, l.site_id, l.received_at, l.test_id, l.pid, l.qty,
+        l.product_id AS product_text, l.quantity AS quantity_text, l.description,
+        CASE WHEN p.product_id IS NULL THEN 'UNKNOWN_PRODUCT'
+             WHEN l.requires_refrigeration IS NULL OR l.requires_refrigeration = ''
+                  OR l.requires_refrigeration <> p.requires_refrigeration THEN 'FLAG_MISMATCH'
+             WHEN l.requires_refrigeration NOT IN ('Y', 'N') THEN 'BAD_FLAG'
+             WHEN l.qty IS NULL OR l.qty <= 0 THEN 'BAD_QUANTITY' END AS reason,
         l.expected_cpp_exit, l.expected_db_status, p.requires_refrigeration AS flag,
         (p.product_id IS NOT NULL AND l.requires_refrigeration IS NOT NULL AND l.requires_refrigeration <> ''
          AND l.requires_refrigeration = p.requires_refrigeration AND l.requires_refrigeration IN ('Y', 'N')
