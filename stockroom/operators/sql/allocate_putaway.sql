@@ -19,6 +19,7 @@ WITH RECURSIVE lines AS (
              WHEN l.requires_refrigeration NOT IN ('Y', 'N') THEN 'BAD_FLAG'
              WHEN l.qty IS NULL OR l.qty <= 0 THEN 'BAD_QUANTITY' END AS reason,
         l.expected_cpp_exit, l.expected_db_status, p.requires_refrigeration AS flag,
+        p.product_name AS catalog_name, l.requires_refrigeration AS line_flag, p.product_id IS NOT NULL AS known,
         (p.product_id IS NOT NULL AND l.requires_refrigeration IS NOT NULL AND l.requires_refrigeration <> ''
          AND l.requires_refrigeration = p.requires_refrigeration AND l.requires_refrigeration IN ('Y', 'N')
          AND l.qty IS NOT NULL AND l.qty > 0) AS ok,
@@ -33,25 +34,26 @@ WITH RECURSIVE lines AS (
     GROUP BY 1, 2
 ),
 walk_work AS (
-    SELECT *, row_number() OVER (PARTITION BY site_id, flag ORDER BY received_at, file_name, line_no) AS k
+    SELECT *, flag AS wflag, true AS consume,
+        row_number() OVER (PARTITION BY site_id, flag ORDER BY received_at, file_name, line_no) AS k
     FROM checked WHERE ok
 ), walk AS (
-    SELECT g.site_id, g.flag, CAST(0 AS BIGINT) AS k, s.state, CAST(NULL AS BIGINT) AS loc,
+    SELECT g.site_id, g.wflag, CAST(0 AS BIGINT) AS k, s.state, CAST(NULL AS BIGINT) AS loc, CAST(NULL AS INTEGER) AS tier,
         CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no, CAST(NULL AS BIGINT) AS pid,
         CAST(NULL AS BIGINT) AS qty, CAST(NULL AS TIMESTAMP) AS received_at
-    FROM (SELECT DISTINCT site_id, flag FROM walk_work) g
-    LEFT JOIN start s ON s.site_id = g.site_id AND s.flag = g.flag
+    FROM (SELECT DISTINCT site_id, wflag FROM walk_work) g
+    LEFT JOIN start s ON s.site_id = g.site_id AND s.flag = g.wflag
     UNION ALL
-    SELECT w.site_id, w.flag, w.k + 1,
-        CASE WHEN c.loc IS NULL THEN w.state
-             ELSE list_transform(w.state, lambda s: CASE WHEN s.id = c.loc
+    SELECT w.site_id, w.wflag, w.k + 1,
+        CASE WHEN c.best IS NULL OR NOT x.consume THEN w.state
+             ELSE list_transform(w.state, lambda s: CASE WHEN s.id = c.best.i
                   THEN {'id': s.id, 'free': s.free - x.qty, 'held': list_append(s.held, x.pid)} ELSE s END) END,
-        c.loc, x.file_name, x.line_no, x.pid, x.qty, x.received_at
+        c.best.i, c.best.t, x.file_name, x.line_no, x.pid, x.qty, x.received_at
     FROM walk w
-    JOIN walk_work x ON x.site_id = w.site_id AND x.flag = w.flag AND x.k = w.k + 1,
+    JOIN walk_work x ON x.site_id = w.site_id AND x.wflag = w.wflag AND x.k = w.k + 1,
     LATERAL (
         SELECT list_min(list_transform(list_filter(COALESCE(w.state, []), lambda s: s.free >= x.qty),
-            lambda s: {'t': CASE WHEN list_contains(s.held, x.pid) THEN 0 ELSE 1 END, 'f': s.free, 'i': s.id})).i AS loc
+            lambda s: {'t': CASE WHEN list_contains(s.held, x.pid) THEN 0 ELSE 1 END, 'f': s.free, 'i': s.id})) AS best
     ) c
 )
 SELECT c.file_name, c.line_no, c.site_id,
