@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.ids import dense_ids, next_id
+from stockroom.operators.ids import dense_ids, dense_ids_within, next_id
 from stockroom.operators.windows import running_max_before
 
 MESSAGE_MAX = 400
@@ -68,9 +68,11 @@ def receipt_events(outcomes: DataFrame, headers: DataFrame) -> DataFrame:
     line_no order.
     """
     receipts = headers.filter(F.col("receipt_id").isNotNull())
-    stored = outcomes.filter(F.col("status") == "PROCESSED").withColumn(
-        "seq", (F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")) + 1).cast("int")
-    )
+    # Numbered by range partitions rather than a per-file window, so a
+    # delivery with very many placed lines does not become one task.
+    stored = dense_ids_within(
+        outcomes.filter(F.col("status") == "PROCESSED"), ["file_name"], ["line_no"], "_pos"
+    ).withColumn("seq", (F.col("_pos") + 1).cast("int")).drop("_pos")
     n_stored = stored.groupBy("file_name").agg(F.count("*").alias("_n"))
     ref = F.col("receipt_id")
     start = receipts.select(

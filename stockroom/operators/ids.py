@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.operators.joins import broadcast_if_small
 from stockroom.session import shuffle_partitions, work_dir
 
 
@@ -78,7 +79,7 @@ def dense_ids_within(
     numbered = dense_ids(df, [*keys, *order_by], "_global")
     first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
     return (
-        numbered.join(first, list(keys))
+        numbered.join(broadcast_if_small(first), list(keys))
         .withColumn(id_col, F.col("_global") - F.col("_first") + 1)
         .drop("_global", "_first")
     )

@@ -8,7 +8,7 @@ line the first failing reason, in the order the receiving rules check them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import is_blank, whole_number
@@ -29,10 +29,21 @@ SUPPLIER_MAX = 100
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); repeats of a line are exact copies.
 
-    Lines are clustered by file first, so the de-duplication and the
-    per-delivery aggregates downstream share a single shuffle.
+    The shuffle is on the whole line key, so a delivery with very many
+    lines still spreads over many tasks.
     """
-    return lines.repartition("file_name").dropDuplicates(["file_name", "line_no"])
+    return lines.dropDuplicates(["file_name", "line_no"])
+
+
+def first_suppliers(lines: DataFrame) -> DataFrame:
+    """Per delivery, the supplier of its first line (by line_no) that names one.
+
+    A plain aggregate, combined map-side before the shuffle, so a hot
+    delivery adds one partial row per task rather than all its lines.
+    Repeated lines are exact copies and do not change the result.
+    """
+    named = F.when(~is_blank("supplier_name"), F.struct(F.col("line_no"), F.col("supplier_name")))
+    return lines.groupBy("file_name").agg(F.min(named)["supplier_name"].alias("supplier"))
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:
@@ -42,12 +53,11 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     ``flag`` (the refrigeration text as written) and ``supplier`` (the first
     non-blank supplier of the delivery by line number, as written).
     """
-    lines = distinct_lines(lines)
-    first_supplier = F.min(
-        F.when(~is_blank("supplier_name"), F.struct(F.col("line_no"), F.col("supplier_name")))
-    ).over(Window.partitionBy("file_name"))
+    suppliers = broadcast_if_small(first_suppliers(lines).withColumnRenamed("file_name", "_sup_file"))
+    distinct = distinct_lines(lines)
     return (
-        lines.withColumn("supplier", first_supplier["supplier_name"])
+        distinct.join(suppliers, distinct["file_name"].eqNullSafe(F.col("_sup_file")), "left")
+        .drop("_sup_file")
         .withColumn("product_id_num", whole_number("product_id"))
         .withColumn("quantity_num", whole_number("quantity"))
         .withColumn("flag", F.col("requires_refrigeration"))
@@ -78,7 +88,7 @@ def stage_delivery_lines(lines: DataFrame) -> DataFrame:
         ["received_at", "file_name"],
         "delivery_seq",
     ).select("file_name", "delivery_seq")
-    return staged.join(seq, "file_name").select(
+    return staged.join(broadcast_if_small(seq), "file_name").select(
         "file_name",
         "line_no",
         "site_id",

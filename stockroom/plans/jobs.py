@@ -25,6 +25,7 @@ from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
+from stockroom.operators.joins import broadcast_if_small
 from stockroom.operators import stock as S
 from stockroom.plans.warehouse import Warehouse, read_warehouse, write_snapshot
 from stockroom.session import work_dir
@@ -244,7 +245,9 @@ def create_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "receipt_id", "site_id", F.col("supplier").alias("supplier_name"),
         F.lit(AS_OF).cast("timestamp_ntz").alias("receipt_date"), F.lit(R.RECEIVED).alias("status"),
     )
-    lines = validated.filter(F.col("code") == 0).join(accepted.select("file_name", "receipt_id"), "file_name").select(
+    lines = validated.filter(F.col("code") == 0).join(
+        broadcast_if_small(accepted.select("file_name", "receipt_id")), "file_name"
+    ).select(
         "receipt_id", "line_no", "site_id", F.col("product_id_num").alias("product_id"),
         F.col("quantity_num").alias("quantity"),
     )
