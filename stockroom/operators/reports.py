@@ -87,7 +87,11 @@ def receipt_line_details(receipt_lines: DataFrame, receipts: DataFrame, products
 
 def latest_receipt_lines(receipts: DataFrame, receipt_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per site, the lines of the receipt with the largest id."""
-    latest = receipts.groupBy("site_id").agg(F.max("receipt_id").alias("receipt_id")).select("receipt_id")
+    # One id per site: broadcast, the line table is filtered where it lies
+    # instead of being shuffled by receipt, which would put a large receipt in one task.
+    latest = broadcast_if_small(
+        receipts.groupBy("site_id").agg(F.max("receipt_id").alias("receipt_id")).select("receipt_id")
+    )
     names = broadcast_if_small(products.select("product_id", "product_name"))
     return (
         receipt_lines.join(latest, "receipt_id", "left_semi")
