@@ -11,16 +11,18 @@ the softmax weights. The model that scores is that one number per n-gram.
 
 from __future__ import annotations
 
-import zlib
 from functools import lru_cache
+from math import fsum
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.corpus import map_texts
+from stockroom.llm.corpus import chunks, map_texts
 
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
 SIZES = (3, 4)
 DIMENSIONS = 8
 
@@ -28,18 +30,45 @@ DIMENSIONS = 8
 SAMPLE_CLEAN = 4000
 SAMPLE_TOXIC = 2000
 
-REMEMBERED_WORDS = 200_000
+# Words after which a worker starts its table of scores afresh.
+REMEMBERED_WORDS = 500_000
+
+WORDS_AT_ONCE = 5_000  # few enough for the processor's cache
+
+PUNCTUATION = ".,;:!?|*#$%&()[]\"'"
+
+_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)  # arbitrary odd numbers
 
 
 def text_words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def word_grams(word: str) -> list[int]:
-    """Table slots of a word's n-grams; characters at its edges that are no letters are dropped."""
-    marked = f"<{word.strip('.,;:!?|*#$%&()[]\"\'')}>"
-    grams = {marked} | {marked[i : i + n] for n in SIZES for i in range(len(marked) - n + 1)}
-    return sorted(zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in grams)
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Table slots of all words' n-grams, and the word that each belongs to.
+
+    The word as a whole counts as one more n-gram. Punctuation at its ends is
+    dropped, and its borders are marked.
+    """
+    marked = [f"<{w.strip(PUNCTUATION)}>" for w in words]
+    sizes = np.array([len(m) for m in marked], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    if not len(marked):
+        return sizes, sizes
+    owner = np.repeat(np.arange(len(marked)), sizes)
+    chars = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    place = np.arange(len(chars)) - np.repeat(ends - sizes, sizes)
+    powers = np.cumprod(np.full(sizes.max(), _BASE, dtype=np.uint64))
+    hashes, owners = [np.add.reduceat(chars * powers[place], ends - sizes)], [np.arange(len(marked))]
+    for n in SIZES:
+        grams = np.full(max(0, len(chars) - n + 1), n, dtype=np.uint64)
+        for k in range(n):
+            grams = grams * _BASE + chars[k : k + len(grams)]
+        inside = place[: len(grams)] + n <= sizes[owner[: len(grams)]]
+        hashes.append(grams[inside])
+        owners.append(owner[: len(grams)][inside])
+    slots = (np.concatenate(hashes) * _SPREAD) >> np.uint64(64 - BUCKET_BITS)
+    return slots.astype(np.int64), np.concatenate(owners)
 
 
 class Bags:
@@ -51,9 +80,8 @@ class Bags:
         for text in texts:
             words = [index.setdefault(w, len(index)) for w in text_words(text)]
             self.words.append(np.unique(np.array(words, dtype=np.int64)))
-        grams = [word_grams(w) for w in index]
-        sizes = [len(g) for g in grams]
-        self.grams = np.fromiter((g for own in grams for g in own), dtype=np.int64, count=sum(sizes))
+        grams, owner = word_grams(list(index))
+        self.grams, sizes = grams[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(index))
         self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
@@ -98,21 +126,33 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 4, rate: flo
     return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
 
-@lru_cache(maxsize=2)
-def text_scorer(model: bytes):
-    """A function from a text to its probability; remembers the scores of words."""
-    weights = np.frombuffer(model, dtype=np.float32)
+class TextScorer:
+    """Scores texts by a trained model and keeps the scores of words between calls."""
+
+    def __init__(self, model: bytes):
+        self.weights = np.frombuffer(model, dtype=np.float32).astype(np.float64)
+        self.known: dict[str, float] = {}
 
-    @lru_cache(maxsize=REMEMBERED_WORDS)
-    def word_score(word: str) -> float:
-        return float(weights[word_grams(word)].mean())
+    def scores(self, texts: list[str | None]) -> list[float]:
+        """The probability of each text."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        split = [set(text_words(t)) for t in texts]
+        new = list(set().union(*split).difference(self.known))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            block = new[at : at + WORDS_AT_ONCE]
+            slots, owner = word_grams(block)
+            means = np.bincount(owner, self.weights[slots]) / np.bincount(owner)
+            self.known.update(zip(block, means.tolist(), strict=True))
+        # fsum: the order of a set must not show in the score
+        means = [fsum(map(self.known.__getitem__, words)) / len(words) if words else 0.0 for words in split]
+        return (1 / (1 + np.exp(-np.clip(self.weights[-1] + np.array(means), -50, 50)))).tolist()
 
-    def score(text: str | None) -> float:
-        words = set(text_words(text))
-        total = float(weights[-1]) + (sum(map(word_score, words)) / len(words) if words else 0.0)
-        return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
-    return score
+@lru_cache(maxsize=2)
+def text_scorer(model: bytes) -> TextScorer:
+    """The scorer of one model, shared by the tasks of a Python worker."""
+    return TextScorer(model)
 
 
 def fit(
@@ -153,8 +193,8 @@ def score_toxicity(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_c
     """
 
     def make():
-        score = text_scorer(model)
-        return lambda texts: [[score(t) for t in texts]]
+        scorer = text_scorer(model)
+        return lambda texts: [scorer.scores(texts)]
 
     return map_texts(docs, "score double", make, id_col, text_col)
 
@@ -167,10 +207,10 @@ def drop_toxic(
     at = schema.names.index(text_col)
 
     def keep(batches):
-        import pyarrow as pa
-
-        score = text_scorer(model)
+        scorer = text_scorer(model)
         for batch in batches:
-            yield batch.filter(pa.array([score(t) < threshold for t in batch.column(at).to_pylist()], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            scores = [s for part in chunks(texts) for s in scorer.scores(texts[part])]
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
 
     return docs.mapInArrow(keep, schema)
