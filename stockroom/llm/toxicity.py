@@ -23,8 +23,10 @@ from stockroom.llm.corpus import chunks, map_texts
 
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
-SIZES = (3, 4)
+SIZES = (3, 4, 5)
 DIMENSIONS = 8
+BATCH = 64
+START = 3e-4  # of the squared gradients summed per n-gram, so rare ones move slowly
 
 # The model is fitted on at most this many labelled texts of either class.
 SAMPLE_CLEAN = 4000
@@ -85,21 +87,22 @@ class Bags:
         self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 4, rate: float = 1.5, seed: int = 7) -> np.ndarray:
+def train(texts: list[str | None], labels: list[int], steps: int = 270, rate: float = 5.0, seed: int = 7) -> np.ndarray:
     """Fit vectors and softmax by AdaGrad; returns each n-gram's weight, then the bias.
 
-    Texts without words teach nothing and are left out.
+    Each step takes BATCH texts, and the texts are gone through as often as
+    ``steps`` need. Texts without words teach nothing and are left out.
     """
     rng = np.random.default_rng(seed)
     bags, labels = Bags(texts), np.array(labels)
     usable = np.array([i for i, own in enumerate(bags.words) if len(own)], dtype=np.int64)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
-    past_vectors, past_softmax, past_bias = np.full(BUCKETS, 1e-6), np.full(softmax.shape, 1e-6), np.full(2, 1e-6)
-    for _ in range(epochs):
+    past_vectors, past_softmax, past_bias = np.full(BUCKETS, START), np.full(softmax.shape, 1e-6), np.full(2, 1e-6)
+    for _ in range(-(-steps * BATCH // len(usable)) if len(usable) else 0):
         order = rng.permutation(usable)
-        for at in range(0, len(order), 64):
-            batch = order[at : at + 64]
+        for at in range(0, len(order), BATCH):
+            batch = order[at : at + BATCH]
             word = np.concatenate([bags.words[i] for i in batch])
             lengths = np.array([len(bags.words[i]) for i in batch])
             sizes = bags.starts[word + 1] - bags.starts[word]
