@@ -1,6 +1,8 @@
 """Column expressions shared by the operators; all are Spark built-ins."""
 
 from stockroom.functions.columns import (
+    ascii_lower,
+    ascii_upper,
     blank_to_null,
     is_blank,
     pipe_join_sorted,
@@ -9,4 +11,4 @@ from stockroom.functions.columns import (
     whole_number,
 )
 
-__all__ = ["blank_to_null", "is_blank", "pipe_join_sorted", "storage_type", "trim_ws", "whole_number"]
+__all__ = ["ascii_lower", "ascii_upper", "blank_to_null", "is_blank", "pipe_join_sorted", "storage_type", "trim_ws", "whole_number"]

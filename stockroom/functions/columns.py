@@ -56,3 +56,17 @@ def pipe_join_sorted(ids: Column | str, empty: str | None = "NONE") -> Column:
     if empty is None:
         return joined
     return F.when(F.size(arr) > 0, joined).otherwise(F.lit(empty))
+
+
+def ascii_lower(col: Column | str) -> Column:
+    """Lower-case A-Z only.
+
+    ``lower`` and ``upper`` build tables for all alphabets on a JVM's first
+    call, which takes most of a minute; codes and statuses do not need them.
+    """
+    return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def ascii_upper(col: Column | str) -> Column:
+    """Upper-case a-z only; see ``ascii_lower``."""
+    return F.translate(col, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

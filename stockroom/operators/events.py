@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions import ascii_upper
 from stockroom.operators.ids import dense_ids, dense_ids_within, next_id
-from stockroom.operators.joins import broadcast_if_small
 from stockroom.operators.windows import running_max_before
 
 MESSAGE_MAX = 400
@@ -199,7 +199,7 @@ def search_events(event_log: DataFrame, term: str | None = None) -> DataFrame:
     return ranked.select(
         "event_id",
         "rank",
-        F.upper(F.date_format("event_time", "dd-MMM-yy HH:mm:ss")).alias("shown_time"),
+        ascii_upper(F.date_format("event_time", "dd-MMM-yy HH:mm:ss")).alias("shown_time"),
         "event_type",
         "reference_type",
         "reference_id",
@@ -235,9 +235,9 @@ def latest_run_events(event_log: DataFrame, receipts: DataFrame) -> DataFrame:
     site's events after ``prev`` that are line skips or belong to R.
     """
     log = event_log.dropDuplicates(["event_id"])
-    # The per-site tables hold one row per site; broadcasting them keeps a
+    # The per-site tables hold one row per site; broadcast at run time, they keep a
     # busy site's events spread over the log's own partitions.
-    latest = broadcast_if_small(receipts.groupBy("site_id").agg(F.max("receipt_id").alias("_r")))
+    latest = receipts.groupBy("site_id").agg(F.max("receipt_id").alias("_r"))
     rec = log.filter(F.col("reference_type") == "RECEIPT")
     start = (
         rec.join(latest, "site_id")
@@ -246,13 +246,13 @@ def latest_run_events(event_log: DataFrame, receipts: DataFrame) -> DataFrame:
         .agg(F.min("event_id").alias("_start"))
     )
     prev = (
-        rec.join(broadcast_if_small(start), "site_id")
+        rec.join(start, "site_id")
         .filter(F.col("event_id") < F.col("_start"))
         .groupBy("site_id")
         .agg(F.max("event_id").alias("_prev"))
     )
     bounds = start.join(prev, "site_id", "left").withColumn("_prev", F.coalesce(F.col("_prev"), F.lit(0)))
-    picked = log.join(broadcast_if_small(bounds), "site_id").filter(
+    picked = log.join(bounds, "site_id").filter(
         (F.col("event_id") > F.col("_prev"))
         & (
             (F.col("event_type") == LINE_SKIPPED)

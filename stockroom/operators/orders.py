@@ -323,9 +323,8 @@ def orders_after(orders: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def create_orders(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """ACCEPTED or REJECTED per order under the order tables' constraints."""
-    from stockroom.operators.joins import broadcast_if_small
 
-    known = broadcast_if_small(products.select(F.col("product_id").alias("_p")).distinct())
+    known = products.select(F.col("product_id").alias("_p")).distinct()
     lines = order_lines.join(orders.select("order_id"), "order_id", "left_semi")
     judged = lines.join(known, F.col("product_id") == F.col("_p"), "left").groupBy("order_id").agg(
         F.count("*").alias("n_lines"),
@@ -458,7 +457,7 @@ def open_demand_vs_stock(orders: DataFrame, order_lines: DataFrame, stock: DataF
 
 def order_status_by_site_month(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Orders, lines and units per site, month and normalised status."""
-    from stockroom.functions import trim_ws
+    from stockroom.functions import ascii_upper, trim_ws
 
     per_order = order_lines.groupBy("order_id").agg(
         F.count("*").alias("_n_lines"), F.sum("quantity").alias("_units")
@@ -467,7 +466,7 @@ def order_status_by_site_month(orders: DataFrame, order_lines: DataFrame) -> Dat
         "order_id",
         "site_id",
         F.date_format("order_date", "yyyy-MM").alias("month"),
-        F.upper(trim_ws("status")).alias("status"),
+        ascii_upper(trim_ws("status")).alias("status"),
     )
     return (
         heads.join(per_order, "order_id", "left")

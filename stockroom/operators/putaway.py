@@ -32,7 +32,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from stockroom.functions import pipe_join_sorted
 from stockroom.operators.fold import KIND_HOLDING, KIND_LOCATION, KIND_WORK, columns, output_batch, run_fold
-from stockroom.operators.joins import broadcast_if_small
 
 # What the fold does with a work row.
 ACT_PASS = 0  # carry the row through untouched
@@ -126,7 +125,7 @@ def state_rows(locations: DataFrame, stock: DataFrame) -> DataFrame:
         (F.col("capacity") - F.col("used_capacity")).alias("_free"),
         F.lit(KIND_LOCATION).alias("_kind"),
     )
-    loc_keys = broadcast_if_small(locs.select("_loc", "site_id", "_flag", "_lflag"))
+    loc_keys = locs.select("_loc", "site_id", "_flag", "_lflag")
     held = stock.select(F.col("location_id").alias("_loc"), F.col("product_id").alias("_product")).join(
         loc_keys, "_loc"
     ).withColumn("_kind", F.lit(KIND_HOLDING))
@@ -323,7 +322,7 @@ def _holder_lists(locations: DataFrame, stock: DataFrame) -> DataFrame:
     )
     pairs = stock.select("location_id", F.col("product_id").alias("_product")).distinct()
     return (
-        pairs.join(broadcast_if_small(locs), "location_id")
+        pairs.join(locs, "location_id")
         .groupBy("site_id", "_product")
         .agg(
             F.collect_list(F.struct(F.col("free"), F.col("location_id").alias("id"), F.col("code"), F.col("lflag"))).alias(

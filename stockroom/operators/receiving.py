@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions import ascii_lower
 from stockroom.operators import events as E
 from stockroom.operators.ids import dense_ids, next_id
-from stockroom.operators.joins import broadcast_if_small
 from stockroom.operators.putaway import ACT_PASS, ACT_PLACE, ACT_PROBE, LINE_ORDER, allocate, allocate_lines
 from stockroom.operators.stock import apply_used_capacity, stock_as_table, upsert_inventory
 from stockroom.operators.validation import (
@@ -191,7 +191,7 @@ def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF,
     headers = number_receipts(heads, wh.receipts)
     if materialize is not None:
         headers = materialize(headers, "headers")
-    with_ids = outcomes.join(broadcast_if_small(headers.select("file_name", "receipt_id")), "file_name", "left")
+    with_ids = outcomes.join(headers.select("file_name", "receipt_id"), "file_name", "left")
     return InboundRun(outcomes=with_ids, headers=headers, wh=wh, as_of=as_of)
 
 
@@ -311,7 +311,7 @@ def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime,
     ).join(numbered.filter(F.col("location_id").isNotNull()).select(ref.alias("reference_id")), "reference_id",
            "left_semi")
     closing = F.when(F.col("status") == FAILED, E.RECEIPT_FAILED).otherwise(E.RECEIPT_PROCESSED)
-    end = event(2, closing, F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), F.lower(F.col("status"))))
+    end = event(2, closing, F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), ascii_lower("status")))
     events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
     events = dense_ids(events, ["reference_id", "phase"], "event_id", start=next_id(wh.event_log, "event_id"))
     events = events.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
@@ -466,13 +466,10 @@ def process_receipts(wh: Warehouse, prefer_same: bool = True) -> DataFrame:
     from pyspark.sql.types import StructType
 
     from stockroom.operators.fold import KIND_WORK, run_fold
-    from stockroom.operators.joins import broadcast_if_small
     from stockroom.operators.putaway import state_rows
 
     heads = wh.receipts.filter(F.col("status") == RECEIVED).select("receipt_id", "site_id")
-    catalogue = broadcast_if_small(
-        wh.products.select(F.col("product_id").alias("_p"), F.col("requires_refrigeration").alias("_cflag"))
-    )
+    catalogue = wh.products.select(F.col("product_id").alias("_p"), F.col("requires_refrigeration").alias("_cflag"))
     lines = (
         wh.receipt_lines.drop("site_id")
         .join(heads, "receipt_id")
@@ -530,7 +527,7 @@ def processed_receipts(wh: Warehouse, lines: DataFrame, as_of: dt.datetime) -> t
     )
     end = ran.select(
         "site_id", ref.alias("reference_id"), end_type.alias("event_type"),
-        F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), F.lower(F.col("_outcome"))).alias("message"),
+        F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), ascii_lower("_outcome")).alias("message"),
         F.lit(2).alias("phase"), F.lit(0).cast("long").alias("line_no"),
     )
     events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import pipe_join_sorted, storage_type
 from stockroom.operators.ids import dense_ids
-from stockroom.operators.joins import broadcast_if_small
 
 
 def product_catalog(products: DataFrame) -> DataFrame:
@@ -53,13 +52,13 @@ def location_contents(locations: DataFrame, stock: DataFrame) -> DataFrame:
 
 def inventory_by_location(stock: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """Stock rows of known products and locations, with names and storage type."""
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     locs = locations.select(
         "location_id", "location_code", "zone", storage_type("is_refrigerated").alias("storage_type")
     )
     return (
         stock.join(names, "product_id")
-        .join(broadcast_if_small(locs), "location_id")
+        .join(locs, "location_id")
         .select("inventory_id", "site_id", "product_name", "location_code", "zone", "storage_type", "quantity")
     )
 
@@ -77,7 +76,7 @@ def receipt_summary(receipts: DataFrame) -> DataFrame:
 
 def receipt_line_details(receipt_lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Receipt lines of known receipts and products, with name and receipt status."""
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return (
         receipt_lines.join(receipts.select("receipt_id", "status"), "receipt_id")
         .join(names, "product_id")
@@ -87,12 +86,10 @@ def receipt_line_details(receipt_lines: DataFrame, receipts: DataFrame, products
 
 def latest_receipt_lines(receipts: DataFrame, receipt_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per site, the lines of the receipt with the largest id."""
-    # One id per site: broadcast, the line table is filtered where it lies
+    # One id per site: small, so the line table is filtered where it lies
     # instead of being shuffled by receipt, which would put a large receipt in one task.
-    latest = broadcast_if_small(
-        receipts.groupBy("site_id").agg(F.max("receipt_id").alias("receipt_id")).select("receipt_id")
-    )
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    latest = receipts.groupBy("site_id").agg(F.max("receipt_id").alias("receipt_id")).select("receipt_id")
+    names = products.select("product_id", "product_name")
     return (
         receipt_lines.join(latest, "receipt_id", "left_semi")
         .join(names, "product_id", "left")
@@ -148,7 +145,7 @@ def failed_orders(orders: DataFrame, event_log: DataFrame) -> DataFrame:
 def completed_order_details(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of COMPLETED orders with customer, date, product name and unit."""
     done = orders.filter(F.col("status") == "COMPLETED").select("order_id", "customer_name", "order_date")
-    names = broadcast_if_small(products.select("product_id", "product_name", "unit_of_measure"))
+    names = products.select("product_id", "product_name", "unit_of_measure")
     return (
         order_lines.join(done, "order_id")
         .join(names, "product_id")
@@ -179,7 +176,7 @@ def over_capacity_count(locations: DataFrame) -> DataFrame:
 
 def wrong_temperature_count(stock: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """Per site, stock rows whose product flag differs from the location's."""
-    flags = broadcast_if_small(products.select("product_id", F.col("requires_refrigeration").alias("_pflag")))
+    flags = products.select("product_id", F.col("requires_refrigeration").alias("_pflag"))
     locs = locations.select("location_id", F.col("site_id").alias("_lsite"), F.col("is_refrigerated").alias("_lflag"))
     return (
         stock.join(flags, "product_id")

@@ -9,27 +9,29 @@ WITH RECURSIVE feed AS (
     FROM location_updates
     WHERE location_id IS NOT NULL AND regexp_replace(location_id, '^\s+|\s+$', '', 'g') <> ''
 ), work AS (
-    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY file_name, row_no) AS k FROM feed
+    SELECT f.*, COALESCE(s.site_id, f.site_id) AS home,
+        row_number() OVER (PARTITION BY COALESCE(s.site_id, f.site_id) ORDER BY file_name, row_no) AS k
+    FROM feed f LEFT JOIN storage_locations s ON s.location_id = f.lid
 ), start AS (
     SELECT site_id, list({'id': location_id, 'flag': is_refrigerated, 'cap': capacity}) AS locs,
         list(COALESCE(location_code, chr(0))) AS codes
     FROM storage_locations GROUP BY 1
 ), walk AS (
-    SELECT g.site_id, CAST(0 AS BIGINT) AS k, COALESCE(s.locs, []) AS locs, COALESCE(s.codes, []) AS codes,
-        CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS row_no, CAST(NULL AS BIGINT) AS location_id,
+    SELECT g.home, CAST(0 AS BIGINT) AS k, COALESCE(s.locs, []) AS locs, COALESCE(s.codes, []) AS codes,
+        CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS row_no, CAST(NULL AS BIGINT) AS site_id, CAST(NULL AS BIGINT) AS location_id,
         CAST(NULL AS VARCHAR) AS action, CAST(NULL AS BIGINT) AS capacity_after
-    FROM (SELECT DISTINCT site_id FROM work) g LEFT JOIN start s ON s.site_id = g.site_id
+    FROM (SELECT DISTINCT home FROM work) g LEFT JOIN start s ON s.site_id = g.home
     UNION ALL
-    SELECT w.site_id, w.k + 1,
+    SELECT w.home, w.k + 1,
         CASE WHEN a.action = 'ADDED' THEN list_append(w.locs, {'id': x.lid, 'flag': x.flag, 'cap': x.cap})
              WHEN a.action = 'UPDATED' THEN list_transform(w.locs, lambda l: CASE WHEN l.id = x.lid
                   THEN {'id': l.id, 'flag': l.flag, 'cap': x.cap} ELSE l END)
              ELSE w.locs END,
         CASE WHEN a.action = 'ADDED' THEN list_append(w.codes, COALESCE(x.code, chr(0))) ELSE w.codes END,
-        x.file_name, x.row_no, x.lid, a.action,
+        x.file_name, x.row_no, x.site_id, x.lid, a.action,
         CASE WHEN a.action = 'ADDED' OR a.action = 'UPDATED' THEN x.cap
-             WHEN a.action IN ('REJECTED_TYPE', 'REJECTED_DECREASE', 'SKIPPED') THEN cur.cap END
-    FROM walk w JOIN work x ON x.site_id = w.site_id AND x.k = w.k + 1,
+             ELSE cur.cap END
+    FROM walk w JOIN work x ON x.home = w.home AND x.k = w.k + 1,
     LATERAL (SELECT list_filter(w.locs, lambda l: l.id = x.lid)[1] AS cur_loc) f,
     LATERAL (SELECT f.cur_loc.flag AS flag, f.cur_loc.cap AS cap) cur,
     LATERAL (

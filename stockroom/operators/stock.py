@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.ids import dense_ids, next_id
-from stockroom.operators.joins import broadcast_if_small
 
 
 def placement_totals(placements: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def opening_stock_verdicts(stock: DataFrame, products: DataFrame, locations: Dat
     product or location is unknown, its quantity is negative, or an earlier
     row has the same (product, location).
     """
-    prods = broadcast_if_small(products.select(F.col("product_id").alias("_p")).distinct())
+    prods = products.select(F.col("product_id").alias("_p")).distinct()
     locs = locations.select(F.col("location_id").alias("_l"))
     first = stock.groupBy("product_id", "location_id").agg(F.min("inventory_id").alias("_first_id"))
     return (

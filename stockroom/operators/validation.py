@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import is_blank, whole_number
 from stockroom.operators.ids import dense_ids_within
-from stockroom.operators.joins import broadcast_if_small
 
 FLAGS = ("Y", "N")
 
@@ -53,7 +52,7 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     ``flag`` (the refrigeration text as written) and ``supplier`` (the first
     non-blank supplier of the delivery by line number, as written).
     """
-    suppliers = broadcast_if_small(first_suppliers(lines).withColumnRenamed("file_name", "_sup_file"))
+    suppliers = first_suppliers(lines).withColumnRenamed("file_name", "_sup_file")
     distinct = distinct_lines(lines)
     return (
         distinct.join(suppliers, distinct["file_name"].eqNullSafe(F.col("_sup_file")), "left")
@@ -88,7 +87,7 @@ def stage_delivery_lines(lines: DataFrame) -> DataFrame:
         ["received_at", "file_name"],
         "delivery_seq",
     ).select("file_name", "delivery_seq")
-    return staged.join(broadcast_if_small(seq), "file_name").select(
+    return staged.join(seq, "file_name").select(
         "file_name",
         "line_no",
         "site_id",
@@ -103,13 +102,11 @@ def stage_delivery_lines(lines: DataFrame) -> DataFrame:
 
 
 def _catalogue(products: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        products.select(
+    return products.select(
             F.col("product_id").alias("_cat_id"),
             F.col("product_name").alias("catalog_name"),
             F.col("requires_refrigeration").alias("catalog_flag"),
         )
-    )
 
 
 def with_catalogue(staged: DataFrame, products: DataFrame) -> DataFrame:

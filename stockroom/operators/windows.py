@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.operators.joins import broadcast_if_small
 from stockroom.session import shuffle_partitions, work_dir
 
 
@@ -42,7 +41,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
     local = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranked.withColumn("_local", F.max(value).over(local))
-        .join(broadcast_if_small(carry), ["_pid", *keys])
+        .join(carry, ["_pid", *keys])
         .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
         .drop("_pid", "_local", "_carry")
     )

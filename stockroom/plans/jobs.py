@@ -25,7 +25,6 @@ from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
-from stockroom.operators.joins import broadcast_if_small
 from stockroom.operators import stock as S
 from stockroom.plans.warehouse import Warehouse, read_warehouse, write_snapshot
 from stockroom.session import work_dir
@@ -246,7 +245,7 @@ def create_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(AS_OF).cast("timestamp_ntz").alias("receipt_date"), F.lit(R.RECEIVED).alias("status"),
     )
     lines = validated.filter(F.col("code") == 0).join(
-        broadcast_if_small(accepted.select("file_name", "receipt_id")), "file_name"
+        accepted.select("file_name", "receipt_id"), "file_name"
     ).select(
         "receipt_id", "line_no", "site_id", F.col("product_id_num").alias("product_id"),
         F.col("quantity_num").alias("quantity"),
@@ -426,7 +425,9 @@ def create_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = verdicts.filter(F.col("verdict") == "ACCEPTED").select("order_id")
     write_snapshot(
         wh.replace(
-            customer_orders=wh.customer_orders.join(accepted, "order_id", "left_semi"),
+            customer_orders=wh.customer_orders.join(accepted, "order_id", "left_semi").withColumn(
+                "status", F.lit("RECEIVED")
+            ),
             order_lines=wh.order_lines.join(accepted, "order_id", "left_semi"),
         ),
         f"{scratch.root}/snapshot",

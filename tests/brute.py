@@ -206,7 +206,7 @@ def merge_locations(root: str, with_state: bool = False):
         lid, cap = whole(r.location_id), whole(r.capacity)
         key = (r.file_name, r.row_no)
         if lid is None or cap is None:
-            out[key] = ("INVALID", None)
+            out[key] = ("INVALID", state[lid][1] if lid in state else None)
         elif lid not in state:
             if r.is_refrigerated not in ("Y", "N") or cap < 0 or (r.site_id, r.location_code) in codes:
                 out[key] = ("REJECTED_CONSTRAINT", None)
