@@ -89,7 +89,7 @@ def tiles(doc: list[int], at: list[int], item: list[int], min_words: int) -> lis
                 while (
                     i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]
                     and free_doc[i + n] and free_item[j + n] and at[i + n] == at[i] + n
-                ):
+                ):
                     n += 1
                 if n > longest:
                     longest, matches = n, []

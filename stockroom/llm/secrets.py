@@ -36,7 +36,7 @@ _LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
 
 # Forms that look random but are no secrets: digests (MD5 to SHA-512), UUIDs,
 # plain numbers and dates, and names made of words and short numbers.
-_DIGEST = re.compile(r"(?:(?:md5|sha\d*)[-_=]?)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
+_DIGEST = re.compile(r"(?:(?:md5|sha\d*)[-_=]?)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 _IDENTIFIER = re.compile(
     r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[^A-Za-z0-9]*(?:(?:[a-z]+|[0-9]{1,4})(?:[+/_=-]+|$))+",
     re.IGNORECASE,

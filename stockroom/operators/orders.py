@@ -169,29 +169,38 @@ def order_verdicts(orders: DataFrame, order_lines: DataFrame, stock: DataFrame,
         F.max("quantity").alias("max_q"), F.sum("quantity").alias("sum_q")
     )
     totals = stock_totals(stock)
-    if mode == "picked":
-        pending = demand.groupBy("site_id", "product_id").agg(F.sum("sum_q").alias("_pending"))
-        risky = (
-            pending.join(totals, ["site_id", "product_id"], "left")
-            .filter(F.col("_pending") > F.coalesce(F.col("available"), F.lit(0)))
-            .select("site_id", "product_id")
-        )
-        work = demand.join(risky, ["site_id", "product_id"], "left_semi")
-        state = totals.join(risky, ["site_id", "product_id"], "left_semi")
-    elif mode == "every_row":
-        work, state = demand, totals
-    else:
+    if mode not in ("picked", "every_row"):
         raise ValueError(f"unknown fulfilment mode {mode!r}")
+    # Stock only falls, so an order that asks for more than there is at the
+    # start fails whatever the others do; it must not count as demand.
+    asked, enough = ("sum_q", "available") if mode == "picked" else ("max_q", "min_row")
+    hopeless = (
+        demand.join(totals, ["site_id", "product_id"], "left")
+        .filter(F.col(asked) > F.coalesce("available", F.lit(0)))
+        .select("order_id", F.lit(FAILED).alias("_hopeless"))
+        .distinct()
+    )
+    demand = demand.join(hopeless, "order_id", "left_anti")
+    # Products that can serve all that is left cannot decide an order either.
+    pending = demand.groupBy("site_id", "product_id").agg(F.sum("sum_q").alias("_pending"))
+    risky = (
+        pending.join(totals, ["site_id", "product_id"], "left")
+        .filter(F.col("_pending") > F.coalesce(enough, F.lit(0)))
+        .select("site_id", "product_id")
+    )
+    work = demand.join(risky, ["site_id", "product_id"], "left_semi")
+    state = totals.join(risky, ["site_id", "product_id"], "left_semi")
     stream = work.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
         state.withColumn("_kind", F.lit(KIND_LOCATION)), allowMissingColumns=True
     )
     folded = run_fold(stream, ["site_id"], ["_kind", "order_id", "product_id"], _order_walker(mode), VERDICT_SCHEMA)
     return (
-        screened.join(folded.select("order_id", F.col("outcome").alias("_f"), "error"), "order_id", "left")
+        screened.join(hopeless, "order_id", "left")
+        .join(folded.select("order_id", F.col("outcome").alias("_f"), "error"), "order_id", "left")
         .select(
             "order_id",
             "site_id",
-            F.coalesce(F.col("outcome"), F.col("_f"), F.lit(COMPLETED)).alias("outcome"),
+            F.coalesce("outcome", "_hopeless", "_f", F.lit(COMPLETED)).alias("outcome"),
             F.when(F.col("outcome") == ERROR, F.lit(MSG_BAD_QUANTITY)).otherwise(F.col("error")).alias("error"),
         )
     )

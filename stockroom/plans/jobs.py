@@ -88,9 +88,16 @@ def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Warehou
     return V.validate_lines(V.stage_lines(_lines(spark, tables_dir)), wh.products), wh
 
 
+# What the putaway run needs to know of a line; descriptions and other wide
+# columns would be shuffled and written for nothing.
+PUTAWAY_COLUMNS = (
+    "file_name", "line_no", "site_id", "received_at", "code", "catalog_flag", "product_id_num", "quantity_num"
+)
+
+
 def _allocated(spark: SparkSession, tables_dir: str, prefer_same: bool = True) -> tuple[DataFrame, Warehouse]:
     validated, wh = _validated(spark, tables_dir)
-    placed = P.allocate_lines(validated, wh.storage_locations, wh.stock_balances, prefer_same)
+    placed = P.allocate_lines(validated.select(*PUTAWAY_COLUMNS), wh.storage_locations, wh.stock_balances, prefer_same)
     return Scratch(spark, "putaway")(placed, "placed"), wh
 
 
@@ -118,7 +125,7 @@ def find_putaway_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def putaway_preference_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-by-line comparison of putaway with the preference on and off."""
     validated, wh = _validated(spark, tables_dir)
-    both = P.allocate_lines_variants(validated, wh.storage_locations, wh.stock_balances, (True, False))
+    both = P.allocate_lines_variants(validated.select(*PUTAWAY_COLUMNS), wh.storage_locations, wh.stock_balances, (True, False))
     both = Scratch(spark, "preference")(both, "placed")
     on, off = F.col("location_id_0"), F.col("location_id_1")
     return both.filter(on.isNotNull() | off.isNotNull()).select(

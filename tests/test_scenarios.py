@@ -91,7 +91,7 @@ def test_busy_morning_end_state(morning):
     stock = {(r.product_id, r.location_id): r.quantity for r in after.stock_balances.collect()}
     assert stock == {
         (11, 21): 20, (11, 22): 45, (12, 21): 40, (13, 31): 60, (13, 32): 32, (14, 31): 9, (14, 33): 40
-    }
+    }
     receipts = after.receipts.collect()
     assert [(r.receipt_id, r.status) for r in receipts] == [(1, "PROCESSED")]
     assert after.receipt_lines.count() == 10
@@ -249,3 +249,16 @@ def test_report_text_is_never_cut(spark, tmp_path):
     )
     read = spark.read.schema(section.schema).options(**CSV_OPTIONS).csv(f"{folder}/csv").collect()
     assert {r.id: r.name for r in read} == {1: 'a "quoted"\nname', 22: "b"}
+
+
+def test_order_that_can_never_be_filled_takes_no_part(spark, monkeypatch):
+    stock = spark.createDataFrame([(1, 1, 11, 21, 10)], schemas.STOCK_BALANCES)
+    orders, lines = orders_frames(
+        spark, [(i, "RECEIVED") for i in (1, 2, 3)], [(1, 11, 11), (2, 11, 6), (3, 11, 4)]
+    )
+    walked = []
+    fold = O.run_fold
+    monkeypatch.setattr(O, "run_fold", lambda stream, *args: walked.append(stream.count()) or fold(stream, *args))
+    got = {r.order_id: r.outcome for r in O.order_verdicts(orders, lines, stock).collect()}
+    assert got == {1: "FAILED", 2: "COMPLETED", 3: "COMPLETED"}
+    assert walked == [0], "the other two fit, so nothing is left to decide in order"
