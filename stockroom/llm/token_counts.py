@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from stockroom.llm.corpus import map_texts
 from stockroom.llm.pieces import SPACE, merge, read_model, read_vocabulary, words
 
-# Counts remembered per Python worker, and the longest word worth remembering.
-REMEMBERED_WORDS = 400_000
+# Counts remembered per Python worker (about 250 MB when full), and the longest
+# word worth remembering.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 48
 
 
@@ -18,14 +19,16 @@ REMEMBERED_CHARS = 48
 def word_counter(model: bytes):
     """A function from a word (without its space mark) to its token count."""
     vocabulary = read_vocabulary(model)
-    ranks, known = vocabulary.ranks, vocabulary.ids
+    ranks = vocabulary.ranks
+    characters = {p for p in ranks if len(p) == 1}
 
     def count(word: str) -> int:
         parts, merges = merge(SPACE + word, ranks)
         tokens = len(parts) - merges
-        # A character outside the vocabulary is written as its UTF-8 bytes.
-        for c in set(word).difference(known):
-            tokens += (len(c.encode("utf-8", "surrogatepass")) - 1) * parts.count(c)
+        if not characters.issuperset(word):
+            # A character outside the vocabulary is written as its UTF-8 bytes.
+            for c in set(word) - characters:
+                tokens += (len(c.encode("utf-8", "surrogatepass")) - 1) * parts.count(c)
         return tokens
 
     remembered = lru_cache(maxsize=REMEMBERED_WORDS)(count)
