@@ -82,8 +82,12 @@ class Bags:
         for text in texts:
             words = [index.setdefault(w, len(index)) for w in text_words(text)]
             self.words.append(np.unique(np.array(words, dtype=np.int64)))
-        grams, owner = word_grams(list(index))
-        self.grams, sizes = grams[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(index))
+        words, grams, sizes = list(index), [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            slots, owner = word_grams(words[at : at + WORDS_AT_ONCE])
+            grams.append(slots[np.argsort(owner, kind="stable")].astype(np.int32))
+            sizes.append(np.bincount(owner))
+        self.grams, sizes = np.concatenate(grams), np.concatenate(sizes)
         self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
