@@ -65,14 +65,26 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
     )
 
 
+def _class_breaks(labels: np.ndarray) -> np.ndarray:
+    """For each place, how often the class has changed up to there; equal over a range of one class."""
+    return np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])])
+
+
 def _linked(values: np.ndarray, home: np.ndarray, max_bits: int, part_bits: int, width: int) -> np.ndarray:
     """Class labels of sorted fingerprints, joined where they are close enough.
 
     A node of the trie is a range of the sorted array: the values that share
     their leading bits. ``home`` marks the fingerprints that belong to this
     branch; two visitors from other branches are compared elsewhere.
+
+    Neighbours in sorted order are joined first, and two nodes whose values
+    are all in one class already are not walked further. A cluster of many
+    different fingerprints therefore takes far fewer steps than it has pairs.
     """
     labels = np.arange(len(values))
+    near = np.flatnonzero(np.bitwise_count(values[1:] ^ values[:-1]) <= max_bits)
+    merge_labels(labels, near, near + 1)
+    breaks = _class_breaks(labels)
     # zeros[d][i]: how many of the first i values have bit d (from the top) unset
     zeros = [
         np.concatenate([[0], np.cumsum((values >> np.uint64(BITS - 1 - d)) & np.uint64(1) == 0)]) for d in range(BITS)
@@ -92,6 +104,7 @@ def _linked(values: np.ndarray, home: np.ndarray, max_bits: int, part_bits: int,
             x, y = a[leaves], b[leaves]
             near = np.bitwise_count(values[x] ^ values[y]) <= max_bits
             merge_labels(labels, x[near], y[near])
+            breaks = _class_breaks(labels)
             a, a_end, b, b_end, bits = pairs[:, ~leaves]
         if depth == BITS or not len(a):
             continue
@@ -110,8 +123,10 @@ def _linked(values: np.ndarray, home: np.ndarray, max_bits: int, part_bits: int,
         a, a_end, b, b_end, bits = below
         keep = (a_end > a) & (b_end > b) & (bits <= (part_bits if depth < width else max_bits))
         keep &= (homes[a_end] > homes[a]) | (homes[b_end] > homes[b])
-        keep &= ~((a == b) & (a_end - a == 1))  # one fingerprint with itself
-        stack.append((depth + 1, below[:, keep]))
+        below = below[:, keep]
+        a, a_end, b, b_end, _ = below
+        joined = (labels[a] == labels[b]) & (breaks[a] == breaks[a_end - 1]) & (breaks[b] == breaks[b_end - 1])
+        stack.append((depth + 1, below[:, ~joined]))
     return labels
 
 

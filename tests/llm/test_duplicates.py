@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import pandas as pd
 import xxhash
 
 from stockroom.llm import simhash
@@ -61,6 +63,18 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_cluster_of_many_different_fingerprints(spark):
+    """All numbers up to three flipped bits from one centre form one group."""
+    centre = 0x0123456789ABCDEF
+    near = [centre ^ sum(1 << b for b in flips) for n in range(4) for flips in combinations(range(64), n)]
+    far = centre ^ 0xFFFF
+    values = [v - 2**64 if v >= 2**63 else v for v in [*near, far]]
+    table = spark.createDataFrame(pd.DataFrame({"fingerprint": values}))
+    found = connected_components(simhash.near_links(table)).toPandas()
+    assert len(found) == len(near) and far not in set(found.node)
+    assert set(found.root) == {min(values)}
+
+
 def test_components_of_long_paths(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)]
