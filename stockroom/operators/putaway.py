@@ -10,9 +10,8 @@ same-product preference is on) and 1 otherwise.
 Two ways to apply it:
 
 * dry runs (``best_fit_location``, ``find_putaway_location``) judge every
-  line alone against the current state. They are plain joins: each line
-  meets the sorted location list of its site and storage type, and a
-  higher-order ``filter`` plus ``array_min`` picks the winner JVM-side.
+  line alone against the current state. One sorted pass finds the winner for
+  each distinct quantity of a site and storage type, and lines get it by join.
 * ``allocate`` is the real run: lines are placed one after another and
   each placement changes the free space and holdings later lines see. It is
   a fold (see ``stockroom.operators.fold``) keyed by site and storage type,
@@ -296,78 +295,57 @@ def location_state_trace(placements: DataFrame, locations: DataFrame, stock: Dat
 # Dry runs: every request alone against the current state.
 
 
-def _location_lists(locations: DataFrame) -> DataFrame:
-    """Per (site, flag): the locations as a (free, location_id, code) list."""
-    return locations.groupBy(F.col("site_id"), F.col("is_refrigerated").alias("_flag")).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    (F.col("capacity") - F.col("used_capacity")).alias("free"),
-                    F.col("location_id").alias("id"),
-                    F.col("location_code").alias("code"),
-                )
-            )
-        ).alias("_locs")
-    )
-
+def _tightest_fit(asked: DataFrame, rooms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct (``keys``, ``_qty``), the location with the least room that fits.
 
-def _holder_lists(locations: DataFrame, stock: DataFrame) -> DataFrame:
-    """Per (site, product): the locations holding it, with flag and free space."""
-    locs = locations.select(
-        F.col("location_id"),
-        "site_id",
-        F.col("is_refrigerated").alias("lflag"),
-        (F.col("capacity") - F.col("used_capacity")).alias("free"),
-        F.col("location_code").alias("code"),
+    Locations and quantities are sorted together, most room first. The last
+    location seen before a quantity is then the tightest one that holds it
+    (smallest id among equals), so nothing is compared pair by pair.
+    """
+    place = F.struct("_id", "_code")
+    sizes = asked.select(*keys, "_qty").where("_qty is not null").distinct()
+    rows = rooms.where("_free is not null").select(
+        *keys, F.col("_free").alias("_size"), F.lit(False).alias("_ask"), "_id", "_code"
+    ).unionByName(
+        sizes.select(*keys, F.col("_qty").alias("_size"), F.lit(True).alias("_ask")), allowMissingColumns=True
     )
-    pairs = stock.select("location_id", F.col("product_id").alias("_product")).distinct()
-    return (
-        pairs.join(locs, "location_id")
-        .groupBy("site_id", "_product")
-        .agg(
-            F.collect_list(F.struct(F.col("free"), F.col("location_id").alias("id"), F.col("code"), F.col("lflag"))).alias(
-                "_held"
-            )
-        )
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(F.desc("_size"), "_ask", F.desc("_id"), F.desc("_code"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-
-
-def _best(list_col: str, qty: F.Column, flag: F.Column | None = None) -> F.Column:
-    def fits(x):
-        ok = x["free"] >= qty
-        return ok if flag is None else ok & (x["lflag"] == flag)
-
-    picked = F.filter(F.col(list_col), fits)
-    return F.array_min(F.transform(picked, lambda x: F.struct(x["free"].alias("free"), x["id"].alias("id"), x["code"].alias("code"))))
+    fits = rows.withColumn("_fit", F.last(F.when(~F.col("_ask"), place), ignorenulls=True).over(so_far))
+    return fits.where("_ask").select(*keys, F.col("_size").alias("_qty"), "_fit")
 
 
 def dry_run(requests: DataFrame, locations: DataFrame, stock: DataFrame | None, prefer_same: bool = True) -> DataFrame:
     """Where each request (site_id, _flag, _product, _qty) would go on its own.
 
     Adds ``location_id``, ``location_code`` and ``tier`` (0 same product,
-    1 best fit); all null when no location fits.
+    1 best fit); all null when no location fits. The answer is worked out once
+    per distinct quantity and joined back by equality.
     """
-    lists = _location_lists(locations)
-    out = requests.join(lists, ["site_id", "_flag"], "left")
-    best = _best("_locs", F.col("_qty"))
+    rooms = locations.select(
+        "site_id",
+        F.col("is_refrigerated").alias("_flag"),
+        (F.col("capacity") - F.col("used_capacity")).alias("_free"),
+        F.col("location_id").alias("_id"),
+        F.col("location_code").alias("_code"),
+    )
+    keys = ["site_id", "_flag"]
+    out = requests.join(_tightest_fit(requests, rooms, keys), [*keys, "_qty"], "left")
+    fit, tier = F.col("_fit"), F.when(F.col("_fit").isNotNull(), 1)
     if prefer_same and stock is not None:
-        out = out.join(_holder_lists(locations, stock), ["site_id", "_product"], "left")
-        same = _best("_held", F.col("_qty"), F.col("_flag"))
-        chosen = F.coalesce(
-            F.when(same.isNotNull(), F.struct(same["id"].alias("id"), same["code"].alias("code"), F.lit(0).alias("tier"))),
-            F.when(best.isNotNull(), F.struct(best["id"].alias("id"), best["code"].alias("code"), F.lit(1).alias("tier"))),
-        )
-        out = out.withColumn("_choice", chosen).drop("_held", "_locs")
-    else:
-        out = out.withColumn(
-            "_choice",
-            F.when(best.isNotNull(), F.struct(best["id"].alias("id"), best["code"].alias("code"), F.lit(1).alias("tier"))),
-        ).drop("_locs")
+        held = stock.select(F.col("location_id").alias("_id"), F.col("product_id").alias("_product")).distinct()
+        keys = [*keys, "_product"]
+        same = _tightest_fit(requests, rooms.join(held, "_id"), keys).withColumnRenamed("_fit", "_same")
+        out = out.join(same, [*keys, "_qty"], "left")
+        fit, tier = F.coalesce("_same", "_fit"), F.when(F.col("_same").isNotNull(), 0).otherwise(tier)
     return (
-        out.withColumn("location_id", F.col("_choice")["id"])
-        .withColumn("location_code", F.col("_choice")["code"])
-        .withColumn("tier", F.col("_choice")["tier"])
-        .drop("_choice")
+        out.withColumn("location_id", fit["_id"])
+        .withColumn("location_code", fit["_code"])
+        .withColumn("tier", tier)
+        .drop("_fit", "_same")
     )
 
 

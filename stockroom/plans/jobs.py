@@ -110,14 +110,16 @@ def allocate_putaway(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_fit_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run: the tightest compatible location for each valid line alone."""
     validated, wh = _validated(spark, tables_dir)
-    chosen = P.dry_run(P.valid_requests(validated), wh.storage_locations, None, prefer_same=False)
+    requests = Scratch(spark, "dry-run")(P.valid_requests(validated.select(*PUTAWAY_COLUMNS)), "requests")
+    chosen = P.dry_run(requests, wh.storage_locations, None, prefer_same=False)
     return chosen.select("file_name", "line_no", "site_id", "location_id")
 
 
 def find_putaway_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of the full rule for each valid line alone, with the rule used."""
     validated, wh = _validated(spark, tables_dir)
-    chosen = P.dry_run(P.valid_requests(validated), wh.storage_locations, wh.stock_balances, prefer_same=True)
+    requests = Scratch(spark, "dry-run")(P.valid_requests(validated.select(*PUTAWAY_COLUMNS)), "requests")
+    chosen = P.dry_run(requests, wh.storage_locations, wh.stock_balances, prefer_same=True)
     rule = F.when(F.col("tier") == 0, "SAME_PRODUCT").when(F.col("tier") == 1, "BEST_FIT")
     return chosen.select("file_name", "line_no", "site_id", "location_id", "location_code", rule.alias("rule"))
 
