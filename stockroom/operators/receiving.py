@@ -161,6 +161,13 @@ class InboundRun:
         return write_snapshot(wh, path, ("stock_balances", "storage_locations"), base=base, appended=appended)
 
 
+LINE_COLUMNS = (
+    "file_name", "line_no", "site_id", "received_at", "supplier", "_verdict", "test_id", "product_id", "quantity",
+    "product_id_num", "quantity_num", "catalog_name", "catalog_flag", "reason", "code", "expected_cpp_exit",
+    "expected_db_status",
+)
+
+
 def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, prefer_same: bool = True,
             materialize=None) -> InboundRun:
     """The main inbound run over raw delivery lines.
@@ -171,7 +178,10 @@ def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF,
     staged = stage_lines(lines)
     checked = validate_lines(staged, wh.products).withColumn("_verdict", header_verdict(F.col("supplier")))
     accepted = F.col("_verdict") == RECEIVED
-    placed = allocate_lines(checked, wh.storage_locations, wh.stock_balances, prefer_same, take_part=accepted)
+    # Only what outcomes, receipts and events need goes through the fold; a
+    # message never shows more of the description than this.
+    narrow = checked.select(*LINE_COLUMNS, F.substring("description", 1, E.MESSAGE_MAX).alias("description"))
+    placed = allocate_lines(narrow, wh.storage_locations, wh.stock_balances, prefer_same, take_part=accepted)
     status = (
         F.when(~accepted & (F.col("code") == 0), REJECTED)
         .when(F.col("code") == 0, PROCESSED)
