@@ -4,7 +4,9 @@ Documents are compared with others of the same language and source. A few
 transformed statistics form a vector; its centre and covariance are estimated
 from the most concentrated three quarters of each group (minimum covariance
 determinant), so outliers cannot hide by shifting them. Documents far out by
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected. A group of few documents is too small to
+estimate from, so its documents are compared with all of their language, or
+with all documents where the language has few as well.
 
 The estimate starts from medians and quartiles and repeats concentration
 steps: keep the closest three quarters, estimate again from those. A step never
@@ -13,17 +15,24 @@ enlarges the covariance determinant.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.corpus import WORD_BREAKS, saved
 
 GROUP = ("lang", "source")
+# Documents that are estimated together: width 0 is one language and source,
+# 1 a language, 2 everything. The columns that a pool spans are null.
+POOL = ("_width", *GROUP)
+WIDEST = len(GROUP)
 SYMBOLS = "#*$%&|<>"
 
 KEPT_SHARE = 0.75  # of a group, that a concentration step keeps
 STEPS = 3
-MIN_GROUP = 50  # documents; smaller groups are too few to judge by
+MIN_GROUP = 50  # documents; smaller groups are judged by a wider pool
 QUANTILE_ACCURACY = 1000
 
 # The vector, with the smallest standard deviation to assume for each part:
@@ -107,14 +116,21 @@ def _factor(moments: DataFrame) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select(*GROUP, *[f"m{i}" for i in range(_N)], *[f"l{i}{j}" for i in range(_N) for j in range(i + 1)])
+    return moments.select(*POOL, *[f"m{i}" for i in range(_N)], *[f"l{i}{j}" for i in range(_N) for j in range(i + 1)])
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _join_on(keys: tuple[str, ...], rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Join per-group values to rows; null is a language or source of its own."""
-    groups = groups.withColumnsRenamed({g: f"_{g}" for g in GROUP})
-    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in GROUP]
-    return rows.join(groups, same[0] & same[1], "left").drop(*[f"_{g}" for g in GROUP])
+    groups = groups.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(groups, reduce(and_, same), "left").drop(*[f"_of_{k}" for k in keys])
+
+
+def _in_pools(rows: DataFrame) -> DataFrame:
+    """Each row once for every pool that it belongs to."""
+    rows = rows.withColumn("_width", F.explode(F.array(*[F.lit(w) for w in range(WIDEST + 1)])))
+    spanned = {g: F.when(F.col("_width") < WIDEST - i, F.col(g)) for i, g in enumerate(GROUP)}
+    return rows.withColumns(spanned)
 
 
 def _start(vectors: DataFrame) -> DataFrame:
@@ -125,24 +141,34 @@ def _start(vectors: DataFrame) -> DataFrame:
         for j in range(i + 1):
             spread = (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349  # of a normal distribution
             columns.append((spread * spread if i == j else F.lit(0.0)).alias(f"c{i}{j}"))
-    return vectors.groupBy(*GROUP).agg(*quartiles).select(*GROUP, *columns)
+    return vectors.groupBy(*POOL).agg(*quartiles).select(*POOL, *columns)
 
 
-def estimate(vectors: DataFrame) -> DataFrame:
-    """Centre, Cholesky factor and distance scale of each group of vectors ``x0..``."""
+def _estimate_pools(vectors: DataFrame) -> DataFrame:
+    """Centre, Cholesky factor, median distance and size of each pool of vectors ``x0..``."""
     moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(_N)]
     moments += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(_N) for j in range(i + 1)]
     shape = saved(_factor(_start(vectors)))
     for _ in range(STEPS):
-        near = _with_group(vectors, shape).withColumn("_d2", _distance())
-        limits = near.groupBy(*GROUP).agg(F.percentile_approx("_d2", KEPT_SHARE, QUANTILE_ACCURACY).alias("_limit"))
-        kept = _with_group(near.select(*GROUP, "_d2", *[f"x{i}" for i in range(_N)]), limits).where("_d2 <= _limit")
-        shape = saved(_factor(kept.groupBy(*GROUP).agg(*moments)))
+        near = _join_on(POOL, vectors, shape).withColumn("_d2", _distance())
+        limits = near.groupBy(*POOL).agg(F.percentile_approx("_d2", KEPT_SHARE, QUANTILE_ACCURACY).alias("_limit"))
+        kept = _join_on(POOL, near.select(*POOL, "_d2", *[f"x{i}" for i in range(_N)]), limits).where("_d2 <= _limit")
+        shape = saved(_factor(kept.groupBy(*POOL).agg(*moments)))
     # The kept part is narrower than the whole; the median distance sets it right.
-    scale = _with_group(vectors, shape).groupBy(*GROUP).agg(
+    scale = _join_on(POOL, vectors, shape).groupBy(*POOL).agg(
         F.percentile_approx(_distance(), 0.5, QUANTILE_ACCURACY).alias("_median"), F.count("*").alias("_size")
     )
-    return _with_group(shape, scale)
+    return _join_on(POOL, shape, scale)
+
+
+def estimate(vectors: DataFrame) -> DataFrame:
+    """For each language and source: the estimate of its narrowest pool of MIN_GROUP vectors, or of all."""
+    pools = saved(_estimate_pools(_in_pools(vectors)))
+    values = [c for c in pools.columns if c not in POOL]
+    groups = pools.where("_width = 0").select(*GROUP, *[F.col(g).alias(f"_own_{g}") for g in GROUP])
+    fitting = _join_on(POOL, _in_pools(groups), pools).where((F.col("_size") >= MIN_GROUP) | (F.col("_width") == WIDEST))
+    narrowest = fitting.groupBy(*[f"_own_{g}" for g in GROUP]).agg(F.min_by(F.struct(*values), "_width").alias("_pool"))
+    return narrowest.select(*[F.col(f"_own_{g}").alias(g) for g in GROUP], "_pool.*")
 
 
 def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,10 +176,11 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id
 
     Columns: the id, the counts of ``text_statistics``, ``base_failed`` (fewer
     than 50 words, or over half of them in repeated windows), ``distance``
-    (squared, null where it was not judged) and ``kept``. Documents that fail
-    the base rule take no part in the estimates. Groups of fewer than
-    MIN_GROUP others keep all of theirs. Documents without a language or
-    source form groups of their own. Repeated rows each get a row.
+    (squared, null for those) and ``kept``. Documents that fail the base rule
+    take no part in the estimates. Where fewer than MIN_GROUP others share the
+    language and source, those of the language decide, or else all documents.
+    Documents without a language or source form groups of their own. Repeated
+    rows each get a row.
     """
     # One evaluation per document: the counts are read several times below.
     counted = saved(text_statistics(docs, id_col, text_col))
@@ -162,14 +189,11 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id
     names = {f"x{i}": F.when(~F.col("base_failed"), F.expr(e)) for i, e in enumerate(FEATURES)}
     rows = rows.withColumns(names)
     groups = saved(estimate(rows.where("not base_failed").select(*GROUP, *names)))
-    judged = F.when(
-        ~F.col("base_failed") & (F.col("_size") >= MIN_GROUP),
-        _distance() * F.least(F.lit(1.0), CHI2_MEDIAN / F.col("_median")),
-    )
+    judged = F.when(~F.col("base_failed"), _distance() / F.greatest(F.lit(1.0), F.col("_median") / CHI2_MEDIAN))
     return (
-        _with_group(rows, groups)
+        _join_on(GROUP, rows, groups)
         .withColumn("distance", judged)
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
+        .withColumn("kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False)))
         .select(
             id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"
         )

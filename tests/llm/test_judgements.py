@@ -47,6 +47,23 @@ def test_quality(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_of_small_groups(spark):
+    """Too few documents of a source, or of a language, are judged by wider groups."""
+    rng = random.Random(9)
+
+    def prose() -> str:
+        return " ".join("".join(rng.choice("etaoin") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(80, 400)))
+
+    kinds = [("en", "large")] * 150 + [("en", "small")] * 10 + [("fr", "small")] * 10 + [(None, None)] * 10
+    texts = [re.sub(" ", "$$$ ", prose()) if i >= 150 and i % 10 == 0 else prose() for i in range(len(kinds))]
+    rows = [(i, text, *kind) for i, (text, kind) in enumerate(zip(texts, kinds, strict=True))]
+    found = by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all(row.distance is not None for row in found.values())
+    assert [i for i in range(150, len(kinds)) if not found[i].kept] == [150, 160, 170]
+    alone = by_id(judge_quality(documents(spark, [texts[0]])))
+    assert alone[0].distance == 0 and alone[0].kept
+
+
 def test_toxicity_of_unseen_spellings(spark):
     # Made-up text; "grubnik" stands for an insult, in spellings that training never sees.
     rng = random.Random(3)
