@@ -21,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockroom.llm.corpus import map_texts
 from stockroom.llm.pieces import SPACE, Vocabulary, merge, read_model, read_vocabulary, words
@@ -244,21 +245,23 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     return map_texts(docs, "token_ids array<int>, n_tokens long", make, id_col, text_col)
 
 
-def decode_texts(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
+def decode_texts(encoded: DataFrame, model_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """The text behind each row of token ids, spaces included.
 
     The exact inverse of ``encode_texts``, except that it returns an empty
     text for a null one. Spaces stand for U+2581, which encoding maps to the
-    same mark. Columns: the id and ``text``. Null ids give an empty text.
+    same mark. All columns stay, and ``text_col`` is added. Null ids give an
+    empty text.
     """
     model = read_model(model_path)
-    source = encoded.select(id_col, ids_col)
-    schema = source.select(id_col).schema.add("text", "string")
+    ids_at = encoded.columns.index(ids_col)
+    schema = StructType([*encoded.schema, StructField(text_col, StringType())])
 
     def run(batches):
         decode = text_decoder(model)
         for batch in batches:
-            texts = [decode(ids or ()) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=schema.names)
+            # Row by row, since a batch of long texts has millions of ids.
+            texts = [decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch.column(ids_at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return encoded.mapInArrow(run, schema)

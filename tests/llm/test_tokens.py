@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sentencepiece
 
+from stockroom.llm.corpus import read_documents
 from stockroom.llm.encoding import decode_texts, encode_texts
+from stockroom.llm.jobs import encode_documents
 from stockroom.llm.token_counts import count_tokens
 from tests.llm.tables import by_id, documents, odd_texts, tokenizer
 
@@ -32,6 +34,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert decoded[i].text == (text or "")
 
 
+def test_encoded_documents_carry_their_decoded_text(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in read_documents(spark, small_dir).collect()}
+    found = by_id(encode_documents(spark, small_dir))
+    assert {i: r.text for i, r in found.items()} == texts
+    assert all(r.n_tokens == len(r.token_ids) for r in found.values())
+
+
 def test_empty_table(spark):
     none = documents(spark, ["a"]).limit(0)
     assert count_tokens(none, tokenizer(MODEL)).count() == 0
