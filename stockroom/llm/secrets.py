@@ -83,11 +83,13 @@ def find_spans(text: str | None, encoding) -> list[Span]:
     known = sorted((s.start, s.end) for s in spans)
     at = reach = 0  # runs come in order, so one pass over the known spans is enough
     for a, b in runs:
+        parts = []  # of the run, between the known spans
         while at < len(known) and known[at][0] < b:
+            parts.append((max(a, reach), known[at][0]))
             reach = max(reach, known[at][1])
             at += 1
-        if reach <= a and looks_random(text[a:b], encoding):
-            spans.append(Span(a, 3, b))
+        parts.append((max(a, reach), b))
+        spans += [Span(i, 3, j) for i, j in parts if j - i >= MIN_LENGTH and looks_random(text[i:j], encoding)]
     return sorted(spans)
 
 
