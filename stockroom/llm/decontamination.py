@@ -4,8 +4,8 @@ An item is covered by tiles: passages of at least ``min_words`` words that
 stand in both texts, taken longest first and never overlapping. A document
 contains an item when tiles cover at least ``coverage`` of the item's words.
 
-Only documents that share a seed (``min_words`` consecutive words) with some
-item are compared, and only the parts of them that seeds cover. Each document
+Only documents that share a seed (``min_words`` consecutive words, or all words
+of a shorter item) with some item are compared, and only the parts of them that seeds cover. Each document
 is first screened against a bit table of all seeds, whose size is bounded
 however large the benchmark is. What passes is joined with the seeds
 themselves.
@@ -13,7 +13,8 @@ themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,17 @@ _BUCKET_BITS = 15  # bits in one row of Spark's bitmap aggregates
 _BASE = 0x9E3779B97F4A7C15  # an arbitrary odd number for the rolling hash
 _MASK = (1 << 64) - 1
 
+# Scripts without spaces between words (Thai, Lao, Tibetan, Burmese, Khmer,
+# Chinese, Japanese), whose characters count as words, and their punctuation.
+_UNSPACED = re.compile(
+    "([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff])|[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+
 
 def _word_hashes(text: str | None) -> np.ndarray:
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
     words = alnum_words(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
@@ -52,6 +62,10 @@ def _seeds(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _item_seeds(words: np.ndarray, min_words: int) -> np.ndarray:
+    return np.unique(_seeds(words, max(1, min(min_words, len(words)))))
+
+
 def tiles(doc: list[int], at: list[int], item: list[int], min_words: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (document word, item word, length) of each tile.
 
@@ -118,25 +132,29 @@ def _seed_table(seeds: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _shared_parts(docs: DataFrame, table: np.ndarray, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Of each document that may share a seed: the words under those seeds."""
+def _shared_parts(docs: DataFrame, table: np.ndarray, sizes: Sequence[int], id_col: str, text_col: str) -> DataFrame:
+    """Of each document that may share a seed of these sizes: the words under those seeds."""
 
     def make():
         def screen(texts):
             seeds, words, places = [], [], []
             for text in texts:
                 own = _word_hashes(text)
-                hashes = _seeds(own, min_words)
-                slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                hits = np.flatnonzero((table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1)
-                if not len(hits):
+                shared, covered = [], []
+                for size in sizes:
+                    hashes = _seeds(own, size)
+                    slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                    hits = np.flatnonzero((table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1)
+                    shared.append(hashes[hits])
+                    covered.append((hits[:, None] + np.arange(size)).ravel())
+                under = np.unique(np.concatenate(covered))
+                if not len(under):
                     for column in (seeds, words, places):
                         column.append(None)
                     continue
-                covered = np.unique(hits[:, None] + np.arange(min_words))
-                seeds.append(np.unique(hashes[hits]).view(np.int64))
-                words.append(own[covered].view(np.int64))
-                places.append(covered)
+                seeds.append(np.unique(np.concatenate(shared)).view(np.int64))
+                words.append(own[under].view(np.int64))
+                places.append(under)
             return seeds, words, places
 
         return screen
@@ -156,12 +174,13 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Every document and benchmark item it contains.
 
-    Words are runs of letters and digits, A-Z lower-cased. Columns: the
+    Words are runs of letters and digits, A-Z lower-cased, and single
+    characters in scripts without spaces between words. Columns: the
     document's id, the item's id, ``coverage`` (share of the item's words
     under tiles) and ``tiles`` (array of document word, item word, length;
     words counted from 0). Repeated rows on either side count once. An item of
-    fewer than ``min_words`` words is never found, being too short to tell
-    from chance; null and empty texts contain nothing.
+    fewer than ``min_words`` words must stand there whole; one common word is
+    therefore found wherever it is used. Null and empty texts contain nothing.
     """
     items = saved(
         map_texts(
@@ -169,15 +188,17 @@ def find_benchmark_items(
             "words array<long>, seeds array<long>",
             lambda: lambda texts: (
                 [_word_hashes(t).view(np.int64) for t in texts],
-                [np.unique(_seeds(_word_hashes(t), min_words)).view(np.int64) for t in texts],
+                [_item_seeds(_word_hashes(t), min_words).view(np.int64) for t in texts],
             ),
             item_col,
             item_text_col,
         ).select(F.col(item_col).alias("_item"), F.col("words").alias("_item_words"), "seeds")
     )
     keys = items.select("_item", F.xxhash64("_item", "_item_words").alias("_item_key"), F.explode("seeds").alias("seed"))
+    length = F.least(F.size("_item_words"), F.lit(min_words))
+    sizes = sorted({min_words, *(r[0] for r in items.select(length).distinct().collect())} - {0})
     parts = saved(
-        _shared_parts(docs, _seed_table(keys), min_words, id_col, text_col)
+        _shared_parts(docs, _seed_table(keys), sizes, id_col, text_col)
         .where("seeds is not null")
         .select(F.col(id_col).alias("_doc"), F.xxhash64(id_col, "words", "places").alias("_doc_key"), "*")
         .drop(id_col)
@@ -205,7 +226,7 @@ def find_benchmark_items(
         for batch in batches:
             shares, spans = [], []
             for words, places, item in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
-                own = tiles([w & _MASK for w in words], places, [w & _MASK for w in item], min_words)
+                own = tiles([w & _MASK for w in words], places, [w & _MASK for w in item], min(min_words, len(item)))
                 shares.append(sum(n for _, _, n in own) / len(item))
                 spans.append([{"doc_word": i, "item_word": j, "length": n} for i, j, n in own])
             columns = [pa.array(shares, kinds.field(2).type), pa.array(spans, kinds.field(3).type)]

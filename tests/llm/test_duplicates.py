@@ -109,3 +109,11 @@ def test_benchmark_items(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
     assert find_benchmark_items(docs.limit(0), items).count() == 0
+
+
+def test_short_and_unspaced_benchmark_items(spark):
+    items = ["quiet harbour lights", "Sextant", "这条河流经过哪个城市？", "潮汐表"]
+    texts = ["the quiet Harbour: lights out", "harbour quiet lights", "a sextant", "上一题：「这条河流经过哪个城市」是地理题。", "看潮汐表吧", "潮汐", None]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)}
