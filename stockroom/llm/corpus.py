@@ -49,12 +49,12 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Slices of a batch that hold about CHUNK_CHARS characters each."""
+def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[slice]:
+    """Slices of a batch that hold about ``chars`` characters each."""
     start = size = 0
     for i, text in enumerate(texts):
         n = len(text or "")
-        if i > start and size + n > CHUNK_CHARS:
+        if i > start and size + n > chars:
             yield slice(start, i)
             start, size = i, 0
         size += n

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (
+    alignment,
     decontamination,
     encoding,
     licences,
     personal_data,
     quality,
+    ranking,
+    repeats,
     secrets,
     simhash,
     token_counts,
@@ -156,3 +159,34 @@ def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_listed(by_form, line), 256).alias("base_sha256"),
         _listed(F.col("secrets"), line).alias("spans"),
     )
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and a digest of what is left."""
+    docs = read_documents(spark, tables_dir)
+    found = repeats.drop_repeats(docs, length=200)
+    sizes = F.transform("removed", lambda span: (span["end"] - span["start"]).cast("long"))
+    n_removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_texts(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"), model)
+    return weighed.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents closest in words to each benchmark item."""
+    return ranking.rank_documents(read_documents(spark, tables_dir), read_documents(spark, tables_dir, "benchmark"), k=20)
