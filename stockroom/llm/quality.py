@@ -11,6 +11,9 @@ with all documents where the language has few as well.
 The estimate starts from medians and quartiles and repeats concentration
 steps: keep the closest three quarters, estimate again from those. A step never
 enlarges the covariance determinant.
+
+Statistics are rounded to hundredths and summed as whole numbers, and quantiles
+come from exact counts, so the same documents always get the same verdict.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ SYMBOLS = "#*$%&|<>"
 
 KEPT_SHARE = 0.75  # of a group, that a concentration step keeps
 STEPS = 3
-MIN_GROUP = 50  # documents; smaller groups are judged by a wider pool
-QUANTILE_ACCURACY = 1000
+PRIOR_SIZE = 50  # documents that the wider pool counts for in a blend
+
+# Parts of one in which the vector is kept as whole numbers.
+SCALE = 100
 
 # The vector, with the smallest standard deviation to assume for each part:
 # many groups hold no symbols or repeats at all, and their first must not count
@@ -109,14 +114,14 @@ def _distance(n: int = _N) -> Column:
 
 def _factor(moments: DataFrame) -> DataFrame:
     """Add the Cholesky factor of the covariances ``c00..``, kept away from zero."""
-    floors = [f * f for f in FEATURES.values()]
+    floors = [(SCALE * f) ** 2 for f in FEATURES.values()]
     for i in range(_N):
         for j in range(i + 1):
             rest = F.col(f"c{i}{j}") + (floors[i] if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select(*POOL, *[f"m{i}" for i in range(_N)], *[f"l{i}{j}" for i in range(_N) for j in range(i + 1)])
+    return moments.drop(*[f"c{i}{j}" for i in range(_N) for j in range(i + 1)])
 
 
 def _join_on(keys: tuple[str, ...], rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -134,7 +139,8 @@ def _in_pools(rows: DataFrame) -> DataFrame:
 
 
 def _start(vectors: DataFrame) -> DataFrame:
-    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias(f"q{i}") for i in range(_N)]
+    """Medians as the centre, quartiles as the spread."""
+    quartiles = [F.percentile(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(_N)]
     columns = []
     for i in range(_N):
         columns.append(F.col(f"q{i}")[1].alias(f"m{i}"))
@@ -144,31 +150,68 @@ def _start(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy(*POOL).agg(*quartiles).select(*POOL, *columns)
 
 
+def _moments(vectors: DataFrame) -> DataFrame:
+    """Means and covariances of each pool, from sums of whole numbers.
+
+    Such sums are the same in whatever order the rows arrive.
+    """
+    pairs = [(i, j) for i in range(_N) for j in range(i + 1)]
+    sums = vectors.groupBy(*POOL).agg(
+        F.count("*").alias("n"),
+        *[F.sum(f"x{i}").alias(f"s{i}") for i in range(_N)],
+        *[F.sum((F.col(f"x{i}") * F.col(f"x{j}")).cast("decimal(20, 0)")).alias(f"s{i}{j}") for i, j in pairs],
+    )
+    mean = [F.col(f"s{i}") / F.col("n") for i in range(_N)]
+    covariance = [(F.col(f"s{i}{j}").cast("double") / F.col("n") - mean[i] * mean[j]).alias(f"c{i}{j}") for i, j in pairs]
+    return sums.select(*POOL, *[m.alias(f"m{i}") for i, m in enumerate(mean)], *covariance)
+
+
+def _rounded_distance() -> Column:
+    """The squared distance on a logarithmic scale of whole numbers, with few different values."""
+    return F.round(100 * F.log1p(_distance())).cast("long")
+
+
 def _estimate_pools(vectors: DataFrame) -> DataFrame:
-    """Centre, Cholesky factor, median distance and size of each pool of vectors ``x0..``."""
-    moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(_N)]
-    moments += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(_N) for j in range(i + 1)]
-    shape = saved(_factor(_start(vectors)))
+    """Centre, covariance, median distance and size of each pool of vectors ``x0..``."""
+    estimate = saved(_start(vectors))
     for _ in range(STEPS):
-        near = _join_on(POOL, vectors, shape).withColumn("_d2", _distance())
-        limits = near.groupBy(*POOL).agg(F.percentile_approx("_d2", KEPT_SHARE, QUANTILE_ACCURACY).alias("_limit"))
-        kept = _join_on(POOL, near.select(*POOL, "_d2", *[f"x{i}" for i in range(_N)]), limits).where("_d2 <= _limit")
-        shape = saved(_factor(kept.groupBy(*POOL).agg(*moments)))
+        near = _join_on(POOL, vectors, _factor(estimate)).withColumn("_far", _rounded_distance())
+        limits = near.groupBy(*POOL).agg(F.percentile("_far", KEPT_SHARE).alias("_limit"))
+        kept = _join_on(POOL, near.select(*POOL, "_far", *[f"x{i}" for i in range(_N)]), limits).where("_far <= _limit")
+        estimate = saved(_moments(kept))
     # The kept part is narrower than the whole; the median distance sets it right.
-    scale = _join_on(POOL, vectors, shape).groupBy(*POOL).agg(
-        F.percentile_approx(_distance(), 0.5, QUANTILE_ACCURACY).alias("_median"), F.count("*").alias("_size")
-    )
-    return _join_on(POOL, shape, scale)
+    far = _join_on(POOL, vectors, _factor(estimate)).withColumn("_far", _rounded_distance())
+    scale = far.groupBy(*POOL).agg(F.expm1(F.percentile("_far", 0.5) / 100).alias("_median"), F.count("*").alias("_size"))
+    return _join_on(POOL, estimate, scale)
+
+
+def _blended(name: str) -> Column:
+    """The value of the widest pool, moved towards each narrower one by its size."""
+    value = F.col(f"_pool{WIDEST}.{name}")
+    for width in reversed(range(WIDEST)):
+        size = F.col(f"_pool{width}._size")
+        value = (size * F.col(f"_pool{width}.{name}") + PRIOR_SIZE * value) / (size + PRIOR_SIZE)
+    return value
 
 
 def estimate(vectors: DataFrame) -> DataFrame:
-    """For each language and source: the estimate of its narrowest pool of MIN_GROUP vectors, or of all."""
-    pools = saved(_estimate_pools(_in_pools(vectors)))
+    """For each language and source: centre, Cholesky factor and median distance.
+
+    A group's own values count by its size against PRIOR_SIZE documents of its
+    language, whose values count in the same way against those of all documents.
+    """
+    pairs = [(i, j) for i in range(_N) for j in range(i + 1)]
+    pools = _estimate_pools(_in_pools(vectors))
+    # Second moments blend where covariances do not: centres differ as well.
+    second = {f"c{i}{j}": F.col(f"c{i}{j}") + F.col(f"m{i}") * F.col(f"m{j}") for i, j in pairs}
+    pools = saved(pools.withColumns(second))
     values = [c for c in pools.columns if c not in POOL]
     groups = pools.where("_width = 0").select(*GROUP, *[F.col(g).alias(f"_own_{g}") for g in GROUP])
-    fitting = _join_on(POOL, _in_pools(groups), pools).where((F.col("_size") >= MIN_GROUP) | (F.col("_width") == WIDEST))
-    narrowest = fitting.groupBy(*[f"_own_{g}" for g in GROUP]).agg(F.min_by(F.struct(*values), "_width").alias("_pool"))
-    return narrowest.select(*[F.col(f"_own_{g}").alias(g) for g in GROUP], "_pool.*")
+    each = [F.max(F.when(F.col("_width") == w, F.struct(*values))).alias(f"_pool{w}") for w in range(WIDEST + 1)]
+    own = _join_on(POOL, _in_pools(groups), pools).groupBy(*[f"_own_{g}" for g in GROUP]).agg(*each)
+    blended = own.select(*[F.col(f"_own_{g}").alias(g) for g in GROUP], *[_blended(v).alias(v) for v in values if v != "_size"])
+    centred = {f"c{i}{j}": F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") for i, j in pairs}
+    return _factor(blended.withColumns(centred))
 
 
 def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,8 +220,7 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id
     Columns: the id, the counts of ``text_statistics``, ``base_failed`` (fewer
     than 50 words, or over half of them in repeated windows), ``distance``
     (squared, null for those) and ``kept``. Documents that fail the base rule
-    take no part in the estimates. Where fewer than MIN_GROUP others share the
-    language and source, those of the language decide, or else all documents.
+    take no part in the estimates.
     Documents without a language or source form groups of their own. Repeated
     rows each get a row.
     """
@@ -186,7 +228,7 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, id_col: str = "doc_id
     counted = saved(text_statistics(docs, id_col, text_col))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     rows = counted.withColumn("base_failed", failed)
-    names = {f"x{i}": F.when(~F.col("base_failed"), F.expr(e)) for i, e in enumerate(FEATURES)}
+    names = {f"x{i}": F.when(~F.col("base_failed"), F.round(SCALE * F.expr(e)).cast("long")) for i, e in enumerate(FEATURES)}
     rows = rows.withColumns(names)
     groups = saved(estimate(rows.where("not base_failed").select(*GROUP, *names)))
     judged = F.when(~F.col("base_failed"), _distance() / F.greatest(F.lit(1.0), F.col("_median") / CHI2_MEDIAN))
