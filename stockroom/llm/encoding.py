@@ -36,9 +36,13 @@ _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _FILTER_BITS = 22
 _PAIR_BITS = 22
 
-# Words encoded side by side, and words after which a worker starts afresh.
-ROWS_AT_ONCE = 50_000
-REMEMBERED_WORDS = 500_000
+# Characters of words encoded side by side.
+CELLS_AT_ONCE = 4_000_000
+
+# Memory that a worker spends on words it has seen, before it starts afresh, and
+# what one word takes besides its characters.
+REMEMBERED_BYTES = 150_000_000
+WORD_BYTES = 250
 
 
 def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -112,7 +116,7 @@ class WordEncoder:
             by_length.setdefault(len(word), []).append(i)
         owners, ids = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int32)]
         for length, rows in by_length.items():
-            step = max(1, min(ROWS_AT_ONCE, 4_000_000 // max(1, length)))
+            step = max(1, CELLS_AT_ONCE // max(1, length))
             for start in range(0, len(rows), step):
                 part = np.array(rows[start : start + step])
                 row, found = self._equal_length([batch[i] for i in part], length)
@@ -181,6 +185,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
+        self.size = 0
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
         self.bounds = np.zeros(1, dtype=np.int64)
@@ -188,10 +193,14 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text among them."""
         split = [words(t or "") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
         flat = list(chain.from_iterable(split))
         new = list(set(flat).difference(self.known))
+        size = WORD_BYTES * len(new) + sum(map(len, new))
+        if self.known and self.size + size > REMEMBERED_BYTES:
+            self._forget()
+            new = list(set(flat))
+            size = WORD_BYTES * len(new) + sum(map(len, new))
+        self.size += size
         ids, counts = self.words.encode([SPACE + w for w in new])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.ids = np.concatenate([self.ids, ids])
@@ -215,34 +224,43 @@ def text_decoder(model: bytes):
     vocabulary = read_vocabulary(model)
     written = {i: p.replace(SPACE, " ").encode("utf-8") for p, i in vocabulary.ids.items()}
     written |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+    spell = written.__getitem__
 
     def decode(ids: Iterable[int]) -> str:
         # The first space mark was added by the encoding.
-        return b"".join(written[i] for i in ids)[1:].decode("utf-8", "replace")
+        return b"".join(map(spell, ids))[1:].decode("utf-8", "replace")
 
     return decode
 
 
-def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """Token ids of each text under the byte-pair SentencePiece model at ``model_path``.
 
     Columns: the id, ``token_ids`` (array of int, the ids the SentencePiece
-    library gives, without begin or end marks) and ``n_tokens``. A null or
-    empty text has no ids. Repeated rows each get a row; other columns of
-    ``docs`` are ignored.
+    library gives, without begin or end marks) and ``n_tokens``. With ``decode``
+    there is also ``text``, the text that the ids decode to (see
+    ``decode_texts``), made in the same step. A null or empty text has no ids.
+    Repeated rows each get a row; other columns of ``docs`` are ignored.
     """
     model = read_model(model_path)
 
     def make():
-        encoder = text_encoder(model)
+        encoder, spell = text_encoder(model), text_decoder(model)
 
         def run(texts):
             ids, bounds = encoder.encode(texts)
-            return pa.ListArray.from_arrays(bounds.astype(np.int32), ids), np.diff(bounds)
+            columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), ids), np.diff(bounds)]
+            if decode:
+                ends = bounds.tolist()
+                columns.append([spell(ids[i:j].tolist()) for i, j in zip(ends, ends[1:])])
+            return columns
 
         return run
 
-    return map_texts(docs, "token_ids array<int>, n_tokens long", make, id_col, text_col)
+    columns = "token_ids array<int>, n_tokens long" + (", text string" if decode else "")
+    return map_texts(docs, columns, make, id_col, text_col)
 
 
 def decode_texts(encoded: DataFrame, model_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
@@ -250,10 +268,11 @@ def decode_texts(encoded: DataFrame, model_path: str, ids_col: str = "token_ids"
 
     The exact inverse of ``encode_texts``, except that it returns an empty
     text for a null one. Spaces stand for U+2581, which encoding maps to the
-    same mark. All columns stay, and ``text_col`` is added. Null ids give an
-    empty text.
+    same mark. All columns stay, and ``text_col`` is added in place of any column
+    of that name. Null ids give an empty text.
     """
     model = read_model(model_path)
+    encoded = encoded.drop(text_col)
     ids_at = encoded.columns.index(ids_col)
     schema = StructType([*encoded.schema, StructField(text_col, StringType())])
 

@@ -65,8 +65,7 @@ def find_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFra
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return encoding.decode_texts(encoding.encode_texts(read_documents(spark, tables_dir), model), model)
+    return encoding.encode_texts(read_documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"), decode=True)
 
 
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

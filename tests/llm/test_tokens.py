@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sentencepiece
+from pyspark.sql import functions as F
 
+from stockroom.llm import encoding
 from stockroom.llm.corpus import read_documents
 from stockroom.llm.encoding import decode_texts, encode_texts
 from stockroom.llm.jobs import encode_documents
@@ -41,6 +43,26 @@ def test_encoded_documents_carry_their_decoded_text(spark, small_dir):
     assert all(r.n_tokens == len(r.token_ids) for r in found.values())
 
 
+def test_worker_forgets_words_without_changing_ids(monkeypatch):
+    texts = odd_texts(PARTS, 300)
+    with open(tokenizer(MODEL), "rb") as file:
+        model = file.read()
+    ids, bounds = encoding.TextEncoder(model).encode(texts)
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 3_000)
+    encoder = encoding.TextEncoder(model)
+    for i, text in enumerate(texts):
+        assert encoder.encode([text])[0].tolist() == ids[bounds[i] : bounds[i + 1]].tolist()
+        assert encoder.size <= 3_000 or len(encoder.known) <= len(set((text or "").split(" "))) + 1
+
+
+def test_decoding_replaces_a_text_column(spark):
+    encoded = encode_texts(documents(spark, ["one two", None]), tokenizer(MODEL), decode=True)
+    assert [r.text for r in encoded.orderBy("doc_id").collect()] == ["one two", ""]
+    decoded = decode_texts(encoded.withColumn("text", F.lit("old")), tokenizer(MODEL))
+    assert decoded.columns.count("text") == 1
+    assert [r.text for r in decoded.orderBy("doc_id").collect()] == ["one two", ""]
+
+
 def test_empty_table(spark):
     none = documents(spark, ["a"]).limit(0)
     assert count_tokens(none, tokenizer(MODEL)).count() == 0
