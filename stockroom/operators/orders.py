@@ -32,6 +32,7 @@ ORDER_STATUSES = ("RECEIVED", "UNDER_PROCEDURE", "COMPLETED", "FAILED")
 MSG_COMPLETED = "Order completed successfully"
 MSG_FAILED = "Order failed due to insufficient stock"
 MSG_BAD_QUANTITY = "Order error: a line has no quantity or a quantity not above 0"
+MSG_UNKNOWN_ORDER = "Order error: there is no order with this id"
 MSG_NEGATIVE_STOCK = "Order error: deduction would leave a stock row below 0"
 
 VERDICT_SCHEMA = StructType(
@@ -64,34 +65,41 @@ def stock_totals(stock: DataFrame) -> DataFrame:
     )
 
 
-def _screen(orders: DataFrame, order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Order verdicts that need no fold, and the lines of orders that run.
+def order_demand(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """What each pending order asks for, per product.
+
+    ``sum_q`` and ``max_q`` are the summed and the largest quantity of the
+    product's lines; ``bad`` marks a missing quantity or one not above 0. Every
+    later step reads this table instead of the order lines, so a run should
+    write it once.
+    """
+    quantity = F.col("quantity")
+    lines = order_lines_of(orders.filter(F.col("status") == RECEIVED), order_lines)
+    return lines.groupBy("site_id", "order_id", "product_id").agg(
+        F.max(quantity).alias("max_q"),
+        F.sum(quantity).alias("sum_q"),
+        F.bool_or(quantity.isNull() | (quantity <= 0)).alias("bad"),
+    )
+
+
+def _screen(orders: DataFrame, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order verdicts that need no fold, and the demand of orders that run.
 
     SKIPPED: status not exactly RECEIVED. ERROR: a line with a null or
     non-positive quantity. The rest run.
     """
-    lines = order_lines_of(orders, order_lines)
-    bad = lines.groupBy("order_id").agg(
-        F.bool_or(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("_bad")
-    )
+    bad = demand.filter("bad").select("order_id", F.lit(ERROR).alias("_bad")).distinct()
     screened = orders.join(bad, "order_id", "left").select(
-        "order_id",
-        "site_id",
-        F.when(F.col("status") != RECEIVED, SKIPPED)
-        .when(F.coalesce(F.col("_bad"), F.lit(False)), ERROR)
-        .alias("outcome"),
-    )
-    runnable = lines.filter(F.col("order_status") == RECEIVED).join(
-        bad.filter(~F.col("_bad")).select("order_id"), "order_id", "left_semi"
+        "order_id", "site_id", F.when(F.col("status") != RECEIVED, SKIPPED).otherwise(F.col("_bad")).alias("outcome")
     )
-    return screened, runnable
+    return screened, demand.join(bad, "order_id", "left_anti").drop("bad")
 
 
 def _order_walker(mode: str):
     """Fold over one partition of (site) groups, one order at a time.
 
-    ``picked``: state is the available units per product; an order
-    completes when every product's demand fits and then uses it.
+    ``picked``: state is the available units per product, and a stock row adds
+    to it; an order completes when every product's demand fits and then uses it.
     ``every_row``: state per product is (rows, total, smallest row); an
     order fails when a line's quantity exceeds the total, and errors when
     removing its quantities from every row would take one below 0.
@@ -141,7 +149,7 @@ def _order_walker(mode: str):
                     state, site = {}, sites[i]
                 if kind[i] == KIND_LOCATION:
                     if mode == "picked":
-                        state[product[i]] = avail[i]
+                        state[product[i]] = state.get(product[i], 0) + avail[i]
                     else:
                         state[product[i]] = (n_rows[i], avail[i], min_row[i])
                     continue
@@ -162,15 +170,45 @@ def _order_walker(mode: str):
     return walk
 
 
-def order_verdicts(orders: DataFrame, order_lines: DataFrame, stock: DataFrame, mode: str = "picked") -> DataFrame:
-    """One row per customer order: outcome COMPLETED, FAILED, ERROR or SKIPPED."""
-    screened, runnable = _screen(orders, order_lines)
-    demand = runnable.groupBy("site_id", "order_id", "product_id").agg(
-        F.max("quantity").alias("max_q"), F.sum("quantity").alias("sum_q")
+def fold_orders(demand: DataFrame, stock: DataFrame, mode: str = "picked", within: tuple[str, ...] = ()) -> DataFrame:
+    """Verdicts of orders that run one after another against the given stock.
+
+    ``stock`` has site_id, product_id and ``available`` (for ``every_row`` also
+    n_rows and min_row). Orders run per site in the order of the ``within``
+    columns, then by id; stock rows come in before the orders of the same
+    ``within`` values.
+    """
+    stream = demand.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
+        stock.withColumn("_kind", F.lit(KIND_LOCATION)), allowMissingColumns=True
     )
-    totals = stock_totals(stock)
+    for name in ("n_rows", "min_row"):
+        if name not in stream.columns:
+            stream = stream.withColumn(name, F.lit(None).cast("long"))
+    order_by = [*within, "_kind", "order_id", "product_id"]
+    return run_fold(stream, ["site_id"], order_by, _order_walker(mode), VERDICT_SCHEMA)
+
+
+def scarce_products(demand: DataFrame, stock: DataFrame, enough: str = "available") -> DataFrame:
+    """Site and product pairs whose stock cannot serve all demand; no other can decide an order."""
+    pending = demand.groupBy("site_id", "product_id").agg(F.sum("sum_q").alias("_pending"))
+    return (
+        pending.join(stock, ["site_id", "product_id"], "left")
+        .filter(F.col("_pending") > F.coalesce(enough, F.lit(0)))
+        .select("site_id", "product_id")
+    )
+
+
+def order_verdicts(
+    orders: DataFrame, order_lines: DataFrame, stock: DataFrame, mode: str = "picked", demand: DataFrame | None = None
+) -> DataFrame:
+    """One row per customer order: outcome COMPLETED, FAILED, ERROR or SKIPPED.
+
+    ``demand`` is the stored result of ``order_demand``, if there is one.
+    """
     if mode not in ("picked", "every_row"):
         raise ValueError(f"unknown fulfilment mode {mode!r}")
+    screened, demand = _screen(orders, order_demand(orders, order_lines) if demand is None else demand)
+    totals = stock_totals(stock)
     # Stock only falls, so an order that asks for more than there is at the
     # start fails whatever the others do; it must not count as demand.
     asked, enough = ("sum_q", "available") if mode == "picked" else ("max_q", "min_row")
@@ -181,19 +219,12 @@ def order_verdicts(orders: DataFrame, order_lines: DataFrame, stock: DataFrame,
         .distinct()
     )
     demand = demand.join(hopeless, "order_id", "left_anti")
-    # Products that can serve all that is left cannot decide an order either.
-    pending = demand.groupBy("site_id", "product_id").agg(F.sum("sum_q").alias("_pending"))
-    risky = (
-        pending.join(totals, ["site_id", "product_id"], "left")
-        .filter(F.col("_pending") > F.coalesce(enough, F.lit(0)))
-        .select("site_id", "product_id")
-    )
-    work = demand.join(risky, ["site_id", "product_id"], "left_semi")
-    state = totals.join(risky, ["site_id", "product_id"], "left_semi")
-    stream = work.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
-        state.withColumn("_kind", F.lit(KIND_LOCATION)), allowMissingColumns=True
+    scarce = scarce_products(demand, totals, enough)
+    folded = fold_orders(
+        demand.join(scarce, ["site_id", "product_id"], "left_semi"),
+        totals.join(scarce, ["site_id", "product_id"], "left_semi"),
+        mode,
     )
-    folded = run_fold(stream, ["site_id"], ["_kind", "order_id", "product_id"], _order_walker(mode), VERDICT_SCHEMA)
     return (
         screened.join(hopeless, "order_id", "left")
         .join(folded.select("order_id", F.col("outcome").alias("_f"), "error"), "order_id", "left")
@@ -206,97 +237,105 @@ def order_verdicts(orders: DataFrame, order_lines: DataFrame, stock: DataFrame,
     )
 
 
-def completed_demand(verdicts: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+def chosen_verdicts(
+    order_ids: DataFrame, orders: DataFrame, order_lines: DataFrame, stock: DataFrame, demand: DataFrame | None = None
+) -> DataFrame:
+    """Run only the orders named in ``order_ids`` (order_id, and a site_id to report for unknown ids).
+
+    The other orders use no stock. An id without an order gives ERROR. One row
+    per id.
+    """
+    chosen = orders.join(order_ids, "order_id", "left_semi")
+    unknown = order_ids.join(orders, "order_id", "left_anti").select(
+        "order_id", "site_id", F.lit(ERROR).alias("outcome"), F.lit(MSG_UNKNOWN_ORDER).alias("error")
+    )
+    return order_verdicts(chosen, order_lines, stock, demand=demand).unionByName(unknown)
+
+
+def errored_order_ids(event_log: DataFrame) -> DataFrame:
+    """Orders that the log names in an ERROR event, with the smallest site of those events."""
+    errors = event_log.filter((F.col("event_type") == ERROR) & (F.col("reference_type") == "ORDER"))
+    named = errors.filter(F.col("reference_id").isNotNull())
+    return named.groupBy(F.col("reference_id").alias("order_id")).agg(F.min("site_id").alias("site_id"))
+
+
+def completed_demand(verdicts: DataFrame, demand: DataFrame) -> DataFrame:
     """Per completed order and product, the units it takes."""
     done = verdicts.filter(F.col("outcome") == COMPLETED).select("order_id")
-    lines = order_lines_of(orders, order_lines).join(done, "order_id", "left_semi")
-    return lines.groupBy("site_id", "product_id", "order_id").agg(F.sum("quantity").alias("need"))
+    return demand.join(done, "order_id", "left_semi").select("site_id", "product_id", "order_id", F.col("sum_q").alias("need"))
 
 
-_ROWS_SCHEMA = StructType(
-    [StructField("inventory_id", LongType(), True), StructField("quantity_after", LongType(), True)]
+DEDUCTION_SCHEMA = StructType(
+    [
+        StructField(name, LongType(), True)
+        for name in ("order_id", "inventory_id", "site_id", "product_id", "location_id", "taken", "quantity_after")
+    ]
 )
 
 
 def _deduct_walker():
-    """Per (site, product): each order in id order takes from the fullest rows."""
-    names = ["_kind", "site_id", "product_id", "inventory_id", "location_id", "quantity", "need"]
-
-    def walk(batches):
-        key, heap, rest = None, [], []
-        out_id, out_q = [], []
+    """Per (site, product): each order in id order takes from the fullest rows.
 
-        def close():
-            for q, loc, inv in heap:
-                out_id.append(inv)
-                out_q.append(-q)
-            for inv, q in rest:
-                out_id.append(inv)
-                out_q.append(q)
+    Emits what each order takes from each stock row.
+    """
+    names = ["_kind", "site_id", "product_id", "order_id", "inventory_id", "location_id", "quantity", "need"]
 
+    def walk(batches):
+        key, heap = None, []
         for batch in batches:
-            kind, sites, products, inv, loc, qty, need = columns(batch, names)
-            for i in range(len(kind)):
-                k = (sites[i], products[i])
-                if k != key:
-                    close()
-                    key, heap, rest = k, [], []
-                if kind[i] == KIND_LOCATION:
-                    if qty[i] > 0:
-                        heapq.heappush(heap, (-qty[i], loc[i], inv[i]))
-                    else:
-                        rest.append((inv[i], qty[i]))
+            out = []
+            for kind, site, product, order, row, loc, quantity, left in zip(*columns(batch, names)):
+                if (site, product) != key:
+                    key, heap = (site, product), []
+                if kind == KIND_LOCATION:
+                    if quantity > 0:
+                        heapq.heappush(heap, (-quantity, loc, row))
                     continue
-                left = need[i]
                 while left > 0 and heap:
-                    q, lo, iv = heapq.heappop(heap)
-                    take = min(-q, left)
-                    left -= take
-                    if -q - take > 0:
-                        heapq.heappush(heap, (q + take, lo, iv))
+                    held, loc, row = heap[0]
+                    taken = min(-held, left)
+                    left -= taken
+                    if held + taken:
+                        heapq.heapreplace(heap, (held + taken, loc, row))
                     else:
-                        rest.append((iv, 0))
-            if out_id:
-                yield pa.RecordBatch.from_pydict(
-                    {"inventory_id": out_id, "quantity_after": out_q},
-                    schema=pa.schema([("inventory_id", pa.int64()), ("quantity_after", pa.int64())]),
-                )
-                out_id, out_q = [], []
-        close()
-        if out_id:
-            yield pa.RecordBatch.from_pydict(
-                {"inventory_id": out_id, "quantity_after": out_q},
-                schema=pa.schema([("inventory_id", pa.int64()), ("quantity_after", pa.int64())]),
-            )
+                        heapq.heappop(heap)
+                    out.append((order, row, site, product, loc, taken, -held - taken))
+            if out:
+                arrays = [pa.array(column, pa.int64()) for column in zip(*out)]
+                yield pa.RecordBatch.from_arrays(arrays, names=DEDUCTION_SCHEMA.names)
 
     return walk
 
 
-def deduct_inventory(stock: DataFrame, demand: DataFrame, mode: str = "picked") -> DataFrame:
-    """Stock rows after completed demand; rows at zero stay.
+def stock_deductions(stock: DataFrame, needs: DataFrame) -> DataFrame:
+    """What each completed order takes from each stock row, in id order.
 
-    ``picked``: each completed order, in id order, takes its units from the
-    product's rows with the largest quantity first (ties by location, then
-    inventory id), each row down to at least 0. Only (site, product) pairs
-    with demand go through the fold. ``every_row``: every line's quantity is
-    removed from every row of the product.
+    The rows with the largest quantity give first (ties by location, then
+    inventory id), each down to at least 0. ``needs`` comes from
+    ``completed_demand``; only its (site, product) pairs go through the fold.
     """
-    if mode == "every_row":
-        per_product = demand.groupBy("site_id", "product_id").agg(F.sum("need").alias("_d"))
-        return (
-            stock.join(per_product, ["site_id", "product_id"], "left")
-            .withColumn("quantity", F.col("quantity") - F.coalesce(F.col("_d"), F.lit(0)))
-            .select(*stock.columns)
-        )
-    keys = demand.select("site_id", "product_id").distinct()
+    keys = needs.select("site_id", "product_id").distinct()
     touched = stock.join(keys, ["site_id", "product_id"], "left_semi")
-    stream = demand.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
+    stream = needs.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
         touched.withColumn("_kind", F.lit(KIND_LOCATION)), allowMissingColumns=True
     )
-    after = run_fold(stream, ["site_id", "product_id"], ["_kind", "order_id"], _deduct_walker(), _ROWS_SCHEMA)
+    return run_fold(stream, ["site_id", "product_id"], ["_kind", "order_id"], _deduct_walker(), DEDUCTION_SCHEMA)
+
+
+def deduct_inventory(stock: DataFrame, needs: DataFrame, mode: str = "picked") -> DataFrame:
+    """Stock rows after completed demand; rows at zero stay.
+
+    ``picked``: orders take their units as in ``stock_deductions``.
+    ``every_row``: every line's quantity is removed from every row of the
+    product.
+    """
+    if mode == "every_row":
+        keys, taken = ["site_id", "product_id"], needs.groupBy("site_id", "product_id").agg(F.sum("need").alias("_taken"))
+    else:
+        keys, taken = ["inventory_id"], stock_deductions(stock, needs).groupBy("inventory_id").agg(F.sum("taken").alias("_taken"))
     return (
-        stock.join(after, "inventory_id", "left")
-        .withColumn("quantity", F.coalesce(F.col("quantity_after"), F.col("quantity")))
+        stock.join(taken, keys, "left")
+        .withColumn("quantity", F.col("quantity") - F.coalesce(F.col("_taken"), F.lit(0)))
         .select(*stock.columns)
     )
 

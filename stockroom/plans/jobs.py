@@ -363,49 +363,54 @@ def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Outbound.
 
 
-def _fulfil(spark: SparkSession, wh: Warehouse, mode: str, write: bool, base: str) -> DataFrame:
+def _fulfil(spark: SparkSession, wh: Warehouse, mode: str, base: str | None,
+            order_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run pending orders, or only the given ones; returns their verdicts and the completed demand.
+
+    With a ``base`` the run's changes are written as a snapshot over it.
+    """
     scratch = Scratch(spark, f"fulfil-{mode}")
-    verdicts = scratch(O.order_verdicts(wh.customer_orders, wh.order_lines, wh.stock_balances, mode), "verdicts")
-    if write:
-        demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
-        _, new_events = E.append_events(
-            wh.event_log,
-            O.order_events(verdicts).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-            .withColumn("file_name", F.lit(None).cast("string")).withColumn("phase", F.lit(0))
-            .withColumn("line_no", F.col("order_id")),
-            AS_OF,
-        )
+    demand = scratch(O.order_demand(wh.customer_orders, wh.order_lines), "demand")
+    if order_ids is None:
+        verdicts = O.order_verdicts(wh.customer_orders, wh.order_lines, wh.stock_balances, mode, demand)
+    else:
+        demand = demand.join(order_ids, "order_id", "left_semi")
+        verdicts = O.chosen_verdicts(order_ids, wh.customer_orders, wh.order_lines, wh.stock_balances, demand)
+    verdicts = scratch(verdicts, "verdicts")
+    needs = O.completed_demand(verdicts, demand)
+    if base is not None:
+        events = O.order_events(verdicts).withColumn("event_time", F.lit(AS_OF).cast("timestamp_ntz"))
+        events = dense_ids(events, ["order_id"], "event_id", start=next_id(wh.event_log, "event_id"))
         write_snapshot(
             wh.replace(
                 customer_orders=O.orders_after(wh.customer_orders, verdicts),
-                stock_balances=O.deduct_inventory(wh.stock_balances, demand, mode),
+                stock_balances=O.deduct_inventory(wh.stock_balances, needs, mode),
             ),
             f"{scratch.root}/snapshot",
             ("customer_orders", "stock_balances"),
             base=base,
-            appended={"event_log": E.as_log(new_events)},
+            appended={"event_log": E.as_log(events)},
         )
-    return verdicts
+    return verdicts, needs
 
 
 def fulfil_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main outbound job: pending orders in id order, each all or nothing."""
     wh = _wh(spark, tables_dir)
-    return _fulfil(spark, wh, "picked", True, f"tables:{tables_dir}").select("order_id", "site_id", "outcome")
+    return _fulfil(spark, wh, "picked", f"tables:{tables_dir}")[0].select("order_id", "site_id", "outcome")
 
 
 def fulfil_orders_every_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound job under the per-line check and every-row deduction rule."""
     wh = _wh(spark, tables_dir)
-    return _fulfil(spark, wh, "every_row", True, f"tables:{tables_dir}").select("order_id", "site_id", "outcome")
+    return _fulfil(spark, wh, "every_row", f"tables:{tables_dir}")[0].select("order_id", "site_id", "outcome")
 
 
 def deduct_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock rows after the outbound run's completed orders."""
     wh = _wh(spark, tables_dir)
-    verdicts = _fulfil(spark, wh, "picked", False, "")
-    demand = O.completed_demand(verdicts, wh.customer_orders, wh.order_lines)
-    deducted = O.deduct_inventory(wh.stock_balances, demand, "picked")
+    _, needs = _fulfil(spark, wh, "picked", None)
+    deducted = O.deduct_inventory(wh.stock_balances, needs)
     path = _persist(spark, "deduct-stock", wh.replace(stock_balances=deducted), ("stock_balances",), tables_dir)
     return spark.read.schema(wh.stock_balances.schema).parquet(f"{path}/stock_balances")
 
@@ -413,7 +418,28 @@ def deduct_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ORDER and ERROR events of the outbound run."""
     wh = _wh(spark, tables_dir)
-    return O.order_events(_fulfil(spark, wh, "picked", False, ""))
+    return O.order_events(_fulfil(spark, wh, "picked", None)[0])
+
+
+def fulfil_orders_deductions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each completed order of the outbound run takes from each stock row."""
+    wh = _wh(spark, tables_dir)
+    _, needs = _fulfil(spark, wh, "picked", None)
+    return O.stock_deductions(wh.stock_balances, needs)
+
+
+def run_chosen_orders(spark: SparkSession, tables_dir: str, order_ids: list[int]) -> DataFrame:
+    """Run the orders with the given ids alone; an unknown id gives ERROR and no site."""
+    chosen = spark.createDataFrame([(i, None) for i in set(order_ids)], "order_id long, site_id long")
+    verdicts, _ = _fulfil(spark, _wh(spark, tables_dir), "picked", f"tables:{tables_dir}", chosen)
+    return verdicts.select("order_id", "site_id", "outcome")
+
+
+def retry_errored_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run again the orders that the log names in an ERROR event; unknown ids give ERROR."""
+    wh = _wh(spark, tables_dir)
+    chosen = Scratch(spark, "errored-orders")(O.errored_order_ids(wh.event_log), "order_ids")
+    return _fulfil(spark, wh, "picked", f"tables:{tables_dir}", chosen)[0].select("order_id", "site_id", "outcome")
 
 
 def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,7 +449,7 @@ def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stockroom.plans.warehouse import read_snapshot
 
     wh = read_snapshot(spark, after)
-    return _fulfil(spark, wh, "picked", True, after).select("order_id", "site_id", "outcome")
+    return _fulfil(spark, wh, "picked", after)[0].select("order_id", "site_id", "outcome")
 
 
 def create_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

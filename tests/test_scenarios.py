@@ -168,7 +168,7 @@ def test_outbound_scenario(spark):
     assert {r.order_id: r.outcome for r in verdicts.collect()} == {
         1: "COMPLETED", 2: "FAILED", 3: "COMPLETED", 4: "COMPLETED"
     }
-    after = O.deduct_inventory(stock, O.completed_demand(verdicts, orders, lines))
+    after = O.deduct_inventory(stock, O.completed_demand(verdicts, O.order_demand(orders, lines)))
     assert {r.inventory_id: r.quantity for r in after.collect()} == {1: 5, 2: 0, 3: 0, 4: 0}
     assert O.order_events(verdicts).count() == 4
     low = Rep.low_stock(warehouse(spark).products, after, limit=10).collect()
@@ -201,7 +201,7 @@ def test_multi_location_deduction_takes_fullest_first(spark):
     orders, lines = orders_frames(spark, [(1, "RECEIVED"), (2, "RECEIVED")], [(1, 11, 31), (2, 11, 7)])
     verdicts = O.order_verdicts(orders, lines, stock)
     after = {r.inventory_id: r.quantity for r in
-             O.deduct_inventory(stock, O.completed_demand(verdicts, orders, lines)).collect()}
+             O.deduct_inventory(stock, O.completed_demand(verdicts, O.order_demand(orders, lines))).collect()}
     assert after == {1: 13, 2: 12}
 
 
