@@ -284,3 +284,27 @@ def changes_since(receipts: DataFrame, receipt_lines: DataFrame, products: DataF
             "quantity",
         )
     )
+
+
+CLOSING_STATUS = {RECEIPT_PROCESSED: "PROCESSED", RECEIPT_FAILED: "FAILED", RECEIPT_ERROR: "FAILED"}
+
+
+def receipt_status_repair(receipts: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Receipts whose status disagrees with their last closing event.
+
+    Receipts that started but never closed should still be RECEIVED; receipts
+    without any event are left out. Repeated events change nothing.
+    """
+    closing = F.when(F.col("event_type").isin(*CLOSING_STATUS), F.struct("event_id", "event_type"))
+    last = (
+        event_log.filter((F.col("reference_type") == "RECEIPT") & F.col("reference_id").isNotNull())
+        .groupBy(F.col("reference_id").alias("receipt_id"))
+        .agg(F.max(closing).alias("_last"))
+    )
+    status_of = F.create_map(*[F.lit(x) for pair in CLOSING_STATUS.items() for x in pair])
+    expected = F.coalesce(status_of[F.col("_last.event_type")], F.lit("RECEIVED"))
+    judged = receipts.join(last, "receipt_id").withColumn("expected_status", expected)
+    return judged.filter(~F.col("status").eqNullSafe(F.col("expected_status"))).select(
+        "receipt_id", "site_id", "status", "expected_status",
+        F.col("_last.event_type").alias("closing_event"), F.col("_last.event_id").alias("closing_event_id"),
+    )

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 import stockroom
 
@@ -32,6 +32,11 @@ KIND_HOLDING = 1
 KIND_WORK = 2
 
 
+def long_columns(*names: str) -> StructType:
+    """A schema of 64-bit integer columns."""
+    return StructType([StructField(name, LongType(), True) for name in names])
+
+
 def sorted_groups(stream: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Cluster a fold stream by group and sort each partition for the walk.
 

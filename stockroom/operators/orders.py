@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from stockroom.operators.fold import KIND_LOCATION, KIND_WORK, columns, run_fold
+from stockroom.operators.fold import KIND_LOCATION, KIND_WORK, columns, long_columns, run_fold
 
 RECEIVED = "RECEIVED"
 COMPLETED, FAILED, ERROR, SKIPPED = "COMPLETED", "FAILED", "ERROR", "SKIPPED"
@@ -148,6 +148,8 @@ def _order_walker(mode: str):
                     order, rows = None, []
                     state, site = {}, sites[i]
                 if kind[i] == KIND_LOCATION:
+                    close()  # an order before this stock must not see it
+                    order, rows = None, []
                     if mode == "picked":
                         state[product[i]] = state.get(product[i], 0) + avail[i]
                     else:
@@ -265,11 +267,8 @@ def completed_demand(verdicts: DataFrame, demand: DataFrame) -> DataFrame:
     return demand.join(done, "order_id", "left_semi").select("site_id", "product_id", "order_id", F.col("sum_q").alias("need"))
 
 
-DEDUCTION_SCHEMA = StructType(
-    [
-        StructField(name, LongType(), True)
-        for name in ("order_id", "inventory_id", "site_id", "product_id", "location_id", "taken", "quantity_after")
-    ]
+DEDUCTION_SCHEMA = long_columns(
+    "order_id", "inventory_id", "site_id", "product_id", "location_id", "taken", "quantity_after"
 )
 
 

@@ -96,6 +96,10 @@ class Bins:
         self.free[loc] = old + delta
         insort(ranked, (old + delta, loc))
 
+    def release(self, loc: int, qty: int) -> None:
+        """Free space of a location from which goods were taken."""
+        self._move(loc, qty)
+
     def place(self, loc: int, product: int, qty: int) -> bool:
         """Use ``qty`` of the location; returns whether it already held the product."""
         self._move(loc, -qty)

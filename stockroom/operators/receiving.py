@@ -12,13 +12,25 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockroom.functions import ascii_lower
 from stockroom.operators import events as E
 from stockroom.operators.ids import dense_ids, next_id
-from stockroom.operators.putaway import ACT_PASS, ACT_PLACE, ACT_PROBE, LINE_ORDER, allocate, allocate_lines
+from stockroom.operators.fold import KIND_HOLDING, KIND_LOCATION, KIND_WORK, columns, long_columns, run_fold
+from stockroom.operators.putaway import (
+    ACT_PASS,
+    ACT_PLACE,
+    ACT_PROBE,
+    LINE_ORDER,
+    Bins,
+    allocate,
+    allocate_lines,
+    state_rows,
+)
 from stockroom.operators.stock import apply_used_capacity, stock_as_table, upsert_inventory
 from stockroom.operators.validation import (
     FLAGS,
@@ -168,6 +180,29 @@ LINE_COLUMNS = (
 )
 
 
+def checked_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Validated delivery lines with the verdict on their delivery's header."""
+    return validate_lines(stage_lines(lines), products).withColumn("_verdict", header_verdict(F.col("supplier")))
+
+
+def place_lines(checked: DataFrame, wh: Warehouse, prefer_same: bool = True) -> DataFrame:
+    """Put away checked lines in run order; adds status and location.
+
+    Valid lines of rejected deliveries are REJECTED and use no space; other
+    lines are PROCESSED with a location, or SKIPPED.
+    """
+    accepted = F.col("_verdict") == RECEIVED
+    placed = allocate_lines(checked, wh.storage_locations, wh.stock_balances, prefer_same, take_part=accepted)
+    status = F.when(F.col("code") != 0, SKIPPED).when(accepted, PROCESSED).otherwise(REJECTED)
+    return placed.withColumn("status", status).withColumn("location_id", F.when(status == PROCESSED, F.col("location_id")))
+
+
+# What placing a line needs; enough where only quantities and places matter.
+PLACING_COLUMNS = (
+    "file_name", "line_no", "site_id", "received_at", "_verdict", "code", "catalog_flag", "product_id_num", "quantity_num"
+)
+
+
 def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, prefer_same: bool = True,
             materialize=None) -> InboundRun:
     """The main inbound run over raw delivery lines.
@@ -175,21 +210,11 @@ def receive(lines: DataFrame, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF,
     ``materialize`` (a function DataFrame -> DataFrame, e.g. write and read
     back) is applied to the fold output, which feeds five tables.
     """
-    staged = stage_lines(lines)
-    checked = validate_lines(staged, wh.products).withColumn("_verdict", header_verdict(F.col("supplier")))
-    accepted = F.col("_verdict") == RECEIVED
+    checked = checked_lines(lines, wh.products)
     # Only what outcomes, receipts and events need goes through the fold; a
     # message never shows more of the description than this.
     narrow = checked.select(*LINE_COLUMNS, F.substring("description", 1, E.MESSAGE_MAX).alias("description"))
-    placed = allocate_lines(narrow, wh.storage_locations, wh.stock_balances, prefer_same, take_part=accepted)
-    status = (
-        F.when(~accepted & (F.col("code") == 0), REJECTED)
-        .when(F.col("code") == 0, PROCESSED)
-        .otherwise(SKIPPED)
-    )
-    outcomes = placed.withColumn("status", status).withColumn(
-        "location_id", F.when(F.col("status") == PROCESSED, F.col("location_id"))
-    )
+    outcomes = place_lines(narrow, wh, prefer_same)
     if materialize is not None:
         outcomes = materialize(outcomes, "outcomes")
     heads = outcomes.groupBy("file_name").agg(
@@ -381,16 +406,9 @@ def outcome_summary(compared: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Processing stored receipts.
 
-_PROCESSED_SCHEMA = (
-    ("receipt_line_id", "long"),
-    ("receipt_id", "long"),
-    ("site_id", "long"),
-    ("product_id", "long"),
-    ("quantity", "long"),
-    ("location_id", "long"),
-    ("tier", "int"),
-    ("receipt_status", "string"),
-)
+PLACED_SCHEMA = long_columns(
+    "receipt_line_id", "receipt_id", "site_id", "product_id", "quantity", "location_id"
+).add("receipt_status", "string")
 
 
 def _receipt_walker(prefer_same: bool):
@@ -399,90 +417,80 @@ def _receipt_walker(prefer_same: bool):
     A receipt's lines run in id order. A line of an unknown product or with
     a quantity not above 0 makes the receipt ERROR and undoes its
     placements; the first line that fits nowhere makes it FAILED and stops
-    it, keeping earlier placements. A receipt's rows are held back until it
-    closes, so a receipt may span Arrow batches.
+    it, keeping earlier placements. Lines are given on as they are placed. A
+    receipt's end adds a row with its status and, if it failed, the line that
+    did not fit; elsewhere ``receipt_status`` is null.
     """
-    import pyarrow as pa
-
-    from stockroom.operators.fold import KIND_HOLDING, KIND_LOCATION, columns
-    from stockroom.operators.putaway import Bins
-
     names = ["_kind", "site_id", "_loc", "_free", "_lflag", "_flag", "_product", "_qty", "receipt_id",
              "receipt_line_id", "_bad"]
-    schema = pa.schema([(n, pa.int64() if t == "long" else pa.int32() if t == "int" else pa.string())
-                        for n, t in _PROCESSED_SCHEMA])
+    types = to_arrow_schema(PLACED_SCHEMA).types
 
     def walk(batches):
         bins, site = Bins(), None
-        receipt, rows, done, status, undo = None, [], {n: [] for n, _ in _PROCESSED_SCHEMA}, PROCESSED, []
+        receipt, status, stopped = None, PROCESSED, None
+        placed: dict[tuple[int, int], list] = {}  # what an error would undo, per location and product
+        out: list[tuple] = []
 
         def close():
-            for row in rows:
-                for (name, _), value in zip(_PROCESSED_SCHEMA, (*row, status)):
-                    done[name].append(value)
+            if receipt is not None:
+                line, product, quantity = stopped or (None, None, None)
+                out.append((line, receipt, site, product, quantity, None, status))
+
+        def batch_of(rows):
+            arrays = [pa.array(column, t) for column, t in zip(zip(*rows), types, strict=True)]
+            return pa.RecordBatch.from_arrays(arrays, names=PLACED_SCHEMA.names)
 
         for batch in batches:
-            kind, sites, loc, free, lflag, flag, product, qty, rid, lid, bad = columns(batch, names)
-            for i in range(len(kind)):
-                if sites[i] != site:
+            for kind, at, loc, free, lflag, flag, product, qty, rid, lid, bad in zip(*columns(batch, names)):
+                if at != site:
                     close()
-                    receipt, rows, status, undo = None, [], PROCESSED, []
-                    bins, site = Bins(), sites[i]
-                if kind[i] == KIND_LOCATION:
-                    bins.add_location(loc[i], lflag[i], free[i])
+                    receipt, bins, site = None, Bins(), at
+                if kind == KIND_LOCATION:
+                    bins.add_location(loc, lflag, free)
                     continue
-                if kind[i] == KIND_HOLDING:
-                    bins.hold(loc[i], product[i])
+                if kind == KIND_HOLDING:
+                    bins.hold(loc, product)
                     continue
-                if rid[i] != receipt:
+                if rid != receipt:
                     close()
-                    receipt, rows, status, undo = rid[i], [], PROCESSED, []
-                row = [lid[i], rid[i], sites[i], product[i], qty[i], None, None]
-                if status == PROCESSED:
-                    if bad[i]:
-                        status = ERROR
-                        for u_loc, u_product, u_qty, u_held in reversed(undo):
-                            bins.unplace(u_loc, u_product, u_qty, u_held)
-                        for r in rows:
-                            r[5] = r[6] = None
+                    receipt, status, stopped, placed = rid, PROCESSED, None, {}
+                where = None
+                if status == PROCESSED and bad:
+                    status = ERROR
+                    for (u_loc, u_product), (u_qty, held) in placed.items():
+                        bins.unplace(u_loc, u_product, u_qty, held)
+                elif status == PROCESSED:
+                    choice = bins.choose(flag, product, qty, prefer_same)
+                    if choice is None:
+                        status, stopped = FAILED, (lid, product, qty)
                     else:
-                        choice = bins.choose(flag[i], product[i], qty[i], prefer_same)
-                        if choice is None:
-                            status = FAILED
-                        else:
-                            held = bins.place(choice[0], product[i], qty[i])
-                            undo.append((choice[0], product[i], qty[i], held))
-                            row[5], row[6] = choice
-                rows.append(row)
-            if done["receipt_line_id"]:
-                yield pa.RecordBatch.from_pydict(done, schema=schema)
-                done = {n: [] for n, _ in _PROCESSED_SCHEMA}
+                        where = choice[0]
+                        held = bins.place(where, product, qty)
+                        placed.setdefault((where, product), [0, held])[0] += qty
+                out.append((lid, rid, at, product, qty, where, None))
+            if out:
+                yield batch_of(out)
+                out.clear()
         close()
-        if done["receipt_line_id"]:
-            yield pa.RecordBatch.from_pydict(done, schema=schema)
+        if out:
+            yield batch_of(out)
 
     return walk
 
 
-def process_receipts(wh: Warehouse, prefer_same: bool = True) -> DataFrame:
-    """Place the lines of stored RECEIVED receipts, receipt by receipt.
+def place_receipts(heads: DataFrame, lines: DataFrame, wh: Warehouse, prefer_same: bool = True) -> DataFrame:
+    """Put away the given lines of the receipts ``heads``, receipt by receipt.
 
     Runs per site in receipt_id order, then receipt_line_id order, on the
-    product's catalogue flag. One row per line of a processed receipt, with
-    its location (null when not placed or undone) and the receipt's outcome:
-    PROCESSED, FAILED or ERROR. The fold is keyed by site alone, because a
+    product's catalogue flag. The fold is keyed by site alone, because a
     failing line stops the rest of its receipt whatever their storage type.
+    The result feeds ``receipt_results`` and ``receipt_changes`` and should be
+    written first.
     """
-    from pyspark.sql.types import StructType
-
-    from stockroom.operators.fold import KIND_WORK, run_fold
-    from stockroom.operators.putaway import state_rows
-
-    heads = wh.receipts.filter(F.col("status") == RECEIVED).select("receipt_id", "site_id")
     catalogue = wh.products.select(F.col("product_id").alias("_p"), F.col("requires_refrigeration").alias("_cflag"))
-    lines = (
-        wh.receipt_lines.drop("site_id")
-        .join(heads, "receipt_id")
+    work = (
+        lines.drop("site_id")
+        .join(heads.select("receipt_id", "site_id"), "receipt_id")
         .join(catalogue, F.col("product_id") == F.col("_p"), "left")
         .select(
             "site_id",
@@ -495,52 +503,109 @@ def process_receipts(wh: Warehouse, prefer_same: bool = True) -> DataFrame:
             F.lit(KIND_WORK).alias("_kind"),
         )
     )
-    stream = lines.unionByName(state_rows(wh.storage_locations, wh.stock_balances), allowMissingColumns=True)
-    type_names = {"long": "bigint", "int": "int", "string": "string"}
-    schema = StructType.fromDDL(", ".join(f"{n} {type_names[t]}" for n, t in _PROCESSED_SCHEMA))
-    return run_fold(stream, ["site_id"], ["_kind", "receipt_id", "receipt_line_id"], _receipt_walker(prefer_same), schema)
+    stream = work.unionByName(state_rows(wh.storage_locations, wh.stock_balances), allowMissingColumns=True)
+    return run_fold(stream, ["site_id"], ["_kind", "receipt_id", "receipt_line_id"], _receipt_walker(prefer_same), PLACED_SCHEMA)
+
+
+def waiting_receipts(receipts: DataFrame, receipt_ids: list[int] | None = None) -> DataFrame:
+    """Receipts whose status is exactly RECEIVED, all of them or those with the given ids."""
+    waiting = receipts.filter(F.col("status") == RECEIVED)
+    return waiting if receipt_ids is None else waiting.filter(F.col("receipt_id").isin(receipt_ids))
+
+
+def unstored_lines(heads: DataFrame, receipt_lines: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Lines of half-done receipts that were not put away yet.
+
+    A receipt stores its lines in id order, so its first lines are stored: as
+    many as there are different PRODUCT_STORED events for it in the log.
+    """
+    stored = (
+        event_log.filter((F.col("event_type") == E.PRODUCT_STORED) & (F.col("reference_type") == "RECEIPT"))
+        .groupBy(F.col("reference_id").alias("receipt_id"))
+        .agg(F.countDistinct("event_id").alias("_stored"))
+    )
+    lines = receipt_lines.join(heads.select("receipt_id"), "receipt_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("receipt_id").orderBy("receipt_line_id"))
+    return (
+        lines.withColumn("_place", place)
+        .join(stored, "receipt_id", "left")
+        .filter(F.col("_place") > F.coalesce("_stored", F.lit(0)))
+        .select(*receipt_lines.columns)
+    )
+
+
+def receipt_results(placed: DataFrame) -> DataFrame:
+    """One row per line with its location and its receipt's outcome.
+
+    The location is null when the line was not placed, or undone with its
+    receipt. The outcome is PROCESSED, FAILED or ERROR.
+    """
+    ends = placed.filter(F.col("receipt_status").isNotNull()).select("receipt_id", "receipt_status")
+    lines = placed.filter(F.col("receipt_status").isNull()).drop("receipt_status")
+    location = F.when(F.col("receipt_status") != ERROR, F.col("location_id"))
+    return lines.join(ends, "receipt_id").withColumn("location_id", location)
 
 
-def processed_receipts(wh: Warehouse, lines: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Receipt headers after processing, and the run's events.
+def receipt_outcomes(heads: DataFrame, placed: DataFrame) -> DataFrame:
+    """One row per processed receipt: its outcome and the line that stopped it.
 
-    A RECEIVED receipt becomes PROCESSED or FAILED (an error is stored as
-    FAILED); one without lines is PROCESSED. Events per receipt: start,
-    one PRODUCT_STORED per kept placement, then processed, failed or error.
+    A receipt without lines to place is PROCESSED.
     """
-    per_receipt = lines.groupBy("receipt_id").agg(F.first("receipt_status").alias("_outcome"))
-    heads = wh.receipts.join(per_receipt, "receipt_id", "left").withColumn(
-        "_outcome",
-        F.when(F.col("status") == RECEIVED, F.coalesce(F.col("_outcome"), F.lit(PROCESSED))),
+    ends = placed.filter(F.col("receipt_status").isNotNull()).select(
+        "receipt_id", F.col("receipt_status").alias("outcome"), F.col("receipt_line_id").alias("stopped_at"), "product_id"
     )
-    receipts = heads.withColumn(
-        "status", F.when(F.col("_outcome") == ERROR, FAILED).otherwise(F.coalesce(F.col("_outcome"), F.col("status")))
-    ).select(*wh.receipts.columns)
-    ran = heads.filter(F.col("_outcome").isNotNull())
-    ref = F.col("receipt_id")
-    start = ran.select(
-        "site_id", ref.alias("reference_id"), F.lit(E.PROCESS_START).alias("event_type"),
-        F.concat(F.lit("start receipt "), ref.cast("string")).alias("message"),
-        F.lit(0).alias("phase"), F.lit(0).cast("long").alias("line_no"),
+    return heads.select("receipt_id", "site_id").join(ends, "receipt_id", "left").fillna(PROCESSED, ["outcome"])
+
+
+def receipts_after(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Receipt headers with the status their outcome gives; an error is stored as FAILED."""
+    new = F.when(F.col("outcome") == ERROR, FAILED).otherwise(F.col("outcome"))
+    return (
+        receipts.join(outcomes.select("receipt_id", "outcome"), "receipt_id", "left")
+        .withColumn("status", F.coalesce(new, F.col("status")))
+        .select(*receipts.columns)
     )
-    stored = lines.filter(F.col("location_id").isNotNull()).select(
-        "site_id", ref.alias("reference_id"), F.lit(E.PRODUCT_STORED).alias("event_type"),
-        F.concat_ws("", F.lit("stored "), F.col("quantity").cast("string"), F.lit(" of product "),
-                    F.col("product_id").cast("string"), F.lit(" at location "),
-                    F.col("location_id").cast("string")).alias("message"),
-        F.lit(1).alias("phase"), F.col("receipt_line_id").alias("line_no"),
+
+
+def processing_events(outcomes: DataFrame, lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """The events of processed receipts, numbered after the log's largest id.
+
+    Per receipt, in id order: start, one PRODUCT_STORED per placed line, then
+    processed or failed. A receipt that ends in an error is undone together
+    with its events and gives only RECEIPT_ERROR. ``lines`` comes from
+    ``receipt_results``.
+    """
+    names = wh.products.select("product_id", "product_name")
+    ref, outcome = F.col("receipt_id"), F.col("outcome")
+    none = F.lit(None).cast("long")
+
+    def event(rows: DataFrame, phase: int, kind, line, location, *message) -> DataFrame:
+        return rows.select(
+            "site_id", kind.alias("event_type"), F.lit("RECEIPT").alias("reference_type"), ref.alias("reference_id"),
+            line.alias("receipt_line_id"), location.alias("location_id"),
+            F.substring(F.concat_ws("", *message), 1, E.MESSAGE_MAX).alias("message"), F.lit(phase).alias("phase"),
+        )
+
+    ended = outcomes.join(names, "product_id", "left")
+    start = event(outcomes.filter(outcome != ERROR), 0, F.lit(E.PROCESS_START), none, none, F.lit("start receipt "), ref)
+    stored = event(
+        lines.filter(F.col("location_id").isNotNull()).join(names, "product_id", "left"),
+        1, F.lit(E.PRODUCT_STORED), F.col("receipt_line_id"), F.col("location_id"),
+        F.lit("stored "), F.col("quantity"), F.lit(" of "), F.col("product_name"), F.lit(" at location "), F.col("location_id"),
     )
-    end_type = (
-        F.when(F.col("_outcome") == PROCESSED, E.RECEIPT_PROCESSED)
-        .when(F.col("_outcome") == FAILED, E.RECEIPT_FAILED)
-        .otherwise(E.RECEIPT_ERROR)
+    kind = (
+        F.when(outcome == PROCESSED, E.RECEIPT_PROCESSED).when(outcome == FAILED, E.RECEIPT_FAILED).otherwise(E.RECEIPT_ERROR)
     )
-    end = ran.select(
-        "site_id", ref.alias("reference_id"), end_type.alias("event_type"),
-        F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), ascii_lower("_outcome")).alias("message"),
-        F.lit(2).alias("phase"), F.lit(0).cast("long").alias("line_no"),
+    why = (
+        F.when(outcome == FAILED, F.concat(F.lit(" failed: no location for "), F.coalesce("product_name", F.lit("a product"))))
+        .when(outcome == ERROR, " error: a line has an unknown product or a quantity not above 0")
+        .otherwise(" processed")
     )
-    events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
-    numbered = dense_ids(events, ["reference_id", "phase", "line_no"], "event_id", start=next_id(wh.event_log, "event_id"))
-    numbered = numbered.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
-    return receipts, E.as_log(numbered)
+    end = event(ended, 2, kind, F.col("stopped_at"), none, F.lit("receipt "), ref, why)
+    numbered = dense_ids(
+        start.unionByName(stored).unionByName(end),
+        ["reference_id", "phase", "receipt_line_id"],
+        "event_id",
+        start=next_id(wh.event_log, "event_id"),
+    )
+    return numbered.drop("phase")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import pipe_join_sorted, storage_type
@@ -236,3 +236,25 @@ def receipt_backlog(receipts: DataFrame, receipt_lines: DataFrame, as_of: dt.dat
             F.floor(seconds / 86400).cast("long").alias("oldest_age_days"),
         )
     )
+
+
+def stock_movement_by_month(receipts: DataFrame, receipt_lines: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Units received and shipped per site, product and month, with the running net change.
+
+    Received are the lines of PROCESSED receipts, shipped those of COMPLETED
+    orders. Lines are summed per month before the running total, so its groups
+    have one row per month however busy a site is.
+    """
+
+    def monthly(heads: DataFrame, lines: DataFrame, key: str, date: str, status: str, name: str) -> DataFrame:
+        done = heads.filter(F.col("status") == status).select(key, "site_id", F.date_format(date, "yyyy-MM").alias("month"))
+        moved = lines.filter(F.col("quantity") > 0).select(key, "product_id", "quantity").join(done, key)
+        return moved.groupBy("site_id", "product_id", "month").agg(F.sum("quantity").alias(name))
+
+    received = monthly(receipts, receipt_lines, "receipt_id", "receipt_date", "PROCESSED", "received")
+    shipped = monthly(orders, order_lines, "order_id", "order_date", "COMPLETED", "shipped")
+    keys = ["site_id", "product_id", "month"]
+    net = F.col("received") - F.col("shipped")
+    upto = Window.partitionBy("site_id", "product_id").orderBy("month")
+    both = received.join(shipped, keys, "full").fillna(0, ["received", "shipped"])
+    return both.select(*keys, "received", "shipped", net.alias("net"), F.sum(net).over(upto).alias("net_to_date"))

@@ -23,6 +23,8 @@ from stockroom.operators import orders as O
 from stockroom.operators import reports as Rep
 from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
+from stockroom.operators import relocation as Move
+from stockroom.operators import replay as Replay
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
 from stockroom.operators import stock as S
@@ -335,28 +337,100 @@ def receive_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("file_name", "line_no", "site_id", "status", "location_id")
 
 
-def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process stored RECEIVED receipts; one row per processed receipt line."""
-    wh = _wh(spark, tables_dir)
+def _process(spark: SparkSession, wh: Warehouse, heads: DataFrame, lines: DataFrame,
+             base: str | None) -> tuple[DataFrame, DataFrame]:
+    """Put away lines of stored receipts; returns the line results and the run's events.
+
+    With a ``base`` the run's changes are written as a snapshot over it.
+    """
     scratch = Scratch(spark, "receipts")
-    lines = scratch(R.process_receipts(wh), "lines")
-    receipts, events = R.processed_receipts(wh, lines, AS_OF)
-    kept = lines.filter(F.col("location_id").isNotNull()).select(
-        "site_id", "product_id", "location_id", "quantity",
-        F.struct("receipt_id", "receipt_line_id").alias("run_key"),
-    )
+    placed = scratch(R.place_receipts(heads, lines, wh), "placed")
+    results, outcomes = R.receipt_results(placed), R.receipt_outcomes(heads, placed)
+    events = R.processing_events(outcomes, results, wh).withColumn("event_time", F.lit(AS_OF).cast("timestamp_ntz"))
+    if base is not None:
+        kept = results.filter(F.col("location_id").isNotNull()).select(
+            "site_id", "product_id", "location_id", "quantity",
+            F.struct("receipt_id", "receipt_line_id").alias("run_key"),
+        )
+        write_snapshot(
+            wh.replace(
+                receipts=R.receipts_after(wh.receipts, outcomes),
+                stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, kept)),
+                storage_locations=S.apply_used_capacity(wh.storage_locations, kept),
+            ),
+            f"{scratch.root}/snapshot",
+            ("receipts", "stock_balances", "storage_locations"),
+            base=base,
+            appended={"event_log": E.as_log(events)},
+        )
+    return results, events
+
+
+RECEIPT_RESULT = ("receipt_line_id", "receipt_id", "site_id", "receipt_status", "location_id")
+
+
+def process_receipts(spark: SparkSession, tables_dir: str, receipt_ids: list[int] | None = None) -> DataFrame:
+    """Process stored RECEIVED receipts, or only those with the given ids; one row per receipt line."""
+    wh = _wh(spark, tables_dir)
+    heads = R.waiting_receipts(wh.receipts, receipt_ids)
+    return _process(spark, wh, heads, wh.receipt_lines, f"tables:{tables_dir}")[0].select(*RECEIPT_RESULT)
+
+
+def process_receipts_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events of processing stored receipts, with their ids in the log."""
+    wh = _wh(spark, tables_dir)
+    _, events = _process(spark, wh, R.waiting_receipts(wh.receipts), wh.receipt_lines, None)
+    return events.select("event_id", "site_id", "event_type", "reference_type", "reference_id", "receipt_line_id",
+                         "location_id", "message")
+
+
+def resume_failed_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put away the lines that failed receipts left on the dock; one row per such line."""
+    wh = _wh(spark, tables_dir)
+    heads = wh.receipts.filter(F.col("status") == R.FAILED)
+    lines = R.unstored_lines(heads, wh.receipt_lines, wh.event_log)
+    return _process(spark, wh, heads, lines, f"tables:{tables_dir}")[0].select(*RECEIPT_RESULT)
+
+
+def relocate_misplaced_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move stock at the wrong temperature to where the putaway rule would place it."""
+    wh = _wh(spark, tables_dir)
+    scratch = Scratch(spark, "relocate")
+    moves = scratch(Move.relocate(wh.stock_balances, wh.products, wh.storage_locations), "moves")
     write_snapshot(
         wh.replace(
-            receipts=receipts,
-            stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, kept)),
-            storage_locations=S.apply_used_capacity(wh.storage_locations, kept),
+            stock_balances=Move.stock_after_moves(wh.stock_balances, moves),
+            storage_locations=Move.locations_after_moves(wh.storage_locations, moves),
         ),
         f"{scratch.root}/snapshot",
-        ("receipts", "stock_balances", "storage_locations"),
+        ("stock_balances", "storage_locations"),
         base=f"tables:{tables_dir}",
-        appended={"event_log": events},
     )
-    return lines.select("receipt_line_id", "receipt_id", "site_id", "receipt_status", "location_id")
+    return moves
+
+
+def location_fill_after_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's use after every day on which its site received deliveries."""
+    wh = _wh(spark, tables_dir)
+    placed = Scratch(spark, "location-fill")(Replay.placed_by_day(_lines(spark, tables_dir), wh), "placed")
+    return Replay.location_fill(placed, wh.storage_locations)
+
+
+def replay_site_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole period day by day: deliveries first, then the day's orders."""
+    wh = _wh(spark, tables_dir)
+    scratch = Scratch(spark, "replay")
+    placed = scratch(Replay.placed_by_day(_lines(spark, tables_dir), wh), "placed")
+    demand = scratch(O.order_demand(wh.customer_orders, wh.order_lines), "demand")
+    return Replay.site_days(placed, Replay.day_orders(placed, wh, demand), wh.stock_balances)
+
+
+def compare_direct_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PASS / FAIL of the direct job's status against what each line's sender expected."""
+    placed = R.receive_direct(_lines(spark, tables_dir), _wh(spark, tables_dir))
+    expected = F.col("expected_db_status")
+    result = F.when(F.col("status") == expected, "PASS").otherwise("FAIL")
+    return placed.select("file_name", "line_no", "test_id", "status", expected.alias("expected_status"), result.alias("result"))
 
 
 # ---------------------------------------------------------------------------
@@ -753,10 +827,21 @@ def receipt_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rep.receipt_backlog(wh.receipts, wh.receipt_lines, AS_OF)
 
 
+def stock_movement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units received and shipped per site, product and month, with the running net change."""
+    wh = _wh(spark, tables_dir)
+    return Rep.stock_movement_by_month(wh.receipts, wh.receipt_lines, wh.customer_orders, wh.order_lines)
+
+
 # ---------------------------------------------------------------------------
 # Audit log.
 
 
+def receipt_status_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts whose status disagrees with their events, with the status the events call for."""
+    return E.receipt_status_repair(read_table(spark, tables_dir, "receipts"), read_table(spark, tables_dir, "event_log"))
+
+
 def search_events(spark: SparkSession, tables_dir: str, term: str | None = "stock") -> DataFrame:
     """Events matching a term, newest first."""
     return E.search_events(read_table(spark, tables_dir, "event_log"), term)

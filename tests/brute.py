@@ -114,16 +114,33 @@ def rejected_deliveries(root: str) -> set:
 
 def process_receipts(root: str) -> dict:
     """receipt_line_id -> (receipt_status, location_id)."""
+    return run_receipts(root, "RECEIVED")[0]
+
+
+def stored_counts(root: str) -> dict:
+    """receipt_id -> lines that the log says were stored."""
+    log = table(root, "event_log")
+    stored = log[(log.event_type == "PRODUCT_STORED") & (log.reference_type == "RECEIPT")]
+    return stored.groupby("reference_id").event_id.nunique().to_dict()
+
+
+def run_receipts(root: str, run_status: str, stored: dict | None = None) -> tuple[dict, dict, list]:
+    """Process receipts of one status, without the first ``stored`` lines of each.
+
+    Returns receipt_line_id -> (receipt_status, location_id), receipt_id ->
+    (status, line that stopped it), and (site, product, location, quantity) of
+    what stays stored.
+    """
     products = table(root, "products")
     catalogue = dict(zip(products.product_id, products.requires_refrigeration))
     state = Site(root)
     receipts = table(root, "receipts")
-    receipts = receipts[receipts.status == "RECEIVED"].sort_values("receipt_id")
+    receipts = receipts[receipts.status == run_status].sort_values("receipt_id")
     lines = table(root, "receipt_lines").sort_values("receipt_line_id")
-    out = {}
+    out, outcomes, kept = {}, {}, []
     for rec in receipts.itertuples():
-        mine = lines[lines.receipt_id == rec.receipt_id]
-        status, placed, rows = "PROCESSED", [], []
+        mine = lines[lines.receipt_id == rec.receipt_id].iloc[(stored or {}).get(rec.receipt_id, 0) :]
+        status, placed, rows, stopped = "PROCESSED", [], [], None
         for ln in mine.itertuples():
             loc = None
             if status == "PROCESSED":
@@ -133,17 +150,84 @@ def process_receipts(root: str) -> dict:
                         state.free[p_loc] += p_qty
                         if not had:
                             state.holds[p_loc].discard(p_prod)
-                    rows = [(r[0], None) for r in rows]
+                    rows, placed = [(r[0], None) for r in rows], []
                 else:
                     loc = state.choose(rec.site_id, catalogue[ln.product_id], ln.product_id, ln.quantity)
                     if loc is None:
-                        status = "FAILED"
+                        status, stopped = "FAILED", ln.receipt_line_id
                     else:
                         placed.append((loc, ln.product_id, ln.quantity, ln.product_id in state.holds[loc]))
                         state.place(loc, ln.product_id, ln.quantity)
             rows.append((ln.receipt_line_id, loc))
+        outcomes[rec.receipt_id] = status, stopped
+        kept += [(rec.site_id, product, loc, quantity) for loc, product, quantity, _ in placed]
         for lid, loc in rows:
             out[lid] = (status, loc)
+    return out, outcomes, kept
+
+
+def relocate(root: str) -> dict:
+    """inventory_id -> (from, to) of stock at the wrong temperature."""
+    products, state, out = table(root, "products"), Site(root), {}
+    catalogue = dict(zip(products.product_id, products.requires_refrigeration))
+    for r in table(root, "stock_balances").sort_values("inventory_id").itertuples():
+        flags = catalogue.get(r.product_id), state.flag.get(r.location_id)
+        if r.quantity <= 0 or set(flags) != {"Y", "N"}:
+            continue
+        to = state.choose(state.site[r.location_id], flags[0], r.product_id, r.quantity)
+        if to is not None:
+            state.free[r.location_id] += r.quantity
+            state.place(to, r.product_id, r.quantity)
+        out[r.inventory_id] = r.location_id, to
+    return out
+
+
+def replay_site_days(root: str) -> dict:
+    """(site_id, day) -> placed, completed, failed, error, shipped, closing stock."""
+    products, state = table(root, "products"), Site(root)
+    catalogue = dict(zip(products.product_id, products.requires_refrigeration))
+    rejected = rejected_deliveries(root)
+    stock = table(root, "stock_balances").groupby(["site_id", "product_id"]).quantity.sum().to_dict()
+    closing: dict = {}
+    for (site, _), quantity in stock.items():
+        closing[site] = closing.get(site, 0) + quantity
+    orders = table(root, "customer_orders")
+    orders = orders[orders.status == "RECEIVED"].sort_values("order_id")
+    lines = dict(list(table(root, "order_lines").groupby("order_id")))
+    work: dict = {}
+    for line in lines_in_order(root):
+        work.setdefault((line["received_at"].date(), line["site_id"]), ([], []))[0].append(line)
+    for order in orders.itertuples():
+        work.setdefault((order.order_date.date(), order.site_id), ([], []))[1].append(order.order_id)
+    out = {}
+    for (day, site), (delivered, ordered) in sorted(work.items()):
+        placed, shipped, n = 0, 0, {"COMPLETED": 0, "FAILED": 0, "ERROR": 0}
+        for line in delivered:
+            if validate(line, catalogue) is not None or line["file_name"] in rejected:
+                continue
+            product, quantity = whole(line["product_id"]), whole(line["quantity"])
+            location = state.choose(site, catalogue[product], product, quantity)
+            if location is not None:
+                state.place(location, product, quantity)
+                stock[site, product] = stock.get((site, product), 0) + quantity
+                placed += quantity
+        for order in ordered:
+            mine = lines.get(order)
+            if mine is None:
+                n["COMPLETED"] += 1
+            elif mine.quantity.isna().any() or (mine.quantity <= 0).any():
+                n["ERROR"] += 1
+            else:
+                need = mine.groupby("product_id").quantity.sum().to_dict()
+                if any(q > stock.get((site, p), 0) for p, q in need.items()):
+                    n["FAILED"] += 1
+                    continue
+                n["COMPLETED"] += 1
+                for p, q in need.items():
+                    stock[site, p] -= q
+                    shipped += int(q)
+        closing[site] = closing.get(site, 0) + placed - shipped
+        out[site, day] = (placed, *n.values(), shipped, closing[site])
     return out
 
 
