@@ -62,19 +62,24 @@ def skipped_line_events(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def receipt_events(outcomes: DataFrame, headers: DataFrame) -> DataFrame:
+def receipt_events(outcomes: DataFrame, headers: DataFrame, numbered: bool = True) -> DataFrame:
     """Start, one PRODUCT_STORED per placed line, then RECEIPT_PROCESSED.
 
     ``seq`` numbers a receipt's events 1, 2, ...; placed lines follow in
-    line_no order.
+    line_no order. The log does not store it and orders events by phase and
+    line, so a run that only appends them leaves the numbers out.
     """
     receipts = headers.filter(F.col("receipt_id").isNotNull())
-    # Numbered by range partitions rather than a per-file window, so a
-    # delivery with very many placed lines does not become one task.
-    stored = dense_ids_within(
-        outcomes.filter(F.col("status") == "PROCESSED"), ["file_name"], ["line_no"], "_pos"
-    ).withColumn("seq", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    n_stored = stored.groupBy("file_name").agg(F.count("*").alias("_n"))
+    stored = outcomes.filter(F.col("status") == "PROCESSED")
+    if numbered:
+        # Numbered by range partitions rather than a per-file window, so a
+        # delivery with very many placed lines does not become one task.
+        stored = dense_ids_within(stored, ["file_name"], ["line_no"], "_pos").withColumn("seq", (F.col("_pos") + 1).cast("int"))
+        n_stored = stored.groupBy("file_name").agg(F.count("*").alias("_n"))
+        receipts = receipts.join(n_stored, "file_name", "left")
+        last = (F.coalesce(F.col("_n"), F.lit(0)) + 2).cast("int")
+    else:
+        stored, last = stored.withColumn("seq", F.lit(0)), F.lit(0)
     ref = F.col("receipt_id")
     start = receipts.select(
         "file_name",
@@ -111,20 +116,17 @@ def receipt_events(outcomes: DataFrame, headers: DataFrame) -> DataFrame:
         "received_at",
         F.lit(PHASE_STORED).alias("phase"),
     )
-    end = (
-        receipts.join(n_stored, "file_name", "left")
-        .select(
-            "file_name",
-            (F.coalesce(F.col("_n"), F.lit(0)) + 2).cast("int").alias("seq"),
-            "site_id",
-            F.lit(RECEIPT_PROCESSED).alias("event_type"),
-            ref.alias("reference_id"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.lit(None).cast("long").alias("location_id"),
-            _message(F.lit("receipt "), ref.cast("string"), F.lit(" processed")).alias("message"),
-            "received_at",
-            F.lit(PHASE_END).alias("phase"),
-        )
+    end = receipts.select(
+        "file_name",
+        last.alias("seq"),
+        "site_id",
+        F.lit(RECEIPT_PROCESSED).alias("event_type"),
+        ref.alias("reference_id"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("long").alias("location_id"),
+        _message(F.lit("receipt "), ref.cast("string"), F.lit(" processed")).alias("message"),
+        "received_at",
+        F.lit(PHASE_END).alias("phase"),
     )
     return start.unionByName(stored_events).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
 

@@ -141,7 +141,9 @@ class InboundRun:
     def new_events(self) -> DataFrame:
         """Skip and receipt events with ids after the log's largest id."""
         return E.number_events(
-            self.skip_events().unionByName(self.receipt_events(), allowMissingColumns=True),
+            self.skip_events().unionByName(
+                E.receipt_events(self.outcomes, self.headers, numbered=False), allowMissingColumns=True
+            ),
             self.wh.event_log,
             self.as_of,
         )
