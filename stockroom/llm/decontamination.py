@@ -35,7 +35,6 @@ TABLE_BITS = 24
 _BUCKET_BITS = 15  # bits in one row of Spark's bitmap aggregates
 
 _BASE = 0x9E3779B97F4A7C15  # an arbitrary odd number for the rolling hash
-_MASK = (1 << 64) - 1
 
 # Scripts without spaces between words (Thai, Lao, Tibetan, Burmese, Khmer,
 # Chinese, Japanese), whose characters count as words, and their punctuation.
@@ -63,58 +62,105 @@ def _seeds(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _item_seeds(words: np.ndarray, min_words: int) -> np.ndarray:
-    return np.unique(_seeds(words, max(1, min(min_words, len(words)))))
-
-
-def tiles(doc: list[int], at: list[int], item: list[int], min_words: int) -> list[tuple[int, int, int]]:
+    """The seeds of an item, one for each place."""
+    return _seeds(words, max(1, min(min_words, len(words))))
+
+
+class _Windows:
+    """Rolling hashes of the runs of free words in one text, for any length."""
+
+    def __init__(self, words: np.ndarray, breaks: np.ndarray):
+        up = np.full(len(words) + 1, _BASE, dtype=np.uint64)
+        down = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
+        up[0] = down[0] = 1
+        self.down = np.multiply.accumulate(down)
+        terms = words * np.multiply.accumulate(up)[:-1]
+        self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        self.words = words
+        self.free = np.ones(len(words), dtype=bool)
+        self.breaks = breaks  # whether a word does not follow the one before it
+        self._measure()
+
+    def _measure(self) -> None:
+        """For each word, how many free words stand in a row from there."""
+        stops = self.breaks | ~self.free
+        stops[1:] |= ~self.free[:-1]
+        ends = np.append(np.flatnonzero(stops), len(stops))
+        at = np.arange(len(stops))
+        self.room = np.where(self.free, ends[np.searchsorted(ends, at, side="right")] - at, 0)
+
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all windows of free words."""
+        start = np.flatnonzero(self.room >= length)
+        return start, (self.sums[start + length] - self.sums[start]) * self.down[start]
+
+    def mark(self, starts: list[int], length: int) -> None:
+        for start in starts:
+            self.free[start : start + length] = False
+        self._measure()
+
+
+def _mark_longest(doc: _Windows, item: _Windows, length: int) -> list[tuple[int, int]]:
+    """Pair equal windows of one length, leftmost first, so that none overlap."""
+    starts, hashes = item.of(length)
+    waiting: dict[int, list[int]] = {}
+    for j, value in zip(starts.tolist()[::-1], hashes.tolist()[::-1], strict=True):
+        waiting.setdefault(value, []).append(j)
+    taken = np.zeros(len(item.words), dtype=bool)
+    starts, hashes = doc.of(length)
+    shared = np.isin(hashes, item.of(length)[1])
+    pairs, reach = [], 0
+    for i, value in zip(starts[shared].tolist(), hashes[shared].tolist(), strict=True):
+        if i < reach:
+            continue
+        places = waiting.get(value)
+        # A place of the item that is taken stays taken.
+        while places and (taken[places[-1]] or taken[places[-1] + length - 1]):
+            places.pop()
+        if places and np.array_equal(doc.words[i : i + length], item.words[places[-1] : places[-1] + length]):
+            j = places.pop()
+            taken[j : j + length] = True
+            pairs.append((i, j))
+            reach = i + length
+        if not places:
+            waiting.pop(value, None)
+            if not waiting:
+                break
+    doc.mark([i for i, _ in pairs], length)
+    item.mark([j for _, j in pairs], length)
+    return pairs
+
+
+def tiles(doc: Sequence[int], at: Sequence[int], item: Sequence[int], min_words: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (document word, item word, length) of each tile.
 
     ``at`` gives the place of each document word, since ``doc`` may leave
-    words out. In each round a rolling hash runs over the unmarked words of
-    both sides, matches grow as far as they can, and the longest are marked
-    (leftmost first among equals). It ends when no match is left.
+    words out. Each round finds the longest passage that unmarked words of both
+    sides share, by halving the lengths in question and comparing rolling
+    hashes, and marks all such passages (leftmost first). It ends when none is
+    left. A round takes time in proportion to the two lengths, also when one
+    word fills both texts.
     """
-    free_doc, free_item = [True] * len(doc), [True] * len(item)
-    drop = pow(_BASE, min_words, 1 << 64)
-
-    def rolling(values: list[int], free: list[bool], places: list[int] | None) -> Iterator[tuple[int, int]]:
-        value = run = 0
-        for i, word in enumerate(values):
-            if not free[i]:
-                value = run = 0
-                continue
-            if places and run and places[i] != places[i - 1] + 1:
-                value = run = 0
-            value, run = (value * _BASE + word) & _MASK, run + 1
-            if run > min_words:
-                value = (value - values[i - min_words] * drop) & _MASK
-            if run >= min_words:
-                yield i - min_words + 1, value
-
-    found = []
+    if not len(doc) or not len(item):
+        return []
+    at = np.asarray(at, dtype=np.int64)
+    left = _Windows(np.asarray(doc, dtype=np.uint64), np.concatenate([[True], np.diff(at) != 1]))
+    right = _Windows(np.asarray(item, dtype=np.uint64), np.arange(len(item)) == 0)
+    found, most = [], len(item)
     while True:
-        by_hash: dict[int, list[int]] = {}
-        for j, value in rolling(item, free_item, None):
-            by_hash.setdefault(value, []).append(j)
-        longest, matches = min_words, []
-        for i, value in rolling(doc, free_doc, at) if by_hash else ():
-            for j in by_hash.get(value, ()):
-                n = 0
-                while (
-                    i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]
-                    and free_doc[i + n] and free_item[j + n] and at[i + n] == at[i] + n
-                ):
-                    n += 1
-                if n > longest:
-                    longest, matches = n, []
-                if n == longest:
-                    matches.append((i, j))
-        if not matches:
+        low, most = min_words - 1, min(most, int(left.room.max()), int(right.room.max()))
+        high = most
+        while low < high:  # the longest length with a common window lies in low..high
+            middle = (low + high + 1) // 2
+            if np.isin(right.of(middle)[1], left.of(middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low < min_words:
             return sorted(found)
-        for i, j in matches:
-            if all(free_doc[i : i + longest]) and all(free_item[j : j + longest]):
-                free_doc[i : i + longest] = free_item[j : j + longest] = [False] * longest
-                found.append((at[i], j, longest))
+        pairs = _mark_longest(left, right, low)
+        found += [(int(at[i]), j, low) for i, j in pairs]
+        most = low if pairs else low - 1  # equal hashes of different words end a length
 
 
 def _seed_table(seeds: DataFrame) -> np.ndarray:
@@ -194,7 +240,14 @@ def find_benchmark_items(
             item_text_col,
         ).select(F.col(item_col).alias("_item"), F.col("words").alias("_item_words"), "seeds")
     )
-    keys = items.select("_item", F.xxhash64("_item", "_item_words").alias("_item_key"), F.explode("seeds").alias("seed"))
+    # Tiles that cover enough words hold at least one seed for every min_words of them.
+    covered = F.ceil(F.lit(coverage) * F.size("_item_words") - 1e-6)
+    needed = F.ceil(covered / F.greatest(F.lit(1), F.least(F.size("_item_words"), F.lit(min_words))))
+    keys = (
+        items.select("_item", "_item_words", needed.alias("_needed"), F.explode("seeds").alias("seed"))
+        .groupBy(F.xxhash64("_item", "_item_words").alias("_item_key"), "seed", "_needed")
+        .agg(F.count("*").alias("_places"))
+    )
     length = F.least(F.size("_item_words"), F.lit(min_words))
     sizes = sorted({min_words, *(r[0] for r in items.select(length).distinct().collect())} - {0})
     parts = saved(
@@ -205,9 +258,11 @@ def find_benchmark_items(
     )
     pairs = (
         parts.select("_doc_key", F.explode("seeds").alias("seed"))
-        .join(keys.select("_item_key", "seed").distinct(), "seed")
+        .join(keys, "seed")
+        .groupBy("_doc_key", "_item_key", "_needed")
+        .agg(F.sum("_places").alias("_places"))
+        .where("_places >= _needed")
         .select("_doc_key", "_item_key")
-        .distinct()
     )
     both = pairs.join(
         parts.select("_doc_key", "_doc", "words", "places").dropDuplicates(["_doc_key"]), "_doc_key"
@@ -226,7 +281,8 @@ def find_benchmark_items(
         for batch in batches:
             shares, spans = [], []
             for words, places, item in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
-                own = tiles([w & _MASK for w in words], places, [w & _MASK for w in item], min(min_words, len(item)))
+                doc_words, item_words = (np.array(side, dtype=np.int64).view(np.uint64) for side in (words, item))
+                own = tiles(doc_words, places, item_words, min(min_words, len(item)))
                 shares.append(sum(n for _, _, n in own) / len(item))
                 spans.append([{"doc_word": i, "item_word": j, "length": n} for i, j, n in own])
             columns = [pa.array(shares, kinds.field(2).type), pa.array(spans, kinds.field(3).type)]

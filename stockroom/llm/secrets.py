@@ -22,6 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Random letters and digits take 1.3 to 1.9 characters a token, words over 3.
 MAX_CHARS_PER_TOKEN = 2.2
+# Without digits the two lie closer: random letters take up to 1.8, made-up words 1.9.
+MAX_LETTERS_PER_TOKEN = 1.8
 MIN_LENGTH = 20
 
 # Kinds in the order in which spans with the same start are listed.
@@ -34,6 +36,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
 
+_LETTERS = re.compile(rf"[A-Za-z]{{{MIN_LENGTH},}}")
+
 # Forms that look random but are no secrets: digests (MD5 to SHA-512), UUIDs,
 # plain numbers and dates, and names made of words and short numbers.
 _DIGEST = re.compile(r"(?:(?:md5|sha\d*)[-_=]?)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
@@ -62,9 +66,11 @@ def tokenizer(ranks_file: bytes):
 
 def looks_random(text: str, encoding) -> bool:
     """Whether a run of key characters is a random string of no known form."""
-    if not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text):
+    if _DIGEST.fullmatch(text):
         return False
-    if _DIGEST.fullmatch(text) or _IDENTIFIER.fullmatch(text):
+    if any(len(part) <= MAX_LETTERS_PER_TOKEN * len(encoding.encode_ordinary(part)) for part in _LETTERS.findall(text)):
+        return True
+    if not re.search(r"[0-9]", text) or _IDENTIFIER.fullmatch(text):
         return False
     return len(text) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(text))
 

@@ -10,7 +10,7 @@ import xxhash
 
 from stockroom.llm import simhash
 from stockroom.llm.components import connected_components
-from stockroom.llm.decontamination import drop_contaminated, find_benchmark_items
+from stockroom.llm.decontamination import drop_contaminated, find_benchmark_items, tiles
 from tests.llm.tables import by_id, documents
 
 
@@ -117,3 +117,10 @@ def test_short_and_unspaced_benchmark_items(spark):
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = find_benchmark_items(documents(spark, texts), table).collect()
     assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)}
+
+
+def test_tiling_of_repetitive_texts():
+    """One word filling both texts takes time in proportion to their lengths."""
+    assert tiles([7] * 100_000, range(100_000), [7] * 1_000, 5) == [(0, 0, 1_000)]
+    assert tiles([1, 2] * 30_000, range(60_000), [2, 1] * 400, 5) == [(1, 0, 800)]
+    assert tiles([], [], [1, 2], 1) == tiles([1], [0], [], 1) == []
