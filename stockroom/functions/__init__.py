@@ -8,7 +8,8 @@ from stockroom.functions.columns import (
     pipe_join_sorted,
     storage_type,
     trim_ws,
+    whole_days,
     whole_number,
 )
 
-__all__ = ["ascii_lower", "ascii_upper", "blank_to_null", "is_blank", "pipe_join_sorted", "storage_type", "trim_ws", "whole_number"]
+__all__ = ["ascii_lower", "ascii_upper", "blank_to_null", "is_blank", "pipe_join_sorted", "storage_type", "trim_ws", "whole_days", "whole_number"]

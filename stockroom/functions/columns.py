@@ -70,3 +70,14 @@ def ascii_lower(col: Column | str) -> Column:
 def ascii_upper(col: Column | str) -> Column:
     """Upper-case a-z only; see ``ascii_lower``."""
     return F.translate(col, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def whole_days(start: Column | str, end: Column | str) -> Column:
+    """Days from one zone-free time to another, rounded down.
+
+    The times are subtracted as they are, so a change of daylight saving in the
+    session's time zone does not count.
+    """
+    start, end = _col(start), _col(end)
+    days = F.extract(F.lit("DAY"), end - start)
+    return (days - F.when(start + F.make_dt_interval(days=days) > end, 1).otherwise(0)).cast("long")

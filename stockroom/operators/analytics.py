@@ -92,10 +92,12 @@ def late_delivery_files(lines: DataFrame) -> DataFrame:
         F.min("received_at").alias("received_at"),
         F.countDistinct("line_no").alias("n_lines"),
     )
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("delivered_at").cast("timestamp"))
+    # Both times are without zone and subtracted as they are.
+    delay = F.col("received_at") - F.col("delivered_at")
+    hours = F.extract(F.lit("DAY"), delay) * 24 + F.extract(F.lit("HOUR"), delay)
     return (
-        per.filter(micros > 24 * 3600 * 1_000_000)
-        .withColumn("delay_hours", F.floor(micros / (3600 * 1_000_000)).cast("long"))
+        per.filter(delay > F.make_dt_interval(hours=F.lit(24)))
+        .withColumn("delay_hours", hours.cast("long"))
         .select("file_name", "site_id", "delivered_at", "received_at", "delay_hours", "n_lines")
     )
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import pipe_join_sorted, storage_type
+from stockroom.functions import pipe_join_sorted, storage_type, whole_days
 from stockroom.operators.ids import dense_ids
 
 
@@ -224,7 +224,6 @@ def receipt_backlog(receipts: DataFrame, receipt_lines: DataFrame, as_of: dt.dat
     waiting = receipts.filter(F.col("status") == "RECEIVED").select("receipt_id", "site_id", "receipt_date")
     per = receipt_lines.groupBy("receipt_id").agg(F.count("*").alias("_n"), F.sum("quantity").alias("_u"))
     oldest = F.min("receipt_date")
-    seconds = F.lit(as_of).cast("timestamp_ntz").cast("timestamp").cast("long") - oldest.cast("timestamp").cast("long")
     return (
         waiting.join(per, "receipt_id", "left")
         .groupBy("site_id")
@@ -233,8 +232,8 @@ def receipt_backlog(receipts: DataFrame, receipt_lines: DataFrame, as_of: dt.dat
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce(F.sum("_u"), F.lit(0)).cast("long").alias("units"),
             oldest.alias("oldest"),
-            F.floor(seconds / 86400).cast("long").alias("oldest_age_days"),
         )
+        .withColumn("oldest_age_days", whole_days("oldest", F.lit(as_of).cast("timestamp_ntz")))
     )
 
 

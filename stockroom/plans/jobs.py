@@ -205,15 +205,19 @@ def location_state_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Receiving.
 
 
-def _receive(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> tuple[R.InboundRun, Scratch]:
+def _receive(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+             prefer_same: bool = True) -> tuple[R.InboundRun, Scratch]:
     scratch = Scratch(spark, "receive")
-    run = R.receive(_lines(spark, tables_dir), _wh(spark, tables_dir), as_of, materialize=scratch)
+    run = R.receive(_lines(spark, tables_dir), _wh(spark, tables_dir), as_of, prefer_same, materialize=scratch)
     return run, scratch
 
 
-def receive_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Main inbound job; writes the changed tables and returns line outcomes."""
-    run, scratch = _receive(spark, tables_dir)
+def receive_deliveries(spark: SparkSession, tables_dir: str, prefer_same: bool = True) -> DataFrame:
+    """Main inbound job; writes the changed tables and returns line outcomes.
+
+    ``prefer_same`` puts goods where the same product already lies, if they fit.
+    """
+    run, scratch = _receive(spark, tables_dir, prefer_same=prefer_same)
     run.write(f"{scratch.root}/snapshot", base=f"tables:{tables_dir}")
     return R.outcome_table(run)
 
@@ -703,6 +707,11 @@ def read_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.read_master_csv(read_table(spark, tables_dir, "location_updates"))
 
 
+def read_product_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product master rows by position, typed, blank keys skipped."""
+    return M.read_product_csv(read_table(spark, tables_dir, "product_updates"))
+
+
 # ---------------------------------------------------------------------------
 # Constraint checks.
 
@@ -862,12 +871,12 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changes_since(spark: SparkSession, tables_dir: str, mark: int | None = None) -> DataFrame:
     """Receipts above a mark with their lines.
 
-    Without a mark, the mark is the median receipt id, so the newer half of
-    the receipts is reported.
+    Without a mark, the mark is the middle of the receipt ids' range.
     """
     wh = _wh(spark, tables_dir)
     if mark is None:
-        mark = int(wh.receipts.agg(F.percentile_approx("receipt_id", 0.5, 10000)).first()[0] or 0)
+        first, last = wh.receipts.agg(F.min("receipt_id"), F.max("receipt_id")).first()
+        mark = ((first or 0) + (last or 0)) // 2
     return E.changes_since(wh.receipts, wh.receipt_lines, wh.products, mark)
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: deliveries received as their files land."""
 
-from stockroom.streaming.deliveries import receive_stream, stream_outcomes
+from stockroom.streaming.deliveries import receive_stream, stream_outcomes, stream_state
 
-__all__ = ["receive_stream", "stream_outcomes"]
+__all__ = ["receive_stream", "stream_outcomes", "stream_state"]

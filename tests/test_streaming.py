@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from stockroom.operators import receiving as R
 from stockroom.plans import jobs
+from stockroom.plans.warehouse import read_warehouse
 from stockroom.sources.tables import read_table
-from stockroom.streaming import receive_stream, stream_outcomes
+from stockroom.streaming import deliveries, receive_stream, stream_outcomes, stream_state
 
 
 def land(df, folder, stamp):
@@ -39,3 +41,38 @@ def test_resume_and_relanded_file_match_one_batch_run(spark, small_dir, tmp_path
     assert 0 < first_rows < len(batch)
     assert stream_outcomes(spark, state).count() == len(batch)
     assert streamed == batch
+
+
+def test_history_is_read_from_few_folders(spark, small_dir, tmp_path, monkeypatch):
+    """Many small batches leave what one batch run leaves, and few folders to read."""
+    monkeypatch.setattr(deliveries, "MERGED", 2)
+    lines = read_table(spark, small_dir, "delivery_lines")
+    days = [r[0] for r in lines.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    step, state = len(days) // 5 + 1, str(tmp_path / "state")
+    for batch_id, start in enumerate(range(0, len(days), step)):
+        part = lines.filter(F.to_date("received_at").isin(days[start : start + step]))
+        deliveries.receive_batch(spark, part, batch_id, small_dir, state, R.DEFAULT_AS_OF)
+    assert batch_id == 4
+    assert deliveries.history(deliveries.committed_deltas(spark, state)) == [(0, 4), (4, 1)]
+
+    after, batch = stream_state(spark, small_dir, state), R.receive(lines, read_warehouse(spark, small_dir)).apply()
+
+    def rows(df, *columns) -> list:
+        return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+
+    # Ids differ, since each batch numbers its own rows.
+    assert rows(after.stock_balances, "site_id", "product_id", "location_id", "quantity") == rows(
+        batch.stock_balances, "site_id", "product_id", "location_id", "quantity"
+    )
+    assert rows(after.storage_locations, "*") == rows(batch.storage_locations, "*")
+    assert rows(after.receipts, "site_id", "supplier_name", "status") == rows(batch.receipts, "site_id", "supplier_name", "status")
+    assert rows(after.receipt_lines, "site_id", "product_id", "quantity") == rows(batch.receipt_lines, "site_id", "product_id", "quantity")
+    assert after.receipts.select("receipt_id").distinct().count() == after.receipts.count()
+    assert after.event_log.count() == batch.event_log.count()
+
+
+def test_history_covers_each_batch_once():
+    deltas = [(b, 1) for b in range(11)] + [(0, 2), (2, 2), (4, 2), (6, 2), (8, 2), (0, 4), (4, 4), (0, 8)]
+    assert deliveries.history(deltas) == [(0, 8), (8, 2), (10, 1)]
+    assert deliveries.history(deltas, before=7) == [(0, 4), (4, 2), (6, 1)]
+    assert deliveries.history([]) == []
