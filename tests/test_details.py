@@ -12,7 +12,7 @@ from stockroom.operators import analytics, reports
 from stockroom.operators.master_data import merge_locations, read_product_csv
 from stockroom.plans import jobs
 from stockroom.plans.warehouse import read_warehouse
-from stockroom.sources.files import CSV_OPTIONS
+from stockroom.sources.files import CSV_OPTIONS, read_delivery_files
 from tests import brute
 
 
@@ -106,3 +106,27 @@ def test_product_file_rows(spark):
     assert [tuple(r) for r in rows] == [
         ("p.csv", 1, 1, 7, " Oat, rolled", "Y", None), ("p.csv", 3, 2, None, '"Rye"', "x", None), ("q.csv", 5, 1, None, None, None, "KG"),
     ]
+
+
+def test_delivery_files_by_position(spark, tmp_path):
+    """Made-up files in three layouts; a header may say anything."""
+    files = {
+        "a.csv": "x,x,x,x,x,x,x,x\nT1,Sup,7,Y,5,0,PROCESSED,one, two, three\r\n,no id,7,Y,5,0,P,skipped\nT2,,,,,,,\n",
+        "b.csv": 'a,b,c,d,e,f,g\nT1,7,Y,5,1,SKIPPED,"quoted", text\n',
+        "c.csv": "a,b,c,d,e\n" + "".join(f"T{i},{i},1,P,line {i}\n" for i in range(2000)),
+    }
+    for name, text in files.items():
+        (tmp_path / f"file_name={name}").mkdir()
+        (tmp_path / f"file_name={name}" / "part.csv").write_text(text, newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # reads the long file in parts
+    try:
+        rows = [tuple(r) for r in read_delivery_files(spark, str(tmp_path)).orderBy("file_name", "file_order").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows[:3] == [
+        ("a.csv", 1, 8, "T1", "Sup", "7", "Y", "5", 0, "PROCESSED", "one, two, three"),
+        ("a.csv", 2, 8, "T2", *[None] * 7),
+        ("b.csv", 1, 7, "T1", None, "7", "Y", "5", 1, "SKIPPED", '"quoted", text'),
+    ]
+    assert rows[3:] == [("c.csv", i + 1, 5, f"T{i}", None, str(i), None, "1", None, "P", f"line {i}") for i in range(2000)]
