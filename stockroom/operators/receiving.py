@@ -515,8 +515,15 @@ def waiting_receipts(receipts: DataFrame, receipt_ids: list[int] | None = None)
     return waiting if receipt_ids is None else waiting.filter(F.col("receipt_id").isin(receipt_ids))
 
 
-def unstored_lines(heads: DataFrame, receipt_lines: DataFrame, event_log: DataFrame) -> DataFrame:
-    """Lines of half-done receipts that were not put away yet.
+def receipts_with(receipts: DataFrame, receipt_lines: DataFrame, goods: DataFrame) -> DataFrame:
+    """Waiting receipts that hold units of the given goods (site_id and product_id)."""
+    waiting = waiting_receipts(receipts)
+    lines = receipt_lines.filter(F.col("quantity") > 0).drop("site_id").join(waiting.select("receipt_id", "site_id"), "receipt_id")
+    return waiting.join(lines.join(goods, ["site_id", "product_id"], "left_semi"), "receipt_id", "left_semi")
+
+
+def _with_stored(lines: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Receipt lines with ``_is_stored``, as the log tells it for half-done receipts.
 
     A receipt stores its lines in id order, so its first lines are stored: as
     many as there are different PRODUCT_STORED events for it in the log.
@@ -526,14 +533,28 @@ def unstored_lines(heads: DataFrame, receipt_lines: DataFrame, event_log: DataFr
         .groupBy(F.col("reference_id").alias("receipt_id"))
         .agg(F.countDistinct("event_id").alias("_stored"))
     )
-    lines = receipt_lines.join(heads.select("receipt_id"), "receipt_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("receipt_id").orderBy("receipt_line_id"))
-    return (
-        lines.withColumn("_place", place)
-        .join(stored, "receipt_id", "left")
-        .filter(F.col("_place") > F.coalesce("_stored", F.lit(0)))
-        .select(*receipt_lines.columns)
-    )
+    known = lines.withColumn("_place", place).join(stored, "receipt_id", "left")
+    return known.withColumn("_is_stored", F.col("_place") <= F.coalesce("_stored", F.lit(0)))
+
+
+def unstored_lines(heads: DataFrame, receipt_lines: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Lines of half-done receipts that were not put away yet."""
+    lines = receipt_lines.join(heads.select("receipt_id"), "receipt_id", "left_semi")
+    return _with_stored(lines, event_log).filter(~F.col("_is_stored")).select(*receipt_lines.columns)
+
+
+def stored_lots(receipts: DataFrame, receipt_lines: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Receipt lines that were put away, with the site and date of their receipt.
+
+    All lines of PROCESSED receipts, and those that FAILED receipts stored before
+    they failed.
+    """
+    heads = receipts.select("receipt_id", "site_id", "receipt_date", "status", "supplier_name")
+    lines = receipt_lines.drop("site_id")
+    whole = lines.join(heads.filter(F.col("status") == PROCESSED), "receipt_id")
+    half = _with_stored(lines.join(heads.filter(F.col("status") == FAILED), "receipt_id"), event_log).filter("_is_stored")
+    return whole.unionByName(half.select(*whole.columns)).filter(F.col("quantity") > 0)
 
 
 def receipt_results(placed: DataFrame) -> DataFrame:

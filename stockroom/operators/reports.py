@@ -257,3 +257,27 @@ def stock_movement_by_month(receipts: DataFrame, receipt_lines: DataFrame, order
     upto = Window.partitionBy("site_id", "product_id").orderBy("month")
     both = received.join(shipped, keys, "full").fillna(0, ["received", "shipped"])
     return both.select(*keys, "received", "shipped", net.alias("net"), F.sum(net).over(upto).alias("net_to_date"))
+
+
+def stock_age(stock: DataFrame, lots: DataFrame) -> DataFrame:
+    """The lots that the stock on hand came in with, taking it that the oldest goods left first.
+
+    What is left is then what came in last: each site's stock of a product is
+    covered by its lots, newest first. Stock that no lot covers is older than all
+    of them and gives one row without a lot.
+    """
+    keys = ["site_id", "product_id"]
+    on_hand = stock.groupBy(*keys).agg(F.sum("quantity").alias("_held")).filter(F.col("_held") > 0)
+    newest = Window.partitionBy(*keys).orderBy(F.desc("receipt_date"), F.desc("receipt_line_id"))
+    newer = F.coalesce(F.sum("quantity").over(newest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    units = F.least("quantity", F.col("_held") - F.col("_newer"))
+    covered = lots.withColumn("_newer", newer).join(on_hand, keys).withColumn("units", units).filter(F.col("units") > 0)
+    covered = covered.select(*keys, "receipt_line_id", "receipt_date", "units")
+    known = lots.groupBy(*keys).agg(F.sum("quantity").alias("_known"))
+    older = (
+        on_hand.join(known, keys, "left")
+        .withColumn("units", F.col("_held") - F.coalesce("_known", F.lit(0)))
+        .filter(F.col("units") > 0)
+        .select(*keys, F.lit(None).cast("long").alias("receipt_line_id"), F.lit(None).cast("timestamp_ntz").alias("receipt_date"), "units")
+    )
+    return covered.unionByName(older)

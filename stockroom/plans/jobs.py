@@ -28,7 +28,7 @@ from stockroom.operators import replay as Replay
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
 from stockroom.operators import stock as S
-from stockroom.plans.warehouse import Warehouse, read_warehouse, write_snapshot
+from stockroom.plans.warehouse import Warehouse, read_snapshot, read_warehouse, write_snapshot
 from stockroom.session import work_dir
 from stockroom.sources import files as Files
 from stockroom.sources.tables import read_table
@@ -222,6 +222,21 @@ def receive_deliveries(spark: SparkSession, tables_dir: str, prefer_same: bool =
     return R.outcome_table(run)
 
 
+def receive_after_master_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inbound job on updated master data, beside each line's result without the update."""
+    wh, lines = _wh(spark, tables_dir), _lines(spark, tables_dir)
+    updated, _ = _update_master(spark, wh, tables_dir)
+    scratch = Scratch(spark, "receive-updated")
+    run = R.receive(lines, read_snapshot(spark, updated), AS_OF, materialize=scratch)
+    run.write(f"{scratch.root}/snapshot", base=updated)
+    before = R.place_lines(R.checked_lines(lines, wh.products).select(*R.PLACING_COLUMNS), wh).select(
+        "file_name", "line_no", F.col("code").alias("code_before"), F.col("location_id").alias("location_before")
+    )
+    return R.outcome_table(run).join(before, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "site_id", "code_before", "location_before", "code", "status", "location_id"
+    )
+
+
 def skipped_line_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One RECEIPT_LINE_SKIPPED event per line the inbound run did not place."""
     run, _ = _receive(spark, tables_dir)
@@ -342,12 +357,12 @@ def receive_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _process(spark: SparkSession, wh: Warehouse, heads: DataFrame, lines: DataFrame,
-             base: str | None) -> tuple[DataFrame, DataFrame]:
-    """Put away lines of stored receipts; returns the line results and the run's events.
+             base: str | None) -> tuple[DataFrame, DataFrame, str | None]:
+    """Put away lines of stored receipts; returns the line results, the events and the snapshot.
 
-    With a ``base`` the run's changes are written as a snapshot over it.
+    Only with a ``base`` are the run's changes written, as a snapshot over it.
     """
-    scratch = Scratch(spark, "receipts")
+    scratch, after = Scratch(spark, "receipts"), None
     placed = scratch(R.place_receipts(heads, lines, wh), "placed")
     results, outcomes = R.receipt_results(placed), R.receipt_outcomes(heads, placed)
     events = R.processing_events(outcomes, results, wh).withColumn("event_time", F.lit(AS_OF).cast("timestamp_ntz"))
@@ -356,7 +371,7 @@ def _process(spark: SparkSession, wh: Warehouse, heads: DataFrame, lines: DataFr
             "site_id", "product_id", "location_id", "quantity",
             F.struct("receipt_id", "receipt_line_id").alias("run_key"),
         )
-        write_snapshot(
+        after = write_snapshot(
             wh.replace(
                 receipts=R.receipts_after(wh.receipts, outcomes),
                 stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, kept)),
@@ -367,7 +382,7 @@ def _process(spark: SparkSession, wh: Warehouse, heads: DataFrame, lines: DataFr
             base=base,
             appended={"event_log": E.as_log(events)},
         )
-    return results, events
+    return results, events, after
 
 
 RECEIPT_RESULT = ("receipt_line_id", "receipt_id", "site_id", "receipt_status", "location_id")
@@ -383,7 +398,7 @@ def process_receipts(spark: SparkSession, tables_dir: str, receipt_ids: list[int
 def process_receipts_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events of processing stored receipts, with their ids in the log."""
     wh = _wh(spark, tables_dir)
-    _, events = _process(spark, wh, R.waiting_receipts(wh.receipts), wh.receipt_lines, None)
+    _, events, _ = _process(spark, wh, R.waiting_receipts(wh.receipts), wh.receipt_lines, None)
     return events.select("event_id", "site_id", "event_type", "reference_type", "reference_id", "receipt_line_id",
                          "location_id", "message")
 
@@ -396,6 +411,22 @@ def resume_failed_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _process(spark, wh, heads, lines, f"tables:{tables_dir}")[0].select(*RECEIPT_RESULT)
 
 
+def expedite_short_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put away first the receipts with goods that pending orders are short of, then fulfil the orders.
+
+    Returns each pending order's outcome with and without those receipts.
+    """
+    wh = _wh(spark, tables_dir)
+    gaps = O.open_demand_vs_stock(wh.customer_orders, wh.order_lines, wh.stock_balances).filter(F.col("gap") > 0)
+    chosen = Scratch(spark, "expedite")(R.receipts_with(wh.receipts, wh.receipt_lines, gaps), "receipts")
+    _, _, after = _process(spark, wh, chosen, wh.receipt_lines, f"tables:{tables_dir}")
+    now, _ = _fulfil(spark, read_snapshot(spark, after), "picked", after)
+    before = _fulfil(spark, wh, "picked", None)[0].select("order_id", F.col("outcome").alias("outcome_before"))
+    return now.filter(F.col("outcome") != O.SKIPPED).join(before, "order_id").select(
+        "order_id", "site_id", "outcome_before", "outcome"
+    )
+
+
 def relocate_misplaced_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move stock at the wrong temperature to where the putaway rule would place it."""
     wh = _wh(spark, tables_dir)
@@ -524,8 +555,6 @@ def receive_then_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One day's cycle: the inbound job, then orders against the stock it leaves."""
     run, scratch = _receive(spark, tables_dir)
     after = run.write(f"{scratch.root}/inbound", base=f"tables:{tables_dir}")
-    from stockroom.plans.warehouse import read_snapshot
-
     wh = read_snapshot(spark, after)
     return _fulfil(spark, wh, "picked", after)[0].select("order_id", "site_id", "outcome")
 
@@ -624,38 +653,38 @@ def merge_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.action_log(actions)
 
 
-def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the product feed, then the location feed; one action per row."""
-    wh = _wh(spark, tables_dir)
+def _update_master(spark: SparkSession, wh: Warehouse, tables_dir: str) -> tuple[str, DataFrame]:
+    """Apply both master data feeds; returns the snapshot written and one action per feed row."""
     products, p_log = M.merge_products(wh.products, read_table(spark, tables_dir, "product_updates"))
     scratch = Scratch(spark, "update-master")
     l_actions = scratch(
         M.location_merge_actions(wh.storage_locations, read_table(spark, tables_dir, "location_updates")),
         "location_actions",
     )
-    locations = M.apply_location_actions(wh.storage_locations, l_actions)
-    l_log = M.action_log(l_actions)
     snapshot = write_snapshot(
-        wh.replace(products=products, storage_locations=locations),
+        wh.replace(products=products, storage_locations=M.apply_location_actions(wh.storage_locations, l_actions)),
         f"{scratch.root}/snapshot",
         ("products", "storage_locations"),
         base=f"tables:{tables_dir}",
     )
-    from stockroom.plans.warehouse import read_snapshot
 
+    def logged(kind: str, log: DataFrame, id_col: str) -> DataFrame:
+        parsed = F.when(F.col("action") != M.INVALID, F.col(id_col)).alias("id")
+        return log.select(F.lit(kind).alias("kind"), "file_name", "row_no", parsed, "action")
+
+    actions = logged("PRODUCT", p_log, "product_id").unionByName(logged("LOCATION", M.action_log(l_actions), "location_id"))
+    return snapshot, scratch(actions, "actions")
+
+
+def update_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the product feed, then the location feed; one action per row. Lists both tables afterwards."""
+    snapshot, actions = _update_master(spark, _wh(spark, tables_dir), tables_dir)
     after = read_snapshot(spark, snapshot)
     Files.write_report(
         {"products": Rep.product_catalog(after.products), "locations": Rep.location_capacity(after.storage_locations)},
-        f"{scratch.root}/listing",
+        f"{snapshot}-listing",
     )
-
-    def parsed_id(col: str) -> F.Column:
-        return F.when(F.col("action") != M.INVALID, F.col(col)).alias("id")
-
-    actions = p_log.select(F.lit("PRODUCT").alias("kind"), "file_name", "row_no", parsed_id("product_id"),
-                           "action").unionByName(
-        l_log.select(F.lit("LOCATION").alias("kind"), "file_name", "row_no", parsed_id("location_id"), "action"))
-    return scratch(actions, "actions")
+    return actions
 
 
 def load_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -680,7 +709,7 @@ def load_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reset_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty the six transaction tables and zero used capacity; report counts."""
-    from stockroom.plans.warehouse import TABLES, empty_table, read_snapshot
+    from stockroom.plans.warehouse import TABLES, empty_table
 
     wh = _wh(spark, tables_dir)
     reset = wh.replace(
@@ -836,6 +865,12 @@ def receipt_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rep.receipt_backlog(wh.receipts, wh.receipt_lines, AS_OF)
 
 
+def stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the stock on hand was received, if the oldest goods leave first."""
+    wh = _wh(spark, tables_dir)
+    return Rep.stock_age(wh.stock_balances, R.stored_lots(wh.receipts, wh.receipt_lines, wh.event_log))
+
+
 def stock_movement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units received and shipped per site, product and month, with the running net change."""
     wh = _wh(spark, tables_dir)
@@ -951,8 +986,6 @@ def run_delta_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     receipt_mark = next_id(wh.receipts, "receipt_id")
     event_mark = next_id(wh.event_log, "event_id")
     run, scratch = _receive(spark, tables_dir)
-    from stockroom.plans.warehouse import read_snapshot
-
     after = read_snapshot(spark, run.write(f"{scratch.root}/snapshot", base=f"tables:{tables_dir}"))
     sections = {
         "locations": Rep.location_contents(after.storage_locations, after.stock_balances),

@@ -124,8 +124,8 @@ def stored_counts(root: str) -> dict:
     return stored.groupby("reference_id").event_id.nunique().to_dict()
 
 
-def run_receipts(root: str, run_status: str, stored: dict | None = None) -> tuple[dict, dict, list]:
-    """Process receipts of one status, without the first ``stored`` lines of each.
+def run_receipts(root: str, run_status: str, stored: dict | None = None, only: set | None = None) -> tuple[dict, dict, list]:
+    """Process receipts of one status, without the first ``stored`` lines of each, or ``only`` some.
 
     Returns receipt_line_id -> (receipt_status, location_id), receipt_id ->
     (status, line that stopped it), and (site, product, location, quantity) of
@@ -136,6 +136,8 @@ def run_receipts(root: str, run_status: str, stored: dict | None = None) -> tupl
     state = Site(root)
     receipts = table(root, "receipts")
     receipts = receipts[receipts.status == run_status].sort_values("receipt_id")
+    if only is not None:
+        receipts = receipts[receipts.receipt_id.isin(only)]
     lines = table(root, "receipt_lines").sort_values("receipt_line_id")
     out, outcomes, kept = {}, {}, []
     for rec in receipts.itertuples():
@@ -231,14 +233,16 @@ def replay_site_days(root: str) -> dict:
     return out
 
 
-def fulfil_orders(root: str, mode: str = "picked") -> dict:
-    """order_id -> outcome."""
+def fulfil_orders(root: str, mode: str = "picked", arrived: list | None = None) -> dict:
+    """order_id -> outcome; ``arrived`` adds stock as (site, product, location, quantity)."""
     orders = table(root, "customer_orders").sort_values("order_id")
     lines = table(root, "order_lines")
     stock = table(root, "stock_balances")
     rows = {}
     for r in stock.itertuples():
         rows.setdefault((r.site_id, r.product_id), []).append(r.quantity)
+    for site, product, _, quantity in arrived or ():
+        rows.setdefault((site, product), []).append(quantity)
     out = {}
     for o in orders.itertuples():
         if o.status != "RECEIVED":

@@ -221,3 +221,69 @@ def test_direct_outcomes_compare_by_status(spark, root):
     rows = jobs.compare_direct_outcomes(spark, root).collect()
     assert {(r.file_name, r.line_no): r.status for r in rows} == status
     assert all((r.result == "PASS") == (status[r.file_name, r.line_no] == expected[r.file_name, r.line_no]) for r in rows)
+
+
+@ROOTS
+def test_expedited_orders(spark, root):
+    orders = brute.table(root, "customer_orders").query("status == 'RECEIVED'")
+    sites = dict(zip(orders.order_id, orders.site_id))
+    demand, stock = Counter(), Counter()
+    for line in brute.table(root, "order_lines").itertuples():
+        if line.order_id in sites and line.quantity > 0:
+            demand[line.site_id, line.product_id] += line.quantity
+    for row in brute.table(root, "stock_balances").itertuples():
+        stock[row.site_id, row.product_id] += row.quantity
+    waiting = brute.table(root, "receipts").query("status == 'RECEIVED'")
+    at = dict(zip(waiting.receipt_id, waiting.site_id))
+    chosen = {
+        line.receipt_id
+        for line in brute.table(root, "receipt_lines").itertuples()
+        if line.receipt_id in at and line.quantity > 0
+        and demand[at[line.receipt_id], line.product_id] > stock[at[line.receipt_id], line.product_id]
+    }
+    _, outcomes, kept = brute.run_receipts(root, "RECEIVED", only=chosen)
+    before, now = brute.fulfil_orders(root), brute.fulfil_orders(root, arrived=kept)
+    found = {r.order_id: (r.outcome_before, r.outcome) for r in jobs.expedite_short_orders(spark, root).collect()}
+    assert found == {i: (before[i], now[i]) for i in sites}
+    after = {r.receipt_id: r.status for r in written(spark, "receipts").receipts.collect()}
+    assert {i: after[i] for i in at} == {
+        i: outcomes[i][0].replace("ERROR", "FAILED") if i in chosen else "RECEIVED" for i in at
+    }
+
+
+@ROOTS
+def test_receiving_on_updated_master_data(spark, root, tmp_path):
+    rows = jobs.receive_after_master_update(spark, root).collect()
+    updated = written(spark, "update-master")
+    for name in ("products", "storage_locations", "stock_balances"):
+        updated.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    os.symlink(f"{root}/delivery_lines.parquet", tmp_path / "delivery_lines.parquet")
+    rejected = brute.rejected_deliveries(root)
+    before, now = brute.allocate_putaway(root, rejected_files=rejected), brute.allocate_putaway(str(tmp_path), rejected_files=rejected)
+    assert {(r.file_name, r.line_no): (r.code_before, r.location_before) for r in rows} == before
+    assert {(r.file_name, r.line_no): (r.code, r.location_id) for r in rows} == now
+    assert before != now
+
+
+@ROOTS
+def test_stock_age(spark, root):
+    receipts = {r.receipt_id: r for r in brute.table(root, "receipts").itertuples()}
+    stored, seen, lots, on_hand = brute.stored_counts(root), Counter(), defaultdict(list), Counter()
+    for line in brute.table(root, "receipt_lines").sort_values("receipt_line_id").itertuples():
+        head = receipts.get(line.receipt_id)
+        seen[line.receipt_id] += 1
+        if head is not None and line.quantity > 0 and (
+            head.status == "PROCESSED" or (head.status == "FAILED" and seen[line.receipt_id] <= stored.get(line.receipt_id, 0))
+        ):
+            lots[head.site_id, line.product_id].append((head.receipt_date, line.receipt_line_id, line.quantity))
+    for row in brute.table(root, "stock_balances").itertuples():
+        on_hand[row.site_id, row.product_id] += row.quantity
+    expected = {}
+    for key, left in on_hand.items():
+        for _, line, quantity in sorted(lots[key], reverse=True):
+            if left > 0:
+                expected[*key, line] = min(left, quantity)
+                left -= quantity
+        if left > 0:
+            expected[*key, None] = left
+    assert {(r.site_id, r.product_id, r.receipt_line_id): r.units for r in jobs.stock_age(spark, root).collect()} == expected
