@@ -25,6 +25,7 @@ from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
 from stockroom.operators import relocation as Move
 from stockroom.operators import replay as Replay
+from stockroom.operators import tracing as Trace
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
 from stockroom.operators import stock as S
@@ -32,6 +33,7 @@ from stockroom.plans.warehouse import Warehouse, read_snapshot, read_warehouse,
 from stockroom.session import work_dir
 from stockroom.sources import files as Files
 from stockroom.sources.tables import read_table
+from stockroom.streaming import outcomes as Outcomes
 
 AS_OF = R.DEFAULT_AS_OF
 
@@ -865,6 +867,18 @@ def receipt_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rep.receipt_backlog(wh.receipts, wh.receipt_lines, AS_OF)
 
 
+def hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and hour, lines stored and skipped, receipts processed and failed, and order errors."""
+    return Outcomes.hourly_outcomes(read_table(spark, tables_dir, "event_log"))
+
+
+def trace_shipped_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipt lines that supplied each shipped order line, oldest goods first."""
+    wh = _wh(spark, tables_dir)
+    lots = Scratch(spark, "trace")(R.stored_lots(wh.receipts, wh.receipt_lines, wh.event_log), "lots")
+    return Trace.trace_shipped_lots(lots, wh.customer_orders, wh.order_lines)
+
+
 def stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the stock on hand was received, if the oldest goods leave first."""
     wh = _wh(spark, tables_dir)

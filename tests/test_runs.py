@@ -287,3 +287,33 @@ def test_stock_age(spark, root):
         if left > 0:
             expected[*key, None] = left
     assert {(r.site_id, r.product_id, r.receipt_line_id): r.units for r in jobs.stock_age(spark, root).collect()} == expected
+
+
+@ROOTS
+def test_traced_lots(spark, root):
+    receipts = {r.receipt_id: r for r in brute.table(root, "receipts").itertuples()}
+    stored, seen, lots = brute.stored_counts(root), Counter(), defaultdict(list)
+    for line in brute.table(root, "receipt_lines").sort_values("receipt_line_id").itertuples():
+        head = receipts.get(line.receipt_id)
+        seen[line.receipt_id] += 1
+        if head is not None and line.quantity > 0 and (
+            head.status == "PROCESSED" or (head.status == "FAILED" and seen[line.receipt_id] <= stored.get(line.receipt_id, 0))
+        ):
+            lots[head.site_id, line.product_id].append([head.receipt_date, line.receipt_line_id, line.quantity])
+    orders = {r.order_id: r for r in brute.table(root, "customer_orders").query("status == 'COMPLETED'").itertuples()}
+    lines = [x for x in brute.table(root, "order_lines").itertuples() if x.order_id in orders and x.quantity > 0]
+    expected = {}
+    for line in sorted(lines, key=lambda x: (orders[x.order_id].order_date, x.order_line_id)):
+        order, left = orders[line.order_id], line.quantity
+        for lot in sorted(lots[order.site_id, line.product_id]):
+            units = min(left, lot[2]) if lot[0] <= order.order_date else 0
+            if units:
+                expected[line.order_line_id, lot[1]] = units
+                lot[2] -= units
+                left -= units
+        if left:
+            expected[line.order_line_id, None] = left
+    rows = jobs.trace_shipped_lots(spark, root).collect()
+    assert {(r.order_line_id, r.receipt_line_id): r.units for r in rows} == expected and len(rows) == len(expected)
+    source = dict(zip(*(brute.table(root, "receipt_lines")[c] for c in ("receipt_line_id", "receipt_id"))))
+    assert all(r.receipt_id == source.get(r.receipt_line_id) for r in rows)

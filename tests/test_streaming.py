@@ -11,7 +11,7 @@ from stockroom.operators import receiving as R
 from stockroom.plans import jobs
 from stockroom.plans.warehouse import read_warehouse
 from stockroom.sources.tables import read_table
-from stockroom.streaming import deliveries, receive_stream, stream_outcomes, stream_state
+from stockroom.streaming import deliveries, outcomes, receive_stream, stream_outcomes, stream_state
 
 
 def land(df, folder, stamp):
@@ -76,3 +76,13 @@ def test_history_covers_each_batch_once():
     assert deliveries.history(deltas) == [(0, 8), (8, 2), (10, 1)]
     assert deliveries.history(deltas, before=7) == [(0, 4), (4, 2), (6, 1)]
     assert deliveries.history([]) == []
+
+
+def test_hourly_outcomes_resume(spark, odd_dir, tmp_path):
+    """The log lands in halves that share events; the counts equal those of the whole table."""
+    log = read_table(spark, odd_dir, "event_log")
+    for part in (log.where("event_id % 3 > 0"), log.where("event_id % 3 < 2")):
+        part.write.mode("append").parquet(str(tmp_path / "log"))
+        outcomes.watch_outcomes(spark, str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    found = sorted(map(tuple, outcomes.latest_outcomes(spark, str(tmp_path / "out")).collect()))
+    assert found == sorted(map(tuple, jobs.hourly_outcomes(spark, odd_dir).collect()))
