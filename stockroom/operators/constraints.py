@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom import schemas
 from stockroom.functions import blank_to_null
 from stockroom.plans.warehouse import Warehouse
 
@@ -66,12 +67,11 @@ def _check_rules(table: str) -> dict[str, F.Column]:
     }.get(table, {})
 
 
-def row_violations(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, row_id, violation) for every broken constraint of a table."""
-    key = df.columns[0]
+def broken_rules(df: DataFrame, table: str) -> F.Column:
+    """The names of the constraints that a row of the table breaks."""
     string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
     found = []
-    for col in df.columns:
+    for col in schemas.WAREHOUSE_TABLES[table].names:
         value = blank_to_null(F.col(col)) if col in string_cols else F.col(col)
         if col not in NULLABLE.get(table, ()):
             found.append(F.when(value.isNull(), F.lit(f"NOT_NULL:{col}")))
@@ -80,10 +80,13 @@ def row_violations(df: DataFrame, table: str) -> DataFrame:
             found.append(F.when(F.length(value) > limit, F.lit(f"TOO_LONG:{col}")))
     for col, ok in _check_rules(table).items():
         found.append(F.when(~ok, F.lit(f"CHECK:{col}")))
-    listed = df.select(F.col(key).alias("row_id"), F.array_compact(F.array(*found)).alias("_v"))
-    return listed.select(
-        F.lit(table).alias("table_name"), "row_id", F.explode("_v").alias("violation")
-    ).distinct()
+    return F.array_compact(F.array(*found))
+
+
+def row_violations(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, row_id, violation) for every broken constraint of a table."""
+    listed = df.select(F.col(df.columns[0]).alias("row_id"), F.explode(broken_rules(df, table)).alias("violation"))
+    return listed.select(F.lit(table).alias("table_name"), "row_id", "violation").distinct()
 
 
 def check_row_constraints(wh: Warehouse) -> DataFrame:

@@ -131,6 +131,17 @@ def receipt_events(outcomes: DataFrame, headers: DataFrame, numbered: bool = Tru
     return start.unionByName(stored_events).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
 
 
+def split_line_events(parts: DataFrame, products: DataFrame) -> DataFrame:
+    """One PRODUCT_STORED event per location that took units of a split line."""
+    names = products.select("product_id", "product_name")
+    message = _message(F.lit("stored "), F.col("units"), F.lit(" of "), F.col("product_name"), F.lit(" at location "),
+                       F.col("location_id"), F.lit(" (split line)"))
+    return parts.join(names, "product_id", "left").select(
+        "site_id", "line_no", "location_id", F.lit(PRODUCT_STORED).alias("event_type"),
+        F.lit("RECEIPT").alias("reference_type"), F.col("receipt_id").alias("reference_id"), message.alias("message"),
+    )
+
+
 def number_events(events: DataFrame, event_log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Give run events ids after the log's largest id, in run order.
 

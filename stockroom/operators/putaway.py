@@ -43,58 +43,54 @@ INTERNAL = ("_kind", "_loc", "_free", "_lflag")
 class Bins:
     """Free space and holdings of the locations of one fold group.
 
-    Locations are kept per flag in a list sorted by (free, location_id), so
-    the best fit for a quantity is one bisection. Holdings map a product to
-    the locations that hold it, for the same-product tier.
+    Locations are kept per flag in a list sorted by (free, location_id), and
+    once more per flag and product for the locations that hold the product. The
+    best fit for a quantity is one bisection in either, however many locations
+    hold a common product.
     """
 
-    __slots__ = ("free", "flag", "ranked", "holders")
+    __slots__ = ("free", "flag", "ranked", "products", "holders")
 
     def __init__(self) -> None:
         self.free: dict[int, int] = {}
         self.flag: dict[int, str] = {}
         self.ranked: dict[str, list[tuple[int, int]]] = {}
-        self.holders: dict[int, set[int]] = {}
+        self.products: dict[int, set[int]] = {}
+        self.holders: dict[tuple[str, int], list[tuple[int, int]]] = {}
 
     def add_location(self, loc: int, flag: str, free: int) -> None:
         if loc in self.free:
             return
         self.free[loc] = free
         self.flag[loc] = flag
+        self.products[loc] = set()
         insort(self.ranked.setdefault(flag, []), (free, loc))
 
     def hold(self, loc: int, product: int) -> None:
-        if loc in self.free:
-            self.holders.setdefault(product, set()).add(loc)
-
-    def holds(self, loc: int, product: int) -> bool:
-        return loc in self.holders.get(product, ())
+        if loc in self.free and product not in self.products[loc]:
+            self.products[loc].add(product)
+            insort(self.holders.setdefault((self.flag[loc], product), []), (self.free[loc], loc))
 
     def choose(self, flag: str, product: int, qty: int, prefer_same: bool) -> tuple[int, int] | None:
         """(location_id, tier) of the winning candidate, or None."""
         if prefer_same:
-            best = None
-            for loc in self.holders.get(product, ()):
-                free = self.free[loc]
-                if free >= qty and self.flag[loc] == flag and (best is None or (free, loc) < best):
-                    best = (free, loc)
-            if best is not None:
-                return best[1], 0
-        ranked = self.ranked.get(flag)
-        if not ranked:
-            return None
+            same = self.holders.get((flag, product), ())
+            i = bisect_left(same, (qty,))
+            if i < len(same):
+                return same[i][1], 0
+        ranked = self.ranked.get(flag, ())
         i = bisect_left(ranked, (qty,))
         if i == len(ranked):
             return None
         loc = ranked[i][1]
-        return loc, (0 if self.holds(loc, product) else 1)
+        return loc, (0 if product in self.products[loc] else 1)
 
     def _move(self, loc: int, delta: int) -> None:
-        ranked = self.ranked[self.flag[loc]]
-        old = self.free[loc]
-        del ranked[bisect_left(ranked, (old, loc))]
-        self.free[loc] = old + delta
-        insort(ranked, (old + delta, loc))
+        flag, old = self.flag[loc], self.free[loc]
+        new = self.free[loc] = old + delta
+        for ranked in (self.ranked[flag], *[self.holders[flag, product] for product in self.products[loc]]):
+            del ranked[bisect_left(ranked, (old, loc))]
+            insort(ranked, (new, loc))
 
     def release(self, loc: int, qty: int) -> None:
         """Free space of a location from which goods were taken."""
@@ -102,16 +98,17 @@ class Bins:
 
     def place(self, loc: int, product: int, qty: int) -> bool:
         """Use ``qty`` of the location; returns whether it already held the product."""
+        was_held = product in self.products[loc]
         self._move(loc, -qty)
-        held = self.holders.setdefault(product, set())
-        was_held = loc in held
-        held.add(loc)
+        self.hold(loc, product)
         return was_held
 
     def unplace(self, loc: int, product: int, qty: int, was_held: bool) -> None:
         self._move(loc, qty)
         if not was_held:
-            self.holders[product].discard(loc)
+            self.products[loc].discard(product)
+            same = self.holders[self.flag[loc], product]
+            del same[bisect_left(same, (self.free[loc], loc))]
 
 
 def state_rows(locations: DataFrame, stock: DataFrame) -> DataFrame:

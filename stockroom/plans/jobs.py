@@ -11,6 +11,7 @@ outcome table read back from it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from stockroom.operators import analytics as A
 from stockroom.operators import constraints as C
 from stockroom.operators import events as E
+from stockroom.operators import loading as Load
 from stockroom.operators import master_data as M
 from stockroom.operators import orders as O
 from stockroom.operators import reports as Rep
@@ -25,6 +27,7 @@ from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
 from stockroom.operators import relocation as Move
 from stockroom.operators import replay as Replay
+from stockroom.operators import splitting as Split
 from stockroom.operators import tracing as Trace
 from stockroom.operators import validation as V
 from stockroom.operators.ids import dense_ids, next_id
@@ -239,6 +242,33 @@ def receive_after_master_update(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def split_unplaced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inbound job, then the lines it left on the dock spread over several locations each."""
+    run, scratch = _receive(spark, tables_dir)
+    after = run.write(f"{scratch.root}/inbound", base=f"tables:{tables_dir}")
+    wh = read_snapshot(spark, after)
+    parts = scratch(Split.split_lines(run.outcomes.filter(F.col("code") == 2), wh.storage_locations), "parts")
+    stored = parts.filter(F.col("location_id").isNotNull())
+    placements = stored.withColumnRenamed("units", "quantity").withColumn(
+        "run_key", F.struct("receipt_id", "line_no", "location_id")
+    )
+    lines = stored.groupBy("receipt_id", "line_no", "site_id", "product_id").agg(F.sum("units").alias("quantity"))
+    lines = dense_ids(lines, ["receipt_id", "line_no"], "receipt_line_id", start=next_id(wh.receipt_lines, "receipt_line_id"))
+    events = E.split_line_events(stored, wh.products).withColumn("event_time", F.lit(AS_OF).cast("timestamp_ntz"))
+    events = dense_ids(events, ["reference_id", "line_no", "location_id"], "event_id", start=next_id(wh.event_log, "event_id"))
+    write_snapshot(
+        wh.replace(
+            stock_balances=S.stock_as_table(S.upsert_inventory(wh.stock_balances, placements)),
+            storage_locations=S.apply_used_capacity(wh.storage_locations, placements),
+        ),
+        f"{scratch.root}/snapshot",
+        ("stock_balances", "storage_locations"),
+        base=after,
+        appended={"receipt_lines": lines.select(*wh.receipt_lines.columns), "event_log": E.as_log(events)},
+    )
+    return parts.drop("receipt_id")
+
+
 def skipped_line_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One RECEIPT_LINE_SKIPPED event per line the inbound run did not place."""
     run, _ = _receive(spark, tables_dir)
@@ -636,6 +666,18 @@ def load_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scratch(actions, "actions")
 
 
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all eight tables under their constraints; one row per refused row, with the reason."""
+    scratch = Scratch(spark, "load-warehouse")
+    loaded, refused = Load.judge_warehouse(_wh(spark, tables_dir), scratch)
+    write_snapshot(loaded, f"{scratch.root}/snapshot")
+    listed = []
+    for table, rows in refused.items():
+        rows = scratch(rows, f"quarantine/{table}")
+        listed.append(rows.select(F.lit(table).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), "reason"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only merge of the product update feed."""
     wh = _wh(spark, tables_dir)
@@ -728,8 +770,6 @@ def reset_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select(F.lit(t).alias("table_name"), "row_count",
                             F.coalesce(F.col("used_units"), F.lit(0) if t == "storage_locations" else F.lit(None))
                             .cast("long").alias("used_units")))
-    from functools import reduce
-
     return reduce(DataFrame.unionByName, rows)
 
 

@@ -74,11 +74,11 @@ class Site:
         self.holds[loc].add(product)
 
 
-def allocate_putaway(root: str, prefer_same: bool = True, rejected_files: set | None = None) -> dict:
-    """(file_name, line_no) -> (code, location_id)."""
+def allocate_putaway(root: str, prefer_same: bool = True, rejected_files: set | None = None, state: Site | None = None) -> dict:
+    """(file_name, line_no) -> (code, location_id); a given ``state`` is left as the run leaves it."""
     products = table(root, "products")
     catalogue = dict(zip(products.product_id, products.requires_refrigeration))
-    state = Site(root)
+    state = state or Site(root)
     out = {}
     for line in lines_in_order(root):
         key = (line["file_name"], line["line_no"])
@@ -112,6 +112,57 @@ def rejected_deliveries(root: str) -> set:
     return out
 
 
+def split_unplaced(root: str) -> dict:
+    """(file_name, line_no, location_id) -> units, for lines that the inbound run could not place."""
+    products = table(root, "products")
+    catalogue = dict(zip(products.product_id, products.requires_refrigeration))
+    state, out = Site(root), {}
+    codes = allocate_putaway(root, rejected_files=rejected_deliveries(root), state=state)
+    for line in lines_in_order(root):
+        key = (line["file_name"], line["line_no"])
+        if codes[key][0] != 2:
+            continue
+        flag, left = catalogue[whole(line["product_id"])], whole(line["quantity"])
+        rooms = [x for x in state.free if (state.site[x], state.flag[x]) == (line["site_id"], flag) and state.free[x] > 0]
+        if sum(state.free[x] for x in rooms) < left:
+            out[*key, None] = 0
+            continue
+        for room in sorted(rooms, key=lambda x: (-state.free[x], x)):
+            units = min(left, state.free[room])
+            if units:
+                out[*key, room] = units
+                state.free[room] -= units
+                left -= units
+    return out
+
+
+def refused_rows(root: str, broken: set) -> dict:
+    """(table, id) -> reason, loading row by row; ``broken`` holds the rows that break a row constraint."""
+    parents = {
+        "stock_balances": (("product_id", "products"), ("location_id", "storage_locations")),
+        "receipt_lines": (("receipt_id", "receipts"), ("product_id", "products")),
+        "order_lines": (("order_id", "customer_orders"), ("product_id", "products")),
+    }
+    unique = {"storage_locations": ("site_id", "location_code"), "stock_balances": ("product_id", "location_id")}
+    loaded, out = {}, {}
+    for name in ("products", "storage_locations", "stock_balances", "receipts", "receipt_lines", "customer_orders", "order_lines", "event_log"):
+        rows = table(root, name).drop_duplicates()
+        row_id = rows.columns[0]
+        loaded[name], taken = set(), set()
+        for row in rows.sort_values(row_id).to_dict("records"):
+            key = tuple(row[c] for c in unique.get(name, (row_id,)))
+            if (name, row[row_id]) in broken:
+                out[name, row[row_id]] = "ROW"
+            elif any(row[column] not in loaded[parent] for column, parent in parents.get(name, ())):
+                out[name, row[row_id]] = "PARENT"
+            elif key in taken:
+                out[name, row[row_id]] = "KEY"
+            else:
+                loaded[name].add(row[row_id])
+                taken.add(key)
+    return out
+
+
 def process_receipts(root: str) -> dict:
     """receipt_line_id -> (receipt_status, location_id)."""
     return run_receipts(root, "RECEIVED")[0]

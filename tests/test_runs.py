@@ -8,9 +8,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from stockroom.operators import constraints as C
 from stockroom.operators import orders as O
+from stockroom.operators.loading import judge_rows
+from stockroom.operators.splitting import split_lines
 from stockroom.plans import jobs
-from stockroom.plans.warehouse import Warehouse, read_snapshot, read_warehouse
+from stockroom.plans.warehouse import TABLES, Warehouse, read_snapshot, read_warehouse
+from stockroom.schemas import WAREHOUSE_TABLES
 from tests import brute
 
 ROOTS = pytest.mark.parametrize("root_fixture", ["small_dir", "odd_dir"])
@@ -21,10 +25,10 @@ def root(request, root_fixture) -> str:
     return request.getfixturevalue(root_fixture)
 
 
-def written(spark, name: str) -> Warehouse:
+def written(spark, name: str, snapshot: str = "snapshot") -> Warehouse:
     """The snapshot that the latest run of a job has written."""
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    found = glob.glob(f"{folder}/stockroom/{name}-*/snapshot") + glob.glob(f"{folder}/*/stockroom/{name}-*/snapshot")
+    found = glob.glob(f"{folder}/stockroom/{name}-*/{snapshot}") + glob.glob(f"{folder}/*/stockroom/{name}-*/{snapshot}")
     return read_snapshot(spark, max(found, key=lambda path: os.path.basename(os.path.dirname(path))))
 
 
@@ -265,6 +269,62 @@ def test_receiving_on_updated_master_data(spark, root, tmp_path):
     assert before != now
 
 
+@ROOTS
+def test_split_lines(spark, root):
+    rows = jobs.split_unplaced_lines(spark, root).collect()
+    expected = brute.split_unplaced(root)
+    assert {(r.file_name, r.line_no, r.location_id): r.units for r in rows} == expected and len(rows) == len(expected)
+    inbound, after = written(spark, "receive", "inbound"), written(spark, "receive")
+    stock, capacity = Counter(units(inbound.stock_balances)), Counter(used(inbound))
+    for r in rows:
+        stock[r.site_id, r.product_id, r.location_id] += r.units
+        capacity[r.location_id] += r.units
+    assert units(after.stock_balances) == {key: n for key, n in stock.items() if n}
+    assert used(after) == {key: n for key, n in capacity.items() if key is not None}
+    lines = after.receipt_lines.join(inbound.receipt_lines, "receipt_line_id", "left_anti").collect()
+    split = Counter()
+    for r in rows:
+        split[r.file_name, r.line_no] += r.units
+    assert sorted(r.quantity for r in lines) == sorted(n for n in split.values() if n)
+    assert {r.receipt_id for r in lines} <= {r.receipt_id for r in inbound.receipts.collect()}
+    events = new_events(inbound, after)
+    assert {e.event_type for e in events} <= {"PRODUCT_STORED"} and len(events) == sum(r.units > 0 for r in rows)
+
+
+def test_lines_are_split_over_the_emptiest_locations(spark):
+    """Made-up rooms of 5, 9, 9 and 0 free units, and lines of 12, 12 and 11 units."""
+    rooms = spark.createDataFrame([(i, 1, "Y", free + 1, 1) for i, free in ((1, 5), (2, 9), (3, 9), (4, 0))],
+                                  "location_id long, site_id long, is_refrigerated string, capacity long, used_capacity long")
+    lines = spark.createDataFrame([("f", i, 1, None, 7, "Y", 6, n) for i, n in ((1, 12), (2, 12), (3, 11))],
+                                  "file_name string, line_no long, site_id long, received_at timestamp_ntz, receipt_id long, "
+                                  "catalog_flag string, product_id_num long, quantity_num long")
+    found = [(r.line_no, r.location_id, r.units) for r in split_lines(lines, rooms).collect()]
+    assert found == [(1, 2, 9), (1, 3, 3), (2, None, 0), (3, 3, 6), (3, 1, 5)]
+
+
+@ROOTS
+def test_loading_a_warehouse(spark, root, tmp_path):
+    broken = {(r.table_name, r.row_id) for r in jobs.check_row_constraints(spark, root).collect()}
+    rows = jobs.load_warehouse(spark, root).collect()
+    expected = brute.refused_rows(root, broken)
+    assert {(r.table_name, r.row_id): r.reason for r in rows} == expected and len(rows) == len(expected)
+    after = written(spark, "load-warehouse")
+    for check in (C.check_row_constraints, C.check_unique_keys, C.check_foreign_keys):
+        assert check(after).isEmpty()
+    for name in TABLES:
+        after.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.load_warehouse(spark, str(tmp_path)).isEmpty()
+
+
+def test_refused_rows_block_no_key(spark):
+    """Made-up locations: broken, taken and repeated ones around the code X."""
+    rows = [(1, 1, "X", "z", "?", 5, 0), (2, 1, "X", "z", "Y", 5, 0), (3, 1, "X", "z", "Y", 5, 0), (4, 1, "", "z", "Y", 5, 0),
+            (5, 1, "A", "z", "Y", 5, 0), (5, 1, "A", "z", "Y", 5, 0), (5, 1, "B", "z", "Y", 5, 0), (6, 1, "B", "z", "Y", 5, 0)]
+    table = spark.createDataFrame(rows, WAREHOUSE_TABLES["storage_locations"])
+    found = sorted((r.location_id, r.location_code or "", r.reason) for r in judge_rows(table, "storage_locations", {}).collect())
+    assert found == [(1, "X", "ROW"), (2, "X", None), (3, "X", "KEY"), (4, "", "ROW"), (5, "A", None), (5, "B", "KEY"), (6, "B", None)]
+
+
 @ROOTS
 def test_stock_age(spark, root):
     receipts = {r.receipt_id: r for r in brute.table(root, "receipts").itertuples()}
