@@ -40,55 +40,85 @@ ACT_PROBE = 2  # find where it would go, but change nothing
 INTERNAL = ("_kind", "_loc", "_free", "_lflag")
 
 
+# Locations that hold a product before they are kept sorted for it as well.
+MANY_HOLDERS = 500
+
+
 class Bins:
     """Free space and holdings of the locations of one fold group.
 
-    Locations are kept per flag in a list sorted by (free, location_id), and
-    once more per flag and product for the locations that hold the product. The
-    best fit for a quantity is one bisection in either, however many locations
-    hold a common product.
+    Locations are kept per flag in a list sorted by (free, location_id), so
+    the best fit for a quantity is one bisection. For the same-product tier, the
+    few locations that hold an ordinary product are looked through; those of a
+    common product have a sorted list of their own, so that a big site does not
+    search thousands of them for every line.
     """
 
-    __slots__ = ("free", "flag", "ranked", "products", "holders")
+    __slots__ = ("free", "flag", "ranked", "holders", "sorted_holders", "common")
 
     def __init__(self) -> None:
         self.free: dict[int, int] = {}
         self.flag: dict[int, str] = {}
         self.ranked: dict[str, list[tuple[int, int]]] = {}
-        self.products: dict[int, set[int]] = {}
-        self.holders: dict[tuple[str, int], list[tuple[int, int]]] = {}
+        self.holders: dict[tuple[str, int], set[int]] = {}
+        self.sorted_holders: dict[tuple[str, int], list[tuple[int, int]]] = {}
+        self.common: dict[int, set[tuple[str, int]]] = {}  # per location, its goods with sorted holders
 
     def add_location(self, loc: int, flag: str, free: int) -> None:
         if loc in self.free:
             return
         self.free[loc] = free
         self.flag[loc] = flag
-        self.products[loc] = set()
         insort(self.ranked.setdefault(flag, []), (free, loc))
 
-    def hold(self, loc: int, product: int) -> None:
-        if loc in self.free and product not in self.products[loc]:
-            self.products[loc].add(product)
-            insort(self.holders.setdefault((self.flag[loc], product), []), (self.free[loc], loc))
+    def hold(self, loc: int, product: int) -> bool:
+        """Note that a location holds a product; returns whether it did already."""
+        if loc not in self.free:
+            return False
+        goods = self.flag[loc], product
+        held = self.holders.setdefault(goods, set())
+        if loc in held:
+            return True
+        held.add(loc)
+        if goods in self.sorted_holders:
+            insort(self.sorted_holders[goods], (self.free[loc], loc))
+            self.common.setdefault(loc, set()).add(goods)
+        elif len(held) > MANY_HOLDERS:
+            self.sorted_holders[goods] = sorted((self.free[i], i) for i in held)
+            for i in held:
+                self.common.setdefault(i, set()).add(goods)
+        return False
+
+    def _same_product(self, goods: tuple[str, int], qty: int) -> int | None:
+        if goods in self.sorted_holders:
+            ranked = self.sorted_holders[goods]
+            i = bisect_left(ranked, (qty,))
+            return ranked[i][1] if i < len(ranked) else None
+        best = None
+        for loc in self.holders.get(goods, ()):
+            free = self.free[loc]
+            if free >= qty and (best is None or (free, loc) < best):
+                best = (free, loc)
+        return None if best is None else best[1]
 
     def choose(self, flag: str, product: int, qty: int, prefer_same: bool) -> tuple[int, int] | None:
         """(location_id, tier) of the winning candidate, or None."""
+        goods = flag, product
         if prefer_same:
-            same = self.holders.get((flag, product), ())
-            i = bisect_left(same, (qty,))
-            if i < len(same):
-                return same[i][1], 0
+            loc = self._same_product(goods, qty)
+            if loc is not None:
+                return loc, 0
         ranked = self.ranked.get(flag, ())
         i = bisect_left(ranked, (qty,))
         if i == len(ranked):
             return None
         loc = ranked[i][1]
-        return loc, (0 if product in self.products[loc] else 1)
+        return loc, (0 if loc in self.holders.get(goods, ()) else 1)
 
     def _move(self, loc: int, delta: int) -> None:
-        flag, old = self.flag[loc], self.free[loc]
+        old = self.free[loc]
         new = self.free[loc] = old + delta
-        for ranked in (self.ranked[flag], *[self.holders[flag, product] for product in self.products[loc]]):
+        for ranked in (self.ranked[self.flag[loc]], *[self.sorted_holders[goods] for goods in self.common.get(loc, ())]):
             del ranked[bisect_left(ranked, (old, loc))]
             insort(ranked, (new, loc))
 
@@ -98,17 +128,18 @@ class Bins:
 
     def place(self, loc: int, product: int, qty: int) -> bool:
         """Use ``qty`` of the location; returns whether it already held the product."""
-        was_held = product in self.products[loc]
         self._move(loc, -qty)
-        self.hold(loc, product)
-        return was_held
+        return self.hold(loc, product)
 
     def unplace(self, loc: int, product: int, qty: int, was_held: bool) -> None:
         self._move(loc, qty)
         if not was_held:
-            self.products[loc].discard(product)
-            same = self.holders[self.flag[loc], product]
-            del same[bisect_left(same, (self.free[loc], loc))]
+            goods = self.flag[loc], product
+            self.holders[goods].discard(loc)
+            if goods in self.sorted_holders:
+                ranked = self.sorted_holders[goods]
+                del ranked[bisect_left(ranked, (self.free[loc], loc))]
+                self.common[loc].discard(goods)
 
 
 def state_rows(locations: DataFrame, stock: DataFrame) -> DataFrame:
