@@ -6,12 +6,13 @@ inside them with the smallest hash. Neighbouring strings mostly share their
 anchor and form a run, so a text of n bytes gives far fewer runs than bytes.
 Only runs whose anchor stands elsewhere as well can hold a repeat:
 
-* runs that are equal as a whole are repeated throughout;
+* runs that are equal as a whole, by a cryptographic digest of their bytes, are
+  repeated throughout;
 * the rest, at the edges of repeated passages, is settled by a suffix sort of
   the texts around each anchor. Suffixes are compared through prefix polynomial
   hashes: a binary search finds how far two of them agree, and the next byte
   decides. Neighbours that agree over the whole length are then compared byte
-  by byte, so a hash collision can never remove text.
+  by byte, so a collision of polynomial hashes can never remove text.
 
 An anchor with very many different surroundings is not sorted in one task: its
 strings are counted by digest instead, which Spark combines before it shuffles.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +73,14 @@ class Hashes:
         return (self.sums[start + size] - self.sums[start]) * self.down[start]
 
 
+def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    view = memoryview(data)
+    found = [blake2b(view[a : a + n], digest_size=8).digest() for a, n in zip(start.tolist(), size.tolist(), strict=True)]
+    return np.frombuffer(b"".join(found), dtype=np.uint64)
+
+
 def find_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The runs of one text: start, number of strings, place of the anchor, and two hashes.
+    """The runs of one text: start, number of strings, lead, hash of the anchor, digest of the whole run.
 
     String ``start + i`` of a run covers ``length`` bytes from there; the anchor
     begins ``lead`` bytes behind ``start``.
@@ -96,7 +104,7 @@ def find_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         start = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         width = np.diff(np.concatenate([start, [len(place)]]))
         anchor = place[start]
-        found.append((start + offset, width, anchor - start, grams[anchor], hashes.of(start, width + length - 1)))
+        found.append((start + offset, width, anchor - start, grams[anchor], _digests(part, start, width + length - 1)))
     if not found:
         return tuple(np.zeros(0, dtype=np.uint64) for _ in range(5))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))

@@ -65,6 +65,14 @@ def test_long_texts_are_looked_at_in_pieces(monkeypatch):
     assert (lead >= width - 1).all()
 
 
+def test_texts_with_colliding_hashes_are_told_apart():
+    """A sequence made so that it and its mirror have one polynomial hash, whatever the base."""
+    bits = np.array([i.bit_count() % 2 for i in range(2048)], dtype=np.uint8)
+    pair = [bits + 97, 98 - bits]
+    assert len({int(repeats.Hashes(data).of(np.array([0]), 2048)[0]) for data in pair}) == 1
+    assert len({int(repeats.find_runs(data, 2048)[4][0]) for data in pair}) == 2
+
+
 def test_suffixes_sort_by_their_bytes():
     rng = random.Random(1)
     data = np.frombuffer(bytes(rng.choice(b"ab") for _ in range(500)), dtype=np.uint8)
