@@ -79,11 +79,11 @@ def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return np.frombuffer(b"".join(found), dtype=np.uint64)
 
 
-def find_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def find_runs(data: np.ndarray, length: int, digests: bool = True) -> tuple[np.ndarray, ...]:
     """The runs of one text: start, number of strings, lead, hash of the anchor, digest of the whole run.
 
     String ``start + i`` of a run covers ``length`` bytes from there; the anchor
-    begins ``lead`` bytes behind ``start``.
+    begins ``lead`` bytes behind ``start``. The digests can be left out.
     """
     size = max(1, int(length * ANCHOR_SHARE))
     found = []
@@ -104,9 +104,11 @@ def find_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         start = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         width = np.diff(np.concatenate([start, [len(place)]]))
         anchor = place[start]
-        found.append((start + offset, width, anchor - start, grams[anchor], _digests(part, start, width + length - 1)))
+        found.append((start + offset, width, anchor - start, grams[anchor]))
+        if digests:
+            found[-1] += (_digests(part, start, width + length - 1),)
     if not found:
-        return tuple(np.zeros(0, dtype=np.uint64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.uint64) for _ in range(5 if digests else 4))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
@@ -133,6 +135,22 @@ def _text_runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, RUNS)
 
 
+def _text_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Only the anchor of every run, which is all that finding the shared ones takes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(0):
+                if len(text.as_buffer()) >= length:
+                    data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
+                    found.append(find_runs(data, length, digests=False)[3])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
+
+    return texts.select("text").mapInArrow(run, "anchor long")
+
+
 class Suffixes:
     """Order of suffixes of ``data`` by their first ``length`` bytes."""
 
@@ -260,9 +278,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``key`` (equal for equal texts) and ``text``, both binary, and
     one row for every place where the text stands.
     """
-    runs = _text_runs(texts, length)
-    often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = saved(runs.join(often, "anchor"))
+    often = _text_anchors(texts, length).groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = saved(_text_runs(texts, length).join(often, "anchor"))
     strings = saved(
         shared.groupBy("anchor", "union").agg(
             F.count("*").alias("n"), F.min(F.struct("key", "start", "width", "lead")).alias("run")
