@@ -22,7 +22,7 @@ Two ways to apply it:
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -44,11 +44,57 @@ INTERNAL = ("_kind", "_loc", "_free", "_lflag")
 MANY_HOLDERS = 500
 
 
+class Ranking:
+    """Locations sorted by (free, location_id), in short blocks.
+
+    A change moves the entries of one block only, so its cost hardly grows with
+    the number of locations.
+    """
+
+    __slots__ = ("blocks", "lasts")
+    BLOCK = 500
+
+    def __init__(self, entries: Iterable[tuple[int, int]] = ()) -> None:
+        ranked = sorted(entries)
+        self.blocks = [ranked[i : i + self.BLOCK] for i in range(0, len(ranked), self.BLOCK)]
+        self.lasts = [block[-1] for block in self.blocks]
+
+    def add(self, entry: tuple[int, int]) -> None:
+        if not self.blocks:
+            self.blocks, self.lasts = [[entry]], [entry]
+            return
+        i = min(bisect_left(self.lasts, entry), len(self.blocks) - 1)
+        block = self.blocks[i]
+        insort(block, entry)
+        if len(block) > 2 * self.BLOCK:
+            self.blocks[i : i + 1] = block[: self.BLOCK], block[self.BLOCK :]
+            self.lasts.insert(i, block[self.BLOCK - 1])
+            i += 1
+        self.lasts[i] = self.blocks[i][-1]
+
+    def remove(self, entry: tuple[int, int]) -> None:
+        i = bisect_left(self.lasts, entry)
+        block = self.blocks[i]
+        del block[bisect_left(block, entry)]
+        if block:
+            self.lasts[i] = block[-1]
+        else:
+            del self.blocks[i], self.lasts[i]
+
+    def tightest(self, qty: int) -> int | None:
+        """The location with the least free space that holds ``qty``."""
+        i = bisect_left(self.lasts, (qty,))
+        if i == len(self.lasts):
+            return None
+        block = self.blocks[i]
+        return block[bisect_left(block, (qty,))][1]
+
+
 class Bins:
     """Free space and holdings of the locations of one fold group.
 
-    Locations are kept per flag in a list sorted by (free, location_id), so
-    the best fit for a quantity is one bisection. For the same-product tier, the
+    Locations are kept per flag sorted by (free, location_id), so the best fit
+    for a quantity is found by bisection. For the same-product tier, the
     few locations that hold an ordinary product are looked through; those of a
     common product have a sorted list of their own, so that a big site does not
     search thousands of them for every line.
@@ -59,9 +105,9 @@ class Bins:
     def __init__(self) -> None:
         self.free: dict[int, int] = {}
         self.flag: dict[int, str] = {}
-        self.ranked: dict[str, list[tuple[int, int]]] = {}
+        self.ranked: dict[str, Ranking] = {}
         self.holders: dict[tuple[str, int], set[int]] = {}
-        self.sorted_holders: dict[tuple[str, int], list[tuple[int, int]]] = {}
+        self.sorted_holders: dict[tuple[str, int], Ranking] = {}
         self.common: dict[int, set[tuple[str, int]]] = {}  # per location, its goods with sorted holders
 
     def add_location(self, loc: int, flag: str, free: int) -> None:
@@ -69,7 +115,7 @@ class Bins:
             return
         self.free[loc] = free
         self.flag[loc] = flag
-        insort(self.ranked.setdefault(flag, []), (free, loc))
+        self.ranked.setdefault(flag, Ranking()).add((free, loc))
 
     def hold(self, loc: int, product: int) -> bool:
         """Note that a location holds a product; returns whether it did already."""
@@ -81,19 +127,17 @@ class Bins:
             return True
         held.add(loc)
         if goods in self.sorted_holders:
-            insort(self.sorted_holders[goods], (self.free[loc], loc))
+            self.sorted_holders[goods].add((self.free[loc], loc))
             self.common.setdefault(loc, set()).add(goods)
         elif len(held) > MANY_HOLDERS:
-            self.sorted_holders[goods] = sorted((self.free[i], i) for i in held)
+            self.sorted_holders[goods] = Ranking((self.free[i], i) for i in held)
             for i in held:
                 self.common.setdefault(i, set()).add(goods)
         return False
 
     def _same_product(self, goods: tuple[str, int], qty: int) -> int | None:
         if goods in self.sorted_holders:
-            ranked = self.sorted_holders[goods]
-            i = bisect_left(ranked, (qty,))
-            return ranked[i][1] if i < len(ranked) else None
+            return self.sorted_holders[goods].tightest(qty)
         best = None
         for loc in self.holders.get(goods, ()):
             free = self.free[loc]
@@ -108,19 +152,17 @@ class Bins:
             loc = self._same_product(goods, qty)
             if loc is not None:
                 return loc, 0
-        ranked = self.ranked.get(flag, ())
-        i = bisect_left(ranked, (qty,))
-        if i == len(ranked):
+        loc = self.ranked[flag].tightest(qty) if flag in self.ranked else None
+        if loc is None:
             return None
-        loc = ranked[i][1]
         return loc, (0 if loc in self.holders.get(goods, ()) else 1)
 
     def _move(self, loc: int, delta: int) -> None:
         old = self.free[loc]
         new = self.free[loc] = old + delta
         for ranked in (self.ranked[self.flag[loc]], *[self.sorted_holders[goods] for goods in self.common.get(loc, ())]):
-            del ranked[bisect_left(ranked, (old, loc))]
-            insort(ranked, (new, loc))
+            ranked.remove((old, loc))
+            ranked.add((new, loc))
 
     def release(self, loc: int, qty: int) -> None:
         """Free space of a location from which goods were taken."""
@@ -137,8 +179,7 @@ class Bins:
             goods = self.flag[loc], product
             self.holders[goods].discard(loc)
             if goods in self.sorted_holders:
-                ranked = self.sorted_holders[goods]
-                del ranked[bisect_left(ranked, (self.free[loc], loc))]
+                self.sorted_holders[goods].remove((self.free[loc], loc))
                 self.common[loc].discard(goods)
 
 

@@ -41,3 +41,23 @@ def test_bins_choose_like_a_full_search(monkeypatch, many):
             else:
                 free[expected] -= qty
                 held.add((expected, product))
+
+
+def test_ranking_stays_in_short_blocks(monkeypatch):
+    monkeypatch.setattr(putaway.Ranking, "BLOCK", 4)
+    rng = random.Random(1)
+    entries = {(rng.randrange(50), i) for i in range(60)}
+    ranking = putaway.Ranking(entries)
+    for i in range(60, 2000):
+        if entries and rng.random() < 0.5:
+            gone = rng.choice(sorted(entries))
+            entries.remove(gone)
+            ranking.remove(gone)
+        else:
+            entry = rng.randrange(50), i
+            entries.add(entry)
+            ranking.add(entry)
+        assert [e for block in ranking.blocks for e in block] == sorted(entries)
+        assert all(0 < len(block) <= 8 for block in ranking.blocks)
+        qty = rng.randrange(55)
+        assert ranking.tightest(qty) == min((e for e in entries if e[0] >= qty), default=(None, None))[1]
