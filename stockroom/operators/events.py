@@ -33,9 +33,24 @@ def _message(*parts: F.Column) -> F.Column:
     return F.substring(F.concat_ws("", *parts), 1, MESSAGE_MAX)
 
 
-def skipped_line_events(outcomes: DataFrame) -> DataFrame:
-    """One RECEIPT_LINE_SKIPPED event per line with code 1 or 2."""
-    skipped = outcomes.filter(F.col("code").isin(1, 2))
+def product_names(products: DataFrame) -> DataFrame:
+    """One name per product id."""
+    return products.groupBy("product_id").agg(F.first("product_name").alias("product_name"))
+
+
+def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """One RECEIPT_LINE_SKIPPED event per line with code 1 or 2.
+
+    ``outcomes`` has no texts; they come from ``lines``, the delivery lines as
+    they came, in which lines may be repeated.
+    """
+    number = F.coalesce("line_no", F.lit(-1)).alias("_no")
+    texts = lines.select(
+        "file_name", number, "test_id", "product_id", "quantity", F.substring("description", 1, MESSAGE_MAX).alias("description")
+    ).dropDuplicates(["file_name", "_no"])
+    skipped = outcomes.filter(F.col("code").isin(1, 2)).select(
+        "file_name", number, "line_no", "site_id", "received_at", "code", "reason"
+    ).join(texts, ["file_name", "_no"])
     reason = F.when(F.col("code") == 2, F.lit(NO_LOCATION)).otherwise(F.col("reason"))
     message = _message(
         F.lit("line "),
@@ -62,7 +77,7 @@ def skipped_line_events(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def receipt_events(outcomes: DataFrame, headers: DataFrame, numbered: bool = True) -> DataFrame:
+def receipt_events(outcomes: DataFrame, headers: DataFrame, products: DataFrame, numbered: bool = True) -> DataFrame:
     """Start, one PRODUCT_STORED per placed line, then RECEIPT_PROCESSED.
 
     ``seq`` numbers a receipt's events 1, 2, ...; placed lines follow in
@@ -70,7 +85,9 @@ def receipt_events(outcomes: DataFrame, headers: DataFrame, numbered: bool = Tru
     line, so a run that only appends them leaves the numbers out.
     """
     receipts = headers.filter(F.col("receipt_id").isNotNull())
-    stored = outcomes.filter(F.col("status") == "PROCESSED")
+    stored = outcomes.filter(F.col("status") == "PROCESSED").select(
+        "file_name", "line_no", "site_id", "received_at", "receipt_id", "location_id", "tier", "product_id_num", "quantity_num"
+    )
     if numbered:
         # Numbered by range partitions rather than a per-file window, so a
         # delivery with very many placed lines does not become one task.
@@ -93,8 +110,9 @@ def receipt_events(outcomes: DataFrame, headers: DataFrame, numbered: bool = Tru
         "received_at",
         F.lit(PHASE_START).alias("phase"),
     )
+    names = product_names(products).toDF("product_id_num", "catalog_name")
     same = F.when(F.col("tier") == 0, "Y").otherwise("N")
-    stored_events = stored.select(
+    stored_events = stored.join(names, "product_id_num", "left").select(
         "file_name",
         "seq",
         "site_id",
@@ -146,7 +164,7 @@ def number_events(events: DataFrame, event_log: DataFrame, as_of: dt.datetime) -
     """Give run events ids after the log's largest id, in run order.
 
     Run order is (received_at, file_name, phase, line_no), so a delivery's
-    skips precede its receipt's start event. Adds event_id and event_time.
+    skips precede its receipt's start event. Returns the columns of the log.
     """
     for name, dtype in (("seq", "int"), ("line_no", "long")):
         if name not in events.columns:
@@ -155,8 +173,9 @@ def number_events(events: DataFrame, event_log: DataFrame, as_of: dt.datetime) -
         "_line", F.coalesce(F.col("line_no"), F.lit(0))
     )
     numbered = dense_ids(
-        events, ["received_at", "file_name", "phase", "_line", "seq"], "event_id", start=next_id(event_log, "event_id")
-    ).drop("_line")
+        events, ["received_at", "file_name", "phase", "_line", "seq"], "event_id", start=next_id(event_log, "event_id"),
+        keep=[c for c in LOG_COLUMNS if c not in ("event_id", "event_time")],
+    )
     return numbered.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
 
 

@@ -5,8 +5,8 @@ in a processing order. A window without ``partitionBy`` would pull every
 row into one task, so instead the rows are range-partitioned on the order
 key, each partition numbers its rows locally, and a small table of
 per-partition offsets (one number per partition) turns local positions
-into global ones. The numbered rows are checkpointed first so both passes
-see identical partitions even if an executor is lost in between.
+into global ones. The numbered rows are written first, as compressed Parquet,
+so both passes see identical partitions even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -35,23 +35,29 @@ def dense_ids(
     id_col: str,
     start: int = 0,
     partitions: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based position in ``order_by``.
 
-    ``order_by`` must be a unique key of ``df`` so the numbering repeats.
+    ``order_by`` must be a unique key of ``df`` so the numbering repeats. With
+    ``keep``, only those columns are returned beside the id.
     """
     spark = df.sparkSession
-    work_dir(spark)  # makes sure a checkpoint folder is configured
+    path = work_dir(spark)
     n = partitions or shuffle_partitions(spark)
     order = _cols(order_by)
     pid = F.spark_partition_id().cast("long")
     ranked = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pid", pid)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        .checkpoint(eager=True)
+        .select(
+            *(df.columns if keep is None else keep),
+            pid.alias("_pid"),
+            (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias("_pos"),
+        )
     )
+    ranked.write.parquet(path)
+    ranked = spark.read.schema(ranked.schema).parquet(path)
     counts = dict(ranked.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for p in range(max(counts, default=-1) + 1):

@@ -292,12 +292,15 @@ def line_work(validated: DataFrame, take_part: F.Column | None = None) -> DataFr
     joins = F.col("code") == 0
     if take_part is not None:
         joins = joins & take_part
-    return (
-        validated.withColumn("_flag", F.col("catalog_flag"))
-        .withColumn("_product", F.col("product_id_num"))
-        .withColumn("_qty", F.col("quantity_num"))
-        .withColumn("_act", F.when(joins, ACT_PLACE).otherwise(ACT_PASS))
-    )
+    return validated.withColumn("_act", F.when(joins, ACT_PLACE).otherwise(ACT_PASS)).withColumnsRenamed(WORK_NAMES)
+
+
+# Line columns and their names as fold work; renamed, since copies would be shuffled and sorted too.
+WORK_NAMES = {"catalog_flag": "_flag", "product_id_num": "_product", "quantity_num": "_qty"}
+
+
+def _as_lines(placed: DataFrame) -> DataFrame:
+    return placed.withColumnsRenamed({work: name for name, work in WORK_NAMES.items()})
 
 
 def _line_code(location: F.Column) -> F.Column:
@@ -317,7 +320,7 @@ def allocate_lines(validated: DataFrame, locations: DataFrame, stock: DataFrame,
     (and lines for which ``take_part`` is false) change nothing; a valid line
     with no candidate gets code 2.
     """
-    placed = allocate(line_work(validated, take_part), locations, stock, LINE_ORDER, prefer_same)
+    placed = _as_lines(allocate(line_work(validated, take_part), locations, stock, LINE_ORDER, prefer_same))
     return placed.withColumn("code", _line_code(F.col("location_id")))
 
 
@@ -327,7 +330,7 @@ def allocate_lines_variants(validated: DataFrame, locations: DataFrame, stock: D
 
     Adds ``location_id_<i>``, ``tier_<i>`` and ``code_<i>`` per setting.
     """
-    placed = allocate(line_work(validated), locations, stock, LINE_ORDER, tuple(settings))
+    placed = _as_lines(allocate(line_work(validated), locations, stock, LINE_ORDER, tuple(settings)))
     for i in range(len(settings)):
         placed = placed.withColumn(f"code_{i}", _line_code(F.col(f"location_id_{i}")))
     return placed

@@ -262,3 +262,10 @@ def test_order_that_can_never_be_filled_takes_no_part(spark, monkeypatch):
     got = {r.order_id: r.outcome for r in O.order_verdicts(orders, lines, stock).collect()}
     assert got == {1: "FAILED", 2: "COMPLETED", 3: "COMPLETED"}
     assert walked == [0], "the other two fit, so nothing is left to decide in order"
+
+
+def test_placing_carries_no_texts(spark):
+    run = R.receive(delivery(spark, [(13, "N", 12), (99, "N", 1)]), warehouse(spark))
+    assert not {"description", "supplier", "product_id", "quantity"} & set(run.outcomes.columns)
+    (event,) = run.skip_events().collect()
+    assert event.message == "line T02 product 99 quantity 1 skipped: UNKNOWN_PRODUCT; made-up line"
