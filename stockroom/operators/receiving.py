@@ -38,7 +38,6 @@ from stockroom.operators.validation import (
     deliveries,
     first_supplier,
     first_suppliers,
-    stage_lines,
     supplier_missing_or_long,
     validate_lines,
     with_catalogue,
@@ -264,6 +263,16 @@ def outcome_table(run: InboundRun) -> DataFrame:
 # Legacy inbound variants.
 
 
+def _line_work(lines: DataFrame, products: DataFrame, flag: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Lines with their supplier and catalogue entry, to be placed on the column ``flag``."""
+    staged = with_catalogue(narrow_lines(lines, first_suppliers(lines), carry), products.select("product_id", "requires_refrigeration"))
+    return staged.withColumnsRenamed({flag: "_flag", "product_id_num": "_product", "quantity_num": "_qty"})
+
+
+def _placed_lines(placed: DataFrame) -> DataFrame:
+    return placed.withColumnsRenamed({"_product": "product_id_num", "_qty": "quantity_num"})
+
+
 def receive_single_lines(lines: DataFrame, wh: Warehouse, prefer_same: bool = True) -> DataFrame:
     """Each placed line is its own receipt, placed on the line's own flag.
 
@@ -274,23 +283,17 @@ def receive_single_lines(lines: DataFrame, wh: Warehouse, prefer_same: bool = Tr
     0, a flag that is not exactly Y or N, or (for a known product) a flag
     that differs from the catalogue.
     """
-    staged = with_catalogue(stage_lines(lines), wh.products)
-    flag = F.col("flag")
+    staged = _line_work(lines, wh.products, "flag")
+    flag = F.col("_flag")
     bad = (
-        F.col("quantity_num").isNull()
-        | (F.col("quantity_num") <= 0)
+        F.col("_qty").isNull()
+        | (F.col("_qty") <= 0)
         | flag.isNull()
         | ~flag.isin(*FLAGS)
         | (F.col("known_product") & (flag != F.col("catalog_flag")))
     )
-    work = (
-        staged.withColumn("_flag", flag)
-        .withColumn("_product", F.col("product_id_num"))
-        .withColumn("_qty", F.col("quantity_num"))
-        .withColumn(
-            "_act", F.when(bad, ACT_PASS).when(F.col("known_product"), ACT_PLACE).otherwise(ACT_PROBE)
-        )
-    )
+    act = F.when(bad, ACT_PASS).when(F.col("known_product"), ACT_PLACE).otherwise(ACT_PROBE)
+    work = staged.withColumn("_act", act).drop("known_product", "catalog_flag")
     placed = allocate(work, wh.storage_locations, wh.stock_balances, LINE_ORDER, prefer_same)
     code = F.when(F.col("_act") == ACT_PASS, 1).when(F.col("location_id").isNull(), 2).otherwise(0).cast("int")
     status = (
@@ -299,29 +302,24 @@ def receive_single_lines(lines: DataFrame, wh: Warehouse, prefer_same: bool = Tr
         .when(F.col("_act") == ACT_PROBE, REJECTED)
         .otherwise(PROCESSED)
     )
-    return placed.withColumn("code", code).withColumn("status", status)
+    return _placed_lines(placed.withColumn("code", code).withColumn("status", status))
 
 
-def receive_direct(lines: DataFrame, wh: Warehouse, prefer_same: bool = True) -> DataFrame:
+def receive_direct(lines: DataFrame, wh: Warehouse, prefer_same: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Each line is one receipt, placed on the catalogue flag (the line's is ignored).
 
     REJECTED for an unknown product or a quantity that is not a whole number
     above 0 (nothing stored); otherwise PROCESSED with its location, or
-    FAILED when no location fits.
+    FAILED when no location fits. ``carry`` names further columns of the lines to keep.
     """
-    staged = with_catalogue(stage_lines(lines), wh.products)
-    ok = F.col("known_product") & F.col("quantity_num").isNotNull() & (F.col("quantity_num") > 0)
-    work = (
-        staged.withColumn("_flag", F.col("catalog_flag"))
-        .withColumn("_product", F.col("product_id_num"))
-        .withColumn("_qty", F.col("quantity_num"))
-        .withColumn("_act", F.when(ok, ACT_PLACE).otherwise(ACT_PASS))
-    )
+    staged = _line_work(lines, wh.products, "catalog_flag", carry)
+    ok = F.col("known_product") & F.col("_qty").isNotNull() & (F.col("_qty") > 0)
+    work = staged.withColumn("_act", F.when(ok, ACT_PLACE).otherwise(ACT_PASS)).drop("known_product", "flag")
     placed = allocate(work, wh.storage_locations, wh.stock_balances, LINE_ORDER, prefer_same)
     status = (
         F.when(F.col("_act") == ACT_PASS, REJECTED).when(F.col("location_id").isNull(), FAILED).otherwise(PROCESSED)
     )
-    return placed.withColumn("status", status)
+    return _placed_lines(placed.withColumn("status", status))
 
 
 def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime,
@@ -332,9 +330,11 @@ def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime,
     PRODUCT_STORED event when its line was placed, and a closing event:
     RECEIPT_PROCESSED, or RECEIPT_FAILED for a line that fit nowhere.
     """
-    kept = outcomes.filter(F.col("status").isin(*statuses))
-    numbered = dense_ids(kept, list(LINE_ORDER), "receipt_id", start=next_id(wh.receipts, "receipt_id"))
-    numbered = dense_ids(numbered, ["receipt_id"], "receipt_line_id", start=next_id(wh.receipt_lines, "receipt_line_id"))
+    kept = outcomes.filter(F.col("status").isin(*statuses)).select(
+        *LINE_ORDER, "site_id", "supplier", "status", "location_id", "product_id_num", "quantity_num"
+    )
+    first, first_line = next_id(wh.receipts, "receipt_id"), next_id(wh.receipt_lines, "receipt_line_id")
+    numbered = dense_ids(kept, LINE_ORDER, "receipt_id", start=first).drop("received_at", "file_name", "line_no")
     headers = numbered.select(
         "receipt_id",
         "site_id",
@@ -343,37 +343,58 @@ def line_receipts(outcomes: DataFrame, wh: Warehouse, as_of: dt.datetime,
         "status",
     )
     lines = numbered.select(
-        "receipt_line_id",
+        (F.col("receipt_id") - first + first_line).alias("receipt_line_id"),
         "receipt_id",
         "site_id",
         F.col("product_id_num").alias("product_id"),
         F.col("quantity_num").alias("quantity"),
     )
-    ref = F.col("receipt_id")
+    return headers, lines, _line_receipt_events(numbered, wh, as_of, first)
 
-    def event(phase: int, kind: F.Column, message: F.Column) -> DataFrame:
-        return numbered.select(
-            "site_id",
-            ref.alias("reference_id"),
-            kind.alias("event_type"),
-            F.substring(message, 1, E.MESSAGE_MAX).alias("message"),
-            F.lit(phase).alias("phase"),
-        )
 
-    start = event(0, F.lit(E.PROCESS_START), F.concat(F.lit("start receipt "), ref.cast("string")))
-    stored = event(
-        1,
-        F.lit(E.PRODUCT_STORED),
-        F.concat_ws("", F.lit("stored "), F.col("quantity_num").cast("string"), F.lit(" of "), F.col("catalog_name"),
-                    F.lit(" at location "), F.col("location_id").cast("string")),
-    ).join(numbered.filter(F.col("location_id").isNotNull()).select(ref.alias("reference_id")), "reference_id",
-           "left_semi")
+# Receipts whose events are numbered together.
+EVENT_BLOCK = 100_000
+
+
+def _line_receipt_events(numbered: DataFrame, wh: Warehouse, as_of: dt.datetime, first: int) -> DataFrame:
+    """The log rows of one-line receipts, whose ids follow ``first`` without gaps.
+
+    A receipt has three events, or two if its line was not placed. So an event's id
+    follows from the receipt's id and the number of earlier lines that were not
+    placed, which is counted in blocks of receipts.
+    """
+    place = F.col("receipt_id") - first - 1
+    missed = F.col("location_id").isNull().cast("long")
+    rows = numbered.select(
+        "receipt_id", "site_id", "status", "location_id", "product_id_num", "quantity_num",
+        F.floor(place / EVENT_BLOCK).alias("_block"), missed.alias("_missed"),
+    )
+    blocks = rows.groupBy("_block").agg(F.sum("_missed").alias("_n"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    upto = Window.partitionBy("_block").orderBy("receipt_id").rowsBetween(Window.unboundedPreceding, -1)
+    missed_before = F.col("_earlier") + F.coalesce(F.sum("_missed").over(upto), F.lit(0))
+    start = next_id(wh.event_log, "event_id")
+    names = E.product_names(wh.products).withColumnRenamed("product_id", "product_id_num")
+    rows = rows.join(F.broadcast(blocks), "_block").withColumn("_before", start + 3 * place - missed_before)
+    ref, placed = F.col("receipt_id").cast("string"), F.col("location_id").isNotNull()
+
+    def event(number: F.Column, kind: F.Column, *message: F.Column) -> F.Column:
+        text = F.substring(F.concat_ws("", *message), 1, E.MESSAGE_MAX)
+        return F.struct((F.col("_before") + number).alias("event_id"), kind.alias("event_type"), text.alias("message"))
+
     closing = F.when(F.col("status") == FAILED, E.RECEIPT_FAILED).otherwise(E.RECEIPT_PROCESSED)
-    end = event(2, closing, F.concat(F.lit("receipt "), ref.cast("string"), F.lit(" "), ascii_lower("status")))
-    events = start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
-    events = dense_ids(events, ["reference_id", "phase"], "event_id", start=next_id(wh.event_log, "event_id"))
-    events = events.withColumn("event_time", F.lit(as_of).cast("timestamp_ntz"))
-    return headers, lines, E.as_log(events)
+    events = F.array(
+        event(F.lit(1), F.lit(E.PROCESS_START), F.lit("start receipt "), ref),
+        F.when(placed, event(F.lit(2), F.lit(E.PRODUCT_STORED), F.lit("stored "), F.col("quantity_num").cast("string"), F.lit(" of "),
+                             F.col("product_name"), F.lit(" at location "), F.col("location_id").cast("string"))),
+        event(F.when(placed, 3).otherwise(2), closing, F.lit("receipt "), ref, F.lit(" "), ascii_lower("status")),
+    )
+    return E.as_log(
+        rows.join(names, "product_id_num", "left")
+        .select("site_id", F.col("receipt_id").alias("reference_id"), F.inline(F.array_compact(events)))
+        .withColumns({"reference_type": F.lit("RECEIPT"), "event_time": F.lit(as_of).cast("timestamp_ntz")})
+    )
 
 
 def _placements_of(outcomes: DataFrame) -> DataFrame:
