@@ -38,6 +38,23 @@ def product_names(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(F.first("product_name").alias("product_name"))
 
 
+# Words of 64 marks in which skipped lines are noted; see ``_likely_skipped``.
+MARK_WORDS = 1 << 20
+
+
+def _likely_skipped(lines: DataFrame, skipped: DataFrame) -> DataFrame:
+    """All lines that are in ``skipped`` by file_name and ``_no``, and few others.
+
+    Each skipped line sets one mark, chosen by its hash, in a table small enough
+    to broadcast. So the texts of most other lines are dropped where they are read.
+    """
+    place = F.pmod(F.xxhash64("file_name", "_no"), F.lit(64 * MARK_WORDS))
+    word, mark = F.expr("_place div 64").alias("_word"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marks = skipped.select(place.alias("_place")).groupBy(word).agg(F.bit_or(mark).alias("_marks"))
+    marked = lines.withColumn("_place", place).select("*", word).join(F.broadcast(marks), "_word")
+    return marked.filter(F.col("_marks").bitwiseAND(mark) != 0).select(*lines.columns)
+
+
 def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     """One RECEIPT_LINE_SKIPPED event per line with code 1 or 2.
 
@@ -45,12 +62,14 @@ def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     they came, in which lines may be repeated.
     """
     number = F.coalesce("line_no", F.lit(-1)).alias("_no")
-    texts = lines.select(
-        "file_name", number, "test_id", "product_id", "quantity", F.substring("description", 1, MESSAGE_MAX).alias("description")
-    ).dropDuplicates(["file_name", "_no"])
     skipped = outcomes.filter(F.col("code").isin(1, 2)).select(
         "file_name", number, "line_no", "site_id", "received_at", "code", "reason"
-    ).join(texts, ["file_name", "_no"])
+    )
+    texts = lines.select(
+        "file_name", number, "test_id", "product_id", "quantity", F.substring("description", 1, MESSAGE_MAX).alias("description")
+    )
+    texts = _likely_skipped(texts, skipped).dropDuplicates(["file_name", "_no"])
+    skipped = skipped.join(texts, ["file_name", "_no"])
     reason = F.when(F.col("code") == 2, F.lit(NO_LOCATION)).otherwise(F.col("reason"))
     message = _message(
         F.lit("line "),
