@@ -194,14 +194,14 @@ def narrow_lines(lines: DataFrame, per_file: DataFrame, carry: Sequence[str] = (
     than those in ``carry``. ``per_file`` has one row per file_name.
     """
     block = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(-1)).alias("_block")
-    # Joined and freed from repeats by the same blocks of lines, which takes one shuffle.
     blocks = lines.select("file_name", block).distinct().join(per_file, "file_name")
     narrow = lines.select(
         "file_name", block, "line_no", "site_id", "received_at", whole_number("product_id").alias("product_id_num"),
         whole_number("quantity").alias("quantity_num"), F.col("requires_refrigeration").alias("flag"), *carry,
     )
-    distinct = narrow.join(blocks, ["file_name", "_block"]).dropDuplicates(["file_name", "_block", "line_no"])
-    return distinct.drop("_block")
+    # Freed from repeats and joined by the same blocks of lines, which takes one shuffle and one sort.
+    distinct = narrow.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"])
+    return distinct.join(blocks, ["file_name", "_block"]).drop("_block")
 
 
 def checked_lines(lines: DataFrame, products: DataFrame, headers: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:

@@ -14,3 +14,19 @@ def test_texts_of_placed_lines_are_dropped_early(spark):
     numbers = {r["_no"] for r in found.collect()}
     assert found.columns == lines.columns
     assert numbers >= set(range(0, 5000, 50)) and len(numbers) < 110
+
+
+def test_lines_are_sorted_once_to_drop_repeats_and_join_headers(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = delivery(spark, [(13, "N", 5), (11, "Y", 2)])
+        headers = lines.select("file_name").distinct()
+        narrow = R.narrow_lines(lines.unionByName(lines), headers)
+        plan = narrow._jdf.queryExecution().executedPlan().toString()
+        assert [(r.line_no, r.quantity_num) for r in narrow.orderBy("line_no").collect()] == [(1, 5), (2, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sorts = [step for step in plan.splitlines() if "Sort [" in step and "_block" in step]
+    assert sum("line_no" in step for step in sorts) == 1
+    assert len(sorts) == 2  # the lines and the headers, once each
