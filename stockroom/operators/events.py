@@ -55,21 +55,18 @@ def _likely_skipped(lines: DataFrame, skipped: DataFrame) -> DataFrame:
     return marked.filter(F.col("_marks").bitwiseAND(mark) != 0).select(*lines.columns)
 
 
-def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
-    """One RECEIPT_LINE_SKIPPED event per line with code 1 or 2.
+def with_skip_messages(skipped: DataFrame, lines: DataFrame) -> DataFrame:
+    """Skipped lines (file_name, line_no, code, reason and others) with the message of their event.
 
-    ``outcomes`` has no texts; they come from ``lines``, the delivery lines as
-    they came, in which lines may be repeated.
+    Its texts come from ``lines``, the delivery lines as they came, in which
+    lines may be repeated.
     """
     number = F.coalesce("line_no", F.lit(-1)).alias("_no")
-    skipped = outcomes.filter(F.col("code").isin(1, 2)).select(
-        "file_name", number, "line_no", "site_id", "received_at", "code", "reason"
-    )
+    skipped = skipped.select("*", number)
     texts = lines.select(
         "file_name", number, "test_id", "product_id", "quantity", F.substring("description", 1, MESSAGE_MAX).alias("description")
     )
     texts = _likely_skipped(texts, skipped).dropDuplicates(["file_name", "_no"])
-    skipped = skipped.join(texts, ["file_name", "_no"])
     reason = F.when(F.col("code") == 2, F.lit(NO_LOCATION)).otherwise(F.col("reason"))
     message = _message(
         F.lit("line "),
@@ -83,89 +80,125 @@ def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit("; "),
         F.col("description"),
     )
-    return skipped.select(
+    return skipped.join(texts, ["file_name", "_no"]).select(*[c for c in skipped.columns if c != "_no"], message.alias("message"))
+
+
+def with_stored_messages(stored: DataFrame, products: DataFrame) -> DataFrame:
+    """Placed lines with the message of their PRODUCT_STORED event."""
+    names = product_names(products).toDF("product_id_num", "catalog_name")
+    message = _message(
+        F.lit("stored "),
+        F.col("quantity_num").cast("string"),
+        F.lit(" of "),
+        F.col("catalog_name"),
+        F.lit(" at location "),
+        F.col("location_id").cast("string"),
+        F.lit(" (same product: "),
+        F.when(F.col("tier") == 0, "Y").otherwise("N"),
+        F.lit(")"),
+    )
+    return stored.join(names, "product_id_num", "left").select(*stored.columns, message.alias("message"))
+
+
+def _start_message(receipt: F.Column) -> F.Column:
+    return _message(F.lit("start receipt "), receipt.cast("string"))
+
+
+def _end_message(receipt: F.Column) -> F.Column:
+    return _message(F.lit("receipt "), receipt.cast("string"), F.lit(" processed"))
+
+
+def skipped_line_events(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """One RECEIPT_LINE_SKIPPED event per line with code 1 or 2; ``lines`` are the delivery lines as they came."""
+    skipped = outcomes.filter(F.col("code").isin(1, 2)).select("file_name", "line_no", "site_id", "received_at", "code", "reason")
+    return with_skip_messages(skipped, lines).select(
         "file_name",
         "line_no",
         "site_id",
         F.lit(LINE_SKIPPED).alias("event_type"),
         F.lit("CSV_TEST").alias("reference_type"),
         F.lit(0).cast("long").alias("reference_id"),
-        message.alias("message"),
+        "message",
         "received_at",
         F.lit(PHASE_SKIP).alias("phase"),
     )
 
 
-def receipt_events(outcomes: DataFrame, headers: DataFrame, products: DataFrame, numbered: bool = True) -> DataFrame:
+def receipt_events(outcomes: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Start, one PRODUCT_STORED per placed line, then RECEIPT_PROCESSED.
 
     ``seq`` numbers a receipt's events 1, 2, ...; placed lines follow in
-    line_no order. The log does not store it and orders events by phase and
-    line, so a run that only appends them leaves the numbers out.
+    line_no order.
     """
-    receipts = headers.filter(F.col("receipt_id").isNotNull())
     stored = outcomes.filter(F.col("status") == "PROCESSED").select(
         "file_name", "line_no", "site_id", "received_at", "receipt_id", "location_id", "tier", "product_id_num", "quantity_num"
     )
-    if numbered:
-        # Numbered by range partitions rather than a per-file window, so a
-        # delivery with very many placed lines does not become one task.
-        stored = dense_ids_within(stored, ["file_name"], ["line_no"], "_pos").withColumn("seq", (F.col("_pos") + 1).cast("int"))
-        n_stored = stored.groupBy("file_name").agg(F.count("*").alias("_n"))
-        receipts = receipts.join(n_stored, "file_name", "left")
-        last = (F.coalesce(F.col("_n"), F.lit(0)) + 2).cast("int")
-    else:
-        stored, last = stored.withColumn("seq", F.lit(0)), F.lit(0)
-    ref = F.col("receipt_id")
-    start = receipts.select(
-        "file_name",
-        F.lit(1).alias("seq"),
-        "site_id",
-        F.lit(PROCESS_START).alias("event_type"),
-        ref.alias("reference_id"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("long").alias("location_id"),
-        _message(F.lit("start receipt "), ref.cast("string")).alias("message"),
-        "received_at",
-        F.lit(PHASE_START).alias("phase"),
+    # Numbered by range partitions rather than a per-file window, so a
+    # delivery with very many placed lines does not become one task.
+    stored = dense_ids_within(stored, ["file_name"], ["line_no"], "_pos")
+    n_stored = stored.groupBy("file_name").agg(F.count("*").alias("_n"))
+    receipts = headers.filter(F.col("receipt_id").isNotNull()).join(n_stored, "file_name", "left")
+    ref, none = F.col("receipt_id"), F.lit(None).cast("long")
+
+    def event(rows: DataFrame, seq: F.Column, kind: str, phase: int, line: F.Column, location: F.Column, message: F.Column) -> DataFrame:
+        return rows.select(
+            "file_name",
+            seq.cast("int").alias("seq"),
+            "site_id",
+            F.lit(kind).alias("event_type"),
+            ref.alias("reference_id"),
+            line.alias("line_no"),
+            location.alias("location_id"),
+            message.alias("message"),
+            "received_at",
+            F.lit(phase).alias("phase"),
+        )
+
+    last = F.coalesce(F.col("_n"), F.lit(0)) + 2
+    start = event(receipts, F.lit(1), PROCESS_START, PHASE_START, none, none, _start_message(ref))
+    stored = event(with_stored_messages(stored, products), F.col("_pos") + 1, PRODUCT_STORED, PHASE_STORED,
+                   F.col("line_no"), F.col("location_id"), F.col("message"))
+    end = event(receipts, last, RECEIPT_PROCESSED, PHASE_END, none, none, _end_message(ref))
+    return start.unionByName(stored).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
+
+
+def run_events(outcomes: DataFrame, headers: DataFrame, lines: DataFrame, products: DataFrame, event_log: DataFrame,
+               as_of: dt.datetime) -> DataFrame:
+    """The log rows of a whole inbound run: its skip and receipt events, numbered as by ``number_events``.
+
+    The events are numbered first and get their messages afterwards, so that no
+    texts are sorted.
+    """
+    stored = F.col("status") == "PROCESSED"
+    of_lines = outcomes.filter(F.col("code").isin(1, 2) | stored).select(
+        "received_at", "file_name", F.when(stored, PHASE_STORED).otherwise(PHASE_SKIP).alias("phase"), "line_no", "site_id",
+        "receipt_id", "location_id", "tier", "product_id_num", "quantity_num", "code", "reason",
     )
-    names = product_names(products).toDF("product_id_num", "catalog_name")
-    same = F.when(F.col("tier") == 0, "Y").otherwise("N")
-    stored_events = stored.join(names, "product_id_num", "left").select(
-        "file_name",
-        "seq",
-        "site_id",
-        F.lit(PRODUCT_STORED).alias("event_type"),
-        ref.alias("reference_id"),
-        "line_no",
-        "location_id",
-        _message(
-            F.lit("stored "),
-            F.col("quantity_num").cast("string"),
-            F.lit(" of "),
-            F.col("catalog_name"),
-            F.lit(" at location "),
-            F.col("location_id").cast("string"),
-            F.lit(" (same product: "),
-            same,
-            F.lit(")"),
-        ).alias("message"),
-        "received_at",
-        F.lit(PHASE_STORED).alias("phase"),
+    of_receipts = headers.filter(F.col("receipt_id").isNotNull()).select(
+        "received_at", "file_name", F.explode(F.array(F.lit(PHASE_START), F.lit(PHASE_END))).alias("phase"), "site_id", "receipt_id"
     )
-    end = receipts.select(
-        "file_name",
-        last.alias("seq"),
-        "site_id",
-        F.lit(RECEIPT_PROCESSED).alias("event_type"),
-        ref.alias("reference_id"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("long").alias("location_id"),
-        _message(F.lit("receipt "), ref.cast("string"), F.lit(" processed")).alias("message"),
-        "received_at",
-        F.lit(PHASE_END).alias("phase"),
+    numbered = dense_ids(
+        of_lines.unionByName(of_receipts, allowMissingColumns=True),
+        ["received_at", "file_name", "phase", F.coalesce("line_no", F.lit(0))], "event_id", start=next_id(event_log, "event_id"),
+        keep=[c for c in of_lines.columns if c != "received_at"],
+    )
+    phase, ref = F.col("phase"), F.col("receipt_id")
+
+    def logged(rows: DataFrame, kind: F.Column, about: str, reference: F.Column) -> DataFrame:
+        time = F.lit(as_of).cast("timestamp_ntz")
+        return as_log(rows.withColumns({"event_time": time, "event_type": kind, "reference_type": F.lit(about), "reference_id": reference}))
+
+    skips = with_skip_messages(numbered.filter(phase == PHASE_SKIP).select("event_id", "site_id", "file_name", "line_no", "code", "reason"), lines)
+    stores = with_stored_messages(numbered.filter(phase == PHASE_STORED).drop("file_name", "line_no", "code", "reason"), products)
+    started = phase == PHASE_START
+    ends = numbered.filter(phase.isin(PHASE_START, PHASE_END)).withColumn(
+        "message", F.when(started, _start_message(ref)).otherwise(_end_message(ref))
+    )
+    return (
+        logged(skips, F.lit(LINE_SKIPPED), "CSV_TEST", F.lit(0).cast("long"))
+        .unionByName(logged(stores, F.lit(PRODUCT_STORED), "RECEIPT", ref))
+        .unionByName(logged(ends, F.when(started, PROCESS_START).otherwise(RECEIPT_PROCESSED), "RECEIPT", ref))
     )
-    return start.unionByName(stored_events).unionByName(end).withColumn("reference_type", F.lit("RECEIPT"))
 
 
 def split_line_events(parts: DataFrame, products: DataFrame) -> DataFrame:

@@ -143,13 +143,7 @@ class InboundRun:
 
     def new_events(self) -> DataFrame:
         """Skip and receipt events with ids after the log's largest id."""
-        return E.number_events(
-            self.skip_events().unionByName(
-                E.receipt_events(self.outcomes, self.headers, self.wh.products, numbered=False), allowMissingColumns=True
-            ),
-            self.wh.event_log,
-            self.as_of,
-        )
+        return E.run_events(self.outcomes, self.headers, self.lines, self.wh.products, self.wh.event_log, self.as_of)
 
     def apply(self) -> Warehouse:
         """The warehouse after the run (lazy frames; persist with a snapshot)."""

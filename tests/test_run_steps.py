@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from stockroom.operators import events as E
+from stockroom.operators import ids
 from stockroom.operators import receiving as R
-from tests.test_scenarios import delivery
+from tests.test_scenarios import delivery, warehouse
 
 
 def test_texts_of_placed_lines_are_dropped_early(spark):
@@ -30,3 +31,20 @@ def test_lines_are_sorted_once_to_drop_repeats_and_join_headers(spark):
     sorts = [step for step in plan.splitlines() if "Sort [" in step and "_block" in step]
     assert sum("line_no" in step for step in sorts) == 1
     assert len(sorts) == 2  # the lines and the headers, once each
+
+
+def test_run_events_are_numbered_without_their_texts(spark, monkeypatch):
+    sorted_columns = []
+
+    def dense_ids(df, *args, **kwargs):
+        sorted_columns.extend(df.columns)
+        return ids.dense_ids(df, *args, **kwargs)
+
+    monkeypatch.setattr(E, "dense_ids", dense_ids)
+    lines = delivery(spark, [(13, "N", 5), (99, "N", 1), (11, "Y", 2), (13, "N", 5000)])  # 99 is unknown, 5000 units fit nowhere
+    events = R.receive(lines, warehouse(spark)).new_events().orderBy("event_id").collect()
+    assert sorted_columns and not {"message", "description"} & set(sorted_columns)
+    assert [e.event_type for e in events] == [E.LINE_SKIPPED] * 2 + [E.PROCESS_START] + [E.PRODUCT_STORED] * 2 + [E.RECEIPT_PROCESSED]
+    assert [e.event_id for e in events] == list(range(events[0].event_id, events[0].event_id + 6))
+    assert events[0].message == "line T02 product 99 quantity 1 skipped: UNKNOWN_PRODUCT; made-up line"
+    assert events[1].message == "line T04 product 13 quantity 5000 skipped: NO_LOCATION; made-up line"
