@@ -25,6 +25,12 @@ def root(request, root_fixture) -> str:
     return request.getfixturevalue(root_fixture)
 
 
+@pytest.fixture(autouse=True)
+def own_work_folder(spark, tmp_path):
+    """A work folder for each test, so that ``written`` finds no run of another test."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+
+
 def written(spark, name: str, snapshot: str = "snapshot") -> Warehouse:
     """The snapshot that the latest run of a job has written."""
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
