@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from stockroom.operators import events as E
 from stockroom.operators import ids
+from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
+from stockroom.plans import jobs
 from tests.test_scenarios import delivery, warehouse
 
 
@@ -48,3 +50,18 @@ def test_run_events_are_numbered_without_their_texts(spark, monkeypatch):
     assert [e.event_id for e in events] == list(range(events[0].event_id, events[0].event_id + 6))
     assert events[0].message == "line T02 product 99 quantity 1 skipped: UNKNOWN_PRODUCT; made-up line"
     assert events[1].message == "line T04 product 13 quantity 5000 skipped: NO_LOCATION; made-up line"
+
+
+def test_lines_are_placed_before_and_after_an_update_in_one_narrow_pass(spark, small_dir, monkeypatch):
+    passes = []
+
+    def run_fold(stream, *args):
+        passes.append(set(stream.columns))
+        return fold(stream, *args)
+
+    fold = P.run_fold
+    monkeypatch.setattr(P, "run_fold", run_fold)
+    both = {(r.file_name, r.line_no): (r.code_before, r.location_before) for r in jobs.receive_after_master_update(spark, small_dir).collect()}
+    assert len(passes) == 1 and not passes[0] & {"reason", "_verdict", "_loc", "_free", "_lflag"}
+    alone = {(r.file_name, r.line_no): (r.code, r.location_id) for r in jobs.receive_deliveries(spark, small_dir).collect()}
+    assert both == alone
