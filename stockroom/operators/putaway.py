@@ -389,21 +389,21 @@ def location_state_trace(placements: DataFrame, locations: DataFrame, stock: Dat
     """Use, free space and held products of a location after each placement.
 
     ``placements`` are code 0 lines with file_name, line_no, site_id,
-    product_id, location_id, quantity and run_key. The running window is per
+    product_id, location_id, quantity and received_at. The running window is per
     location, and a location takes at most as many placements as it has
     units of capacity.
     """
     held = stock.groupBy("location_id").agg(F.collect_set("product_id").alias("_held"))
     locs = locations.select("location_id", "capacity", "used_capacity")
-    upto = Window.partitionBy("location_id").orderBy("run_key").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("location_id").orderBy(*LINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    # What a location was like before joins its lines after they are sorted, so that they are not sorted with it.
     traced = (
-        placements.join(locs, "location_id")
+        placements.select("file_name", "line_no", "site_id", "location_id", F.sum("quantity").over(upto).alias("_placed"),
+                          F.collect_set("product_id").over(upto).alias("_new"))
+        .join(locs, "location_id")
         .join(held, "location_id", "left")
-        .withColumn("used_after", F.col("used_capacity") + F.sum("quantity").over(upto))
-        .withColumn(
-            "_ids", F.array_union(F.coalesce(F.col("_held"), F.array().cast("array<bigint>")),
-                                  F.collect_set("product_id").over(upto))
-        )
+        .withColumn("used_after", F.col("used_capacity") + F.col("_placed"))
+        .withColumn("_ids", F.array_union(F.coalesce(F.col("_held"), F.array().cast("array<bigint>")), F.col("_new")))
     )
     return traced.select(
         "file_name",

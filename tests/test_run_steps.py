@@ -65,3 +65,15 @@ def test_lines_are_placed_before_and_after_an_update_in_one_narrow_pass(spark, s
     assert len(passes) == 1 and not passes[0] & {"reason", "_verdict", "_loc", "_free", "_lflag"}
     alone = {(r.file_name, r.line_no): (r.code, r.location_id) for r in jobs.receive_deliveries(spark, small_dir).collect()}
     assert both == alone
+
+
+def test_trace_sorts_lines_without_what_their_locations_held(spark):
+    wh = warehouse(spark)
+    placements = spark.createDataFrame(
+        [("made-up.csv", 1, 1, 11, 1, 5, None)],
+        "file_name string, line_no long, site_id long, product_id long, location_id long, quantity long, received_at timestamp_ntz",
+    )
+    plan = P.location_state_trace(placements, wh.storage_locations, wh.stock_balances)._jdf.queryExecution().executedPlan().toString()
+    steps = plan.splitlines()
+    window = min(i for i, step in enumerate(steps) if "Window" in step)
+    assert max(i for i, step in enumerate(steps) if "Join" in step) < window
