@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stockroom.operators import events as E
 from stockroom.operators import ids
 from stockroom.operators import putaway as P
 from stockroom.operators import receiving as R
+from stockroom.operators import stock as S
 from stockroom.plans import jobs
 from tests.test_scenarios import delivery, warehouse
 
@@ -52,6 +55,41 @@ def test_run_events_are_numbered_without_their_texts(spark, monkeypatch):
     assert events[1].message == "line T04 product 13 quantity 5000 skipped: NO_LOCATION; made-up line"
 
 
+def test_one_pass_numbers_all_rows_of_a_run(spark, monkeypatch):
+    passes = []
+
+    def work_dir(*args):
+        passes.append(args)
+        return folder(*args)
+
+    folder = ids.work_dir
+    lines = delivery(spark, [(99, "N", 1), (13, "N", 5), (13, "N", 5), (11, "Y", 2)])  # 99 is unknown
+    wh = warehouse(spark)
+    run = R.receive(lines, wh)
+    monkeypatch.setattr(ids, "work_dir", work_dir)
+    events = run.new_events().where("event_type = 'PRODUCT_STORED'").orderBy("event_id").collect()
+    stored = run.new_receipt_lines().orderBy("receipt_line_id").collect()
+    stock = run.stock().collect()
+    assert len(passes) == 1
+    assert [(r.product_id, r.quantity) for r in stored] == [(13, 5), (13, 5), (11, 2)]
+    assert [r.receipt_line_id - stored[0].receipt_line_id for r in stored] == [0, 1, 2] == [e.event_id - events[0].event_id for e in events]
+    old = {(r.product_id, r.location_id): r.inventory_id for r in wh.stock_balances.collect()}
+    fresh = sorted(r.inventory_id for r in stock if (r.product_id, r.location_id) not in old)
+    top = max(old.values(), default=0)
+    assert fresh == list(range(top + 1, top + 1 + len(fresh))) and len({(r.product_id, r.location_id) for r in stock}) == len(stock)
+    assert sum(r.quantity for r in stock) == sum(r.quantity for r in wh.stock_balances.collect()) + 12
+
+
+def test_stock_that_gets_no_units_is_not_shuffled(spark):
+    stock = spark.range(4000).selectExpr("id as inventory_id", "1L as site_id", "id as product_id", "id % 9 as location_id", "5L as quantity")
+    placed = spark.sql("select 1L as site_id, 7L as product_id, explode(array(7L, 8L)) as location_id, 2L as quantity")
+    placed = placed.withColumn("run_key", F.struct("location_id"))
+    known = S.with_likely(stock, placed, S.PAIR, "touched")
+    assert 1 <= known.where("touched").count() < 40
+    after = {(r.product_id, r.location_id): (r.inventory_id, r.quantity) for r in S.upsert_distinct(stock, placed).collect()}
+    assert len(after) == 4001 and after[7, 7] == (7, 7) and after[7, 8] == (4000, 2) and after[9, 0] == (9, 5)
+
+
 def test_lines_are_placed_before_and_after_an_update_in_one_narrow_pass(spark, small_dir, monkeypatch):
     passes = []
 
