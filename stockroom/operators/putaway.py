@@ -24,7 +24,9 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -221,6 +223,39 @@ def _opening_rows(locations: DataFrame, stock: DataFrame, before: DataFrame | No
     )
 
 
+# What many lines of a delivery share, and how many line numbers are sorted as one row.
+SHARED = ("site_id", "_flag", "received_at", "file_name", "receipt_id", "supplier")
+PACK_LINES = 50
+
+
+def _packed(work: DataFrame) -> DataFrame:
+    """Work rows with the neighbouring lines of a delivery in one row, in ``_lines``.
+
+    The putaway of a site sorts all its lines in one task, which then holds what
+    lines share once for many of them. ``work`` is clustered by file_name and ``_block``.
+    """
+    shared = [c for c in work.columns if c in SHARED]
+    line = F.struct("line_no", *[c for c in work.columns if c not in (*SHARED, "line_no", "_block")])
+    pack = F.floor(F.col("line_no") / PACK_LINES).alias("_pack")
+    return work.groupBy(*shared, "_block", pack).agg(F.sort_array(F.collect_list(line)).alias("_lines")).drop("_block")
+
+
+def _line_batch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """Columns of a batch of packed rows with one entry per line; a state row counts as a line."""
+    lists = batch.column(batch.schema.get_field_index("_lines"))
+    lines = lists.flatten()
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    state = sizes == 0
+    rows = np.repeat(np.arange(len(sizes)), np.maximum(sizes, 1))
+    place = np.cumsum(~state[rows]) - 1
+    places = pa.array(place, pa.int64(), mask=state[rows])
+    found = {name: batch.column(i).take(pa.array(rows)) for i, name in enumerate(batch.schema.names) if name != "_lines"}
+    for field, values in zip(lines.type, lines.flatten()):
+        own = values.take(places)
+        found[field.name] = pc.coalesce(own, found[field.name]) if field.name in found else own
+    return found
+
+
 def _walker(group_by: Sequence[str], passthrough: Sequence[str], settings: Sequence[bool], suffixes: Sequence[str],
             with_before: bool):
     """The fold over one partition; one set of bins per preference setting.
@@ -235,6 +270,8 @@ def _walker(group_by: Sequence[str], passthrough: Sequence[str], settings: Seque
         current = None
         bins = [Bins() for _ in settings]
         for batch in batches:
+            if "_lines" in batch.schema.names:
+                batch = pa.RecordBatch.from_pydict(_line_batch(batch))
             cols = columns(batch, names)
             kinds = cols[0]
             keys = list(zip(*cols[1 : 1 + n_keys]))
@@ -290,7 +327,8 @@ def allocate(
 
     ``work`` carries ``site_id``, ``_flag`` (the flag a line is placed on),
     ``_product``, ``_qty``, ``_act`` and the ``order_by`` columns, plus any
-    columns to carry through. Returns the work rows with ``location_id``
+    columns to carry through. Delivery lines that have their ``_block`` (see
+    ``receiving.narrow_lines``) are sorted many to a row. Returns the work rows with ``location_id``
     (null when nothing was chosen) and ``tier``. Given several preference
     settings, runs them side by side in the same pass and suffixes the
     columns ``_0``, ``_1``, ...
@@ -303,7 +341,10 @@ def allocate(
     suffixes = [""] if isinstance(prefer_same, bool) else [f"_{i}" for i in range(len(settings))]
     if before is not None:
         settings, suffixes = (settings[0], *settings), ["_before", *suffixes]
-    passthrough = list(work.columns)
+    passthrough = [c for c in work.columns if c != "_block"]
+    schema = work.schema
+    if "_block" in work.columns:
+        work, order_by = _packed(work), ["received_at", "file_name", "_pack"]
     stream = work.withColumn("_kind", F.lit(KIND_WORK)).unionByName(
         _opening_rows(locations, stock, before), allowMissingColumns=True
     )
@@ -311,7 +352,7 @@ def allocate(
     extra = []
     for sfx in suffixes:
         extra += [StructField("location_id" + sfx, LongType(), True), StructField("tier" + sfx, IntegerType(), True)]
-    schema = StructType([work.schema[c] for c in passthrough] + extra)
+    schema = StructType([schema[c] for c in passthrough] + extra)
     walker = _walker(group_by, passthrough, settings, suffixes, before is not None)
     return run_fold(stream, group_by, ["_kind", *order_by], walker, schema)
 

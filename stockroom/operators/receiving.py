@@ -44,6 +44,7 @@ from stockroom.operators.validation import (
     with_catalogue,
 )
 from stockroom.plans.warehouse import Warehouse, write_snapshot
+from stockroom.session import shuffle_partitions
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 
@@ -167,7 +168,8 @@ class InboundRun:
 
 # What placing a line needs; enough where only quantities and places matter.
 PLACING_COLUMNS = (
-    "file_name", "line_no", "site_id", "received_at", "_verdict", "code", "catalog_flag", "product_id_num", "quantity_num"
+    "file_name", "line_no", "site_id", "received_at", "_verdict", "code", "catalog_flag", "product_id_num", "quantity_num",
+    "_block",
 )
 
 # Lines of a delivery that are handled together; a larger delivery is spread over several tasks.
@@ -178,7 +180,9 @@ def narrow_lines(lines: DataFrame, per_file: DataFrame, carry: Sequence[str] = (
     """Distinct delivery lines with their numbers and flag, beside the columns of ``per_file``.
 
     Texts would only make a run's shuffles and sorts larger, so no others are kept
-    than those in ``carry``. ``per_file`` has one row per file_name.
+    than those in ``carry``. ``per_file`` has one row per file_name. The lines are
+    clustered by file_name and ``_block``, in as many tasks as the session has
+    shuffle partitions, since merged ones would sort more lines at once.
     """
     block = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(-1)).alias("_block")
     blocks = lines.select("file_name", block).distinct().join(per_file, "file_name")
@@ -187,8 +191,8 @@ def narrow_lines(lines: DataFrame, per_file: DataFrame, carry: Sequence[str] = (
         whole_number("quantity").alias("quantity_num"), F.col("requires_refrigeration").alias("flag"), *carry,
     )
     # Freed from repeats and joined by the same blocks of lines, which takes one shuffle and one sort.
-    distinct = narrow.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"])
-    return distinct.join(blocks, ["file_name", "_block"]).drop("_block")
+    distinct = narrow.repartition(shuffle_partitions(lines.sparkSession), "file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"])
+    return distinct.join(blocks, ["file_name", "_block"])
 
 
 def checked_lines(lines: DataFrame, products: DataFrame, headers: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:

@@ -115,3 +115,22 @@ def test_trace_sorts_lines_without_what_their_locations_held(spark):
     steps = plan.splitlines()
     window = min(i for i, step in enumerate(steps) if "Window" in step)
     assert max(i for i, step in enumerate(steps) if "Join" in step) < window
+
+
+def test_putaway_sorts_many_lines_of_a_delivery_as_one_row(spark, monkeypatch):
+    streams = []
+
+    def run_fold(stream, *args):
+        streams.append(stream)
+        return fold(stream, *args)
+
+    fold = P.run_fold
+    monkeypatch.setattr(P, "run_fold", run_fold)
+    wh = warehouse(spark)
+    checked = R.checked_lines(delivery(spark, [((13, 14)[i % 2], "N", i % 7) for i in range(120)]), wh.products)
+    packed, alone = (
+        R.place_lines(rows, wh).select("line_no", "code", "status", "location_id", "tier", "reason").orderBy("line_no").collect()
+        for rows in (checked, checked.drop("_block"))
+    )
+    assert [s.where(f"_kind = {P.KIND_WORK}").count() for s in streams] == [3, 120]
+    assert packed == alone and len(packed) == 120 and {r.code for r in packed} == {0, 1, 2}
