@@ -134,3 +134,27 @@ def test_putaway_sorts_many_lines_of_a_delivery_as_one_row(spark, monkeypatch):
     )
     assert [s.where(f"_kind = {P.KIND_WORK}").count() for s in streams] == [3, 120]
     assert packed == alone and len(packed) == 120 and {r.code for r in packed} == {0, 1, 2}
+
+
+def test_received_deliveries_are_left_out_by_name(spark):
+    known, new = (delivery(spark, [(13, "N", 5), (99, "N", 1)], file_name=name) for name in ("known.csv", "new.csv"))
+    run = R.receive(known.unionByName(new), warehouse(spark), received=known.select("file_name").distinct())
+    assert [(r.file_name, r.line_no) for r in run.outcomes.orderBy("line_no").collect()] == [("new.csv", 1), ("new.csv", 2)]
+    assert run.new_receipts().count() == 1 and run.new_events().count() == 4
+
+
+def test_putaway_reads_only_sites_that_receive_goods(spark, monkeypatch):
+    streams = []
+
+    def run_fold(stream, *args):
+        streams.append(stream)
+        return fold(stream, *args)
+
+    fold = P.run_fold
+    monkeypatch.setattr(P, "run_fold", run_fold)
+    wh = warehouse(spark)
+    elsewhere = wh.storage_locations.withColumns({"site_id": F.col("site_id") + 900, "location_id": F.col("location_id") + 900})
+    run = R.receive(delivery(spark, [(13, "N", 5)]), wh.replace(storage_locations=wh.storage_locations.unionByName(elsewhere)))
+    assert {r.site_id for r in streams[0].select("site_id").distinct().collect()} == {1}
+    assert [r.status for r in run.outcomes.collect()] == ["PROCESSED"]
+    assert run.locations().count() == 2 * wh.storage_locations.count()
